@@ -1,0 +1,20 @@
+"""Reference SQL (DuckDB dialect) stating what some jobs return.
+
+Each ``.sql`` file beside this module is named for the job it describes and
+runs over the raw tables registered as views under their own names. Tests
+compare the Spark jobs with these statements on small inputs.
+"""
+
+from __future__ import annotations
+
+from pathlib import Path
+
+SQL_DIR = Path(__file__).with_name("sql")
+
+
+def reference_sql(name: str) -> str:
+    return (SQL_DIR / f"{name}.sql").read_text()
+
+
+def all_reference_sql() -> dict[str, str]:
+    return {p.stem: p.read_text() for p in sorted(SQL_DIR.glob("*.sql"))}
