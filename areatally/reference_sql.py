@@ -1,20 +1,36 @@
 """Reference SQL (DuckDB dialect) stating what some jobs return.
 
-Each ``.sql`` file beside this module is named for the job it describes and
-runs over the raw tables registered as views under their own names. Tests
-compare the Spark jobs with these statements on small inputs.
+Each ``.sql`` file sits beside the module whose job it describes and is named
+after that job; files starting with ``_`` are shared fragments, spliced in
+where a statement says ``{{fragment}}``. The statements run over the raw
+tables registered as views under their own names. Tests compare the Spark
+jobs with them on small inputs.
 """
 
 from __future__ import annotations
 
+import re
 from pathlib import Path
 
-SQL_DIR = Path(__file__).with_name("sql")
+PACKAGE_DIR = Path(__file__).parent
+
+
+def _files() -> dict[str, Path]:
+    return {p.stem: p for p in sorted(PACKAGE_DIR.rglob("*.sql"))}
+
+
+def _expand(text: str, files: dict[str, Path]) -> str:
+    return re.sub(r"\{\{(\w+)\}\}",
+                  lambda m: _expand(files[m.group(1)].read_text(), files), text)
 
 
 def reference_sql(name: str) -> str:
-    return (SQL_DIR / f"{name}.sql").read_text()
+    """The reference statement of one job, fragments spliced in."""
+    files = _files()
+    return _expand(files[name].read_text(), files)
 
 
 def all_reference_sql() -> dict[str, str]:
-    return {p.stem: p.read_text() for p in sorted(SQL_DIR.glob("*.sql"))}
+    files = _files()
+    return {name: _expand(p.read_text(), files)
+            for name, p in files.items() if not name.startswith("_")}
