@@ -23,6 +23,8 @@ _YYYY_MM_DD_TIME = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}\z"
 # A count cell, after stripping spaces and tabs, is a whole number: digits,
 # optionally a dot and zeros ('12.0'). Group 1 holds the digits.
 COUNT_CELL_PATTERN = r"^[ \t]*([0-9]+)(\.0+)?[ \t]*\z"
+# Up to 18 plain digits: always fits a bigint, so a cast cannot fail.
+_PLAIN_DIGITS = r"^[0-9]{1,18}\z"
 # A count cell that is fine but empty after stripping spaces and tabs.
 EMPTY_CELL_PATTERN = r"^[ \t]*\z"
 # A published numeric cell, trimmed: optional minus, digits, optional dot and digits.
@@ -58,11 +60,14 @@ def count_value(cell: Column) -> Column:
     """Incidents a count cell contributes: its whole number, else 0.
 
     Blank, null, missing, negative, fractional, thousands-separated and junk
-    cells all count 0, so one bad cell never removes its month. One regular
-    expression per cell: it both validates and extracts the digits.
+    cells all count 0, so one bad cell never removes its month. Plain digit
+    cells (nearly all of them) take a fast path: one simple pattern test and
+    a cast that cannot fail; the rest go through the full pattern.
     """
     digits = F.regexp_extract(cell, COUNT_CELL_PATTERN, 1)
-    return F.coalesce(digits.try_cast("bigint"), F.lit(0).cast("bigint"))
+    return (F.when(cell.rlike(_PLAIN_DIGITS), cell.cast("bigint"))
+            .when(F.length(digits).between(1, 18), digits.cast("bigint"))
+            .otherwise(F.lit(0).cast("bigint")))
 
 
 def is_bad_count_cell(cell: Column) -> Column:

@@ -29,7 +29,7 @@ def _with_change(df: DataFrame) -> DataFrame:
                                F.col("change_vs_prior") / F.col("prior_incidents") * 100.0)))
 
 
-def area_index(yearly: DataFrame, year=None) -> DataFrame:
+def area_index(yearly: DataFrame, year=None, has_prior=None) -> DataFrame:
     """League table of areas for one year (default: latest year of the data).
 
     Per area: total in ``year``, total in the year before (null when the data
@@ -37,9 +37,15 @@ def area_index(yearly: DataFrame, year=None) -> DataFrame:
     name; an all-zero area still gets one), change, percent change (null when
     the prior total is 0 or null) and a 1..n rank by total descending with
     ties by area. One aggregation over the yearly table, no self-join.
+    ``year`` and ``has_prior`` (whether the data has the year before) may be
+    given as scalar Columns computed from metadata, which spares two passes
+    over the facts.
     """
     y = (yearly.select(F.max("year")).scalar() if year is None else lit_or_col(year))
-    has_prior = yearly.select(F.max(F.when(F.col("year") == y - 1, F.lit(True)))).scalar()
+    if has_prior is None:
+        has_prior = yearly.select(F.max(F.when(F.col("year") == y - 1, F.lit(True)))).scalar()
+    else:
+        has_prior = lit_or_col(has_prior)
     # One aggregation over every yearly row of each area: areas without a row
     # in ``year`` still appear (with 0), and no self-join is needed.
     base = (

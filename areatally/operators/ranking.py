@@ -5,9 +5,13 @@ League tables rank one row per area (or per area and category), a number that
 grows with the data, so ranks here are computed from a range-partitioned sort:
 each partition is sorted locally, its row offsets come from the tiny table of
 partition sizes, and a row's position is its partition's offset plus its local
-index. The sorted rows are checkpointed to the shared checkpoint folder first,
-so the partition sizes and the local indexes describe the same materialised
-partitions even if executors are lost and tasks rerun.
+index.
+
+Two small tables are written to the shared checkpoint folder on the way:
+the input (so its upstream work runs once, not again for the range sampling)
+and the sorted, numbered rows (so the partition sizes and the local indexes
+describe the same materialised rows even if executors are lost and tasks
+rerun). Both are far smaller than the facts they summarise.
 """
 
 from __future__ import annotations
@@ -15,9 +19,22 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from areatally.session import scratch_path
+
 _LOCAL_BITS = 33  # monotonically_increasing_id keeps the in-partition index here
 
 
+def materialize(df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` to a fresh table in the checkpoint folder and read it back.
+
+    This cuts the lineage: later stages read the table instead of
+    recomputing (or re-sampling) the work that produced it.
+    """
+    path = scratch_path(df.sparkSession, name)
+    df.write.mode("errorifexists").parquet(path)
+    return df.sparkSession.read.parquet(path)
+
+
 def _as_sort(c) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
@@ -31,13 +48,13 @@ def position_by(df: DataFrame, order: list, partition_by: tuple | list = (),
     positions are deterministic. Rows are never gathered into one task.
     """
     keys = [F.col(c) for c in partition_by] + [_as_sort(c) for c in order]
-    staged = (
-        df.repartitionByRange(*keys)
+    stored = materialize(df, "rank-input")
+    staged = materialize(
+        stored.repartitionByRange(*keys)
         .sortWithinPartitions(*keys)
         .withColumn("_pid", F.spark_partition_id())
-        .withColumn("_mid", F.monotonically_increasing_id())
-        .checkpoint(eager=True)
-    )
+        .withColumn("_mid", F.monotonically_increasing_id()),
+        "rank-sorted")
     local = F.col("_mid") - F.shiftleft(F.col("_pid").cast("long"), _LOCAL_BITS)
     sizes = staged.groupBy("_pid").agg(F.count(F.lit(1)).alias("_n"))
     before = Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)

@@ -39,7 +39,7 @@ def monthly_by_category(counts: DataFrame) -> DataFrame:
     return counts.groupBy("category", "month").agg(F.sum("incidents").alias("incidents"))
 
 
-def area_year_totals(counts: DataFrame, year=None) -> DataFrame:
+def area_year_totals(counts: DataFrame, year=None, has_prior=None) -> DataFrame:
     """Per area: total in ``year`` and in the year before.
 
     ``year`` defaults to the latest calendar year of the counts, even when it
@@ -49,8 +49,11 @@ def area_year_totals(counts: DataFrame, year=None) -> DataFrame:
     """
     y = latest_year_of(counts) if year is None else lit_or_col(year)
     yr = F.year("month")
-    has_prior = counts.select(
-        F.max(F.when(F.year("month") == y - 1, F.lit(True)))).scalar()
+    if has_prior is None:
+        has_prior = counts.select(
+            F.max(F.when(F.year("month") == y - 1, F.lit(True)))).scalar()
+    else:
+        has_prior = lit_or_col(has_prior)
     return (
         counts.groupBy("area")
         .agg(F.sum(F.when(yr == y, F.col("incidents")).otherwise(F.lit(0)))

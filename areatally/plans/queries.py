@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from areatally.operators import (
+    approx,
     catalog,
     drilldown,
     league,
@@ -55,13 +56,24 @@ def statewide_counts(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def suburb_latest_year(spark: SparkSession, folder: str):
-    """Scalar subquery: latest year of the suburb counts (dashboard default)."""
-    return rollups.latest_year_of(source_counts(spark, folder, "suburb"))
+    """Scalar subquery: latest year of the suburb counts (dashboard default),
+    read from the header layout of the latest suburb file."""
+    return source_latest_year(spark, folder, "suburb")
+
+
+def source_latest_year(spark: SparkSession, folder: str, source: str):
+    return counts_src.latest_year(RawTables(spark, folder).source_files, [source])
+
+
+def source_has_year(spark: SparkSession, folder: str, source: str, year):
+    return counts_src.has_year(RawTables(spark, folder).source_files, [source], year)
 
 
 def source_index(spark: SparkSession, folder: str, source: str = DEFAULT_SOURCE,
                  year=None) -> DataFrame:
-    return league.area_index(source_yearly(spark, folder, source), year)
+    y = source_latest_year(spark, folder, source) if year is None else F.lit(year)
+    return league.area_index(source_yearly(spark, folder, source), y,
+                             source_has_year(spark, folder, source, y - 1))
 
 
 def default_area(index: DataFrame):
@@ -86,7 +98,9 @@ def monthly_by_category_job(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def area_year_totals_job(spark: SparkSession, folder: str) -> DataFrame:
-    return rollups.area_year_totals(source_counts(spark, folder))
+    y = source_latest_year(spark, folder, DEFAULT_SOURCE)
+    return rollups.area_year_totals(source_counts(spark, folder), y,
+                                    source_has_year(spark, folder, DEFAULT_SOURCE, y - 1))
 
 
 def area_index_job(spark: SparkSession, folder: str) -> DataFrame:
@@ -405,3 +419,47 @@ def duplicate_landed_content_job(spark: SparkSession, folder: str) -> DataFrame:
 
 def input_table_catalog_job(spark: SparkSession, folder: str) -> DataFrame:
     return catalog.input_table_catalog(spark, folder, RAW_TABLES)
+
+
+# ------------------------------------------------------- exports, sketches
+
+def export_area_category_wide_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Suburb counts as published: one column per month header of the file.
+
+    The month list comes from the header layout of the file (a few hundred
+    dates of metadata), so the pivot needs no extra pass over the counts.
+    """
+    raw = RawTables(spark, folder)
+    layout = (counts_src.file_layouts(raw.source_files, [DEFAULT_SOURCE])
+              .where(F.col("release_no") == 1))
+    months = sorted({m for r in layout.select(F.explode("months").alias("m")).collect()
+                     for m in [r["m"]]})
+    return rollups.export_area_category_wide(source_counts(spark, folder), months)
+
+
+def approx_active_areas_job(spark: SparkSession, folder: str) -> DataFrame:
+    return approx.active_areas(source_yearly(spark, folder))
+
+
+def approx_area_total_quantiles_job(spark: SparkSession, folder: str) -> DataFrame:
+    return approx.area_total_quantiles(source_yearly(spark, folder))
+
+
+# ------------------------------------------------------------------ build
+
+def build_dashboard_outputs_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Run the whole build into a new folder under the checkpoint root."""
+    from areatally.plans.build import build_dashboard_outputs
+
+    return build_dashboard_outputs(spark, folder, scratch_path(spark, "dashboard"))
+
+
+def stream_count_releases_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Stream the count lines through the streaming ingest and return the
+    counts it keeps current."""
+    from areatally.streaming.releases import run_count_stream
+
+    run = scratch_path(spark, "count-stream")
+    raw = RawTables(spark, folder)
+    return run_count_stream(spark, folder, raw.source_files, f"{run}/sink",
+                            f"{run}/checkpoint", file_glob="count_rows.parquet")

@@ -14,11 +14,10 @@ included, so inactive areas never drop out of later rollups.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from areatally.functions.cells import count_value, month_of_header
-from areatally.operators.joins import broadcast_if_small
 
 AREA_SOURCES = ("suburb", "lga")
 CATEGORY_HEADER = "Offence category"
@@ -80,19 +79,46 @@ def header_month_map(source_files: DataFrame) -> DataFrame:
     )
 
 
+def line_partitions(spark) -> int:
+    """Partitions for exploding count lines: the shuffle width of the session.
+
+    Each line fans out to one row per month header (hundreds), so the lines
+    are spread over this many tasks before the explode; adaptive coalescing
+    is not used here because it only sees the small pre-explode size.
+    """
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+def unique_lines(count_rows: DataFrame, file_ids: DataFrame) -> DataFrame:
+    """Lines of the given files, each (file_id, row_no) once.
+
+    The file filter is a broadcast semi-join (one row per file). One hash
+    repartition on (file_id, row_no) then serves twice: copies of a line meet
+    in the same task, so deduplication needs no further shuffle, and the
+    expensive per-month work downstream runs on every core even when the
+    input arrives as a few large row groups.
+    """
+    spark = count_rows.sparkSession
+    lines = (count_rows.select("file_id", "row_no", "cells")
+             .join(file_ids.select("file_id"), "file_id", "left_semi"))
+    return (lines.repartition(line_partitions(spark), "file_id", "row_no")
+            .dropDuplicates(["file_id", "row_no"]))
+
+
 def count_lines(count_rows: DataFrame, layouts: DataFrame, dedupe: bool = True) -> DataFrame:
     """Data lines joined to their file layout, with area and category cells.
 
     A line delivered twice (same file_id and row_no) is kept once. The layout
-    side has one row per file, so it is broadcast after a size check and the
-    lines are never shuffled for the join.
+    side has one row per file and derives from the small file catalogue, so
+    Spark's size estimate plans it as a broadcast (adaptive execution
+    re-checks the real size); the lines are never shuffled for the join.
     """
-    lines = count_rows.select("file_id", "row_no", "cells")
     if dedupe:
-        lines = lines.dropDuplicates(["file_id", "row_no"])
-    lay = broadcast_if_small(layouts)
+        lines = unique_lines(count_rows, layouts)
+    else:
+        lines = count_rows.select("file_id", "row_no", "cells")
     return (
-        lines.join(lay, "file_id")
+        lines.join(layouts, "file_id")
         .withColumn("area", _cell_at(F.col("area_pos")))
         .withColumn("category", _cell_at(F.col("category_pos")))
     )
@@ -129,6 +155,9 @@ def file_counts(source_files: DataFrame, count_rows: DataFrame,
     """Long monthly counts per count file of the given area sources.
 
     Columns: source, file_id, released_at, area, category, month, incidents.
+    The sums are keyed by (file_id, area, category, month) only; the file's
+    source and release time are attached afterwards from its layout, which
+    keeps the shuffled rows narrow.
     """
     layouts = file_layouts(source_files, sources)
     if latest_only:
@@ -136,12 +165,34 @@ def file_counts(source_files: DataFrame, count_rows: DataFrame,
     layouts = layouts.select("file_id", "source", "released_at", "area_header",
                              "area_pos", "category_pos", "month_pos", "months")
     lines = keep_data_lines(count_lines(count_rows, layouts), with_area=True)
-    keys = ["source", "file_id", "released_at", "area", "category"]
-    return (
-        explode_months(lines, keys)
-        .groupBy(*keys, "month")
-        .agg(F.sum("incidents").alias("incidents"))
-    )
+    keys = ["file_id", "area", "category"]
+    sums = (explode_months(lines, keys)
+            .groupBy(*keys, "month")
+            .agg(F.sum("incidents").alias("incidents")))
+    return (sums.join(layouts.select("file_id", "source", "released_at"), "file_id")
+            .select("source", "file_id", "released_at", "area", "category", "month",
+                    "incidents"))
+
+
+def layout_months(source_files: DataFrame, sources) -> DataFrame:
+    """Months of the latest file of each source: a few hundred rows.
+
+    Long counts hold every month header of their file for every area and
+    category, so these are exactly the months of the counts.
+    """
+    return (file_layouts(source_files, sources).where(F.col("release_no") == 1)
+            .select("source", F.explode("months").alias("month")))
+
+
+def latest_year(source_files: DataFrame, sources) -> Column:
+    """Scalar subquery: latest calendar year of the sources' latest files."""
+    return layout_months(source_files, sources).select(F.year(F.max("month"))).scalar()
+
+
+def has_year(source_files: DataFrame, sources, year) -> Column:
+    """Scalar subquery: whether the latest files have any month in ``year``."""
+    return (layout_months(source_files, sources)
+            .select(F.coalesce(F.max(F.year("month") == year), F.lit(False))).scalar())
 
 
 def ingest_area_counts(source_files: DataFrame, count_rows: DataFrame,
