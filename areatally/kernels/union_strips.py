@@ -1,0 +1,146 @@
+"""Exact covered length and moments of a union of polygons inside one strip.
+
+Input rows are edge pieces clipped to one vertical strip: (rec, x0, y0, x1,
+y1) with x0 < x1. A record's region is the even-odd interior of its edges;
+the result is the area and the x- and y-moments of the union of all records'
+regions within the strip.
+
+Between consecutive piece end points the active pieces are fixed and
+straight; such a slab is cut further where two pieces cross. On each
+resulting piece of the x-axis the covered length is linear and the y-moment
+quadratic, so Simpson's rule with three sample lines is exact. All sample
+lines of a strip are evaluated together with array operations, in chunks
+that bound memory.
+"""
+
+from __future__ import annotations
+
+import numpy as np
+import pandas as pd
+
+# Largest (sample lines x pieces) matrix evaluated at once.
+MAX_CELLS = 4_000_000
+
+
+def crossing_cuts(a: float, b: float, ya: np.ndarray, sl: np.ndarray) -> list[float]:
+    """Cut points of [a, b] at the x where pieces cross, earliest first.
+
+    The first crossing after x is always between two pieces adjacent in the
+    order at x, so each step sorts once and tests neighbours only.
+    """
+    cuts = [a]
+    cur = a
+    tiny = (b - a) * 1e-12
+    yb = ya + sl * (b - a)
+    for _ in range(len(ya) * len(ya) + 8):
+        yc = ya + sl * (cur - a)
+        order = np.lexsort((sl, yc))
+        ybo = yb[order]
+        flips = np.nonzero(ybo[1:] < ybo[:-1])[0]
+        if len(flips) == 0:
+            break
+        p, q = order[flips], order[flips + 1]
+        den = sl[p] - sl[q]
+        ok = den != 0
+        if not ok.any():
+            break
+        xc = cur + (yc[q][ok] - yc[p][ok]) / den[ok]
+        xc = xc[(xc > cur + tiny) & (xc < b - tiny)]
+        if len(xc) == 0:
+            break
+        cur = float(xc.min())
+        cuts.append(cur)
+    cuts.append(b)
+    return cuts
+
+
+def _union_lengths(k: np.ndarray, rec: np.ndarray, y: np.ndarray, n_lines: int):
+    """Per sample line k: covered length and y-moment of the union of the
+    records' even-odd intervals (rows are (line, record, y) crossings)."""
+    length = np.zeros(n_lines)
+    moment = np.zeros(n_lines)
+    if len(y) == 0:
+        return length, moment
+    order = np.lexsort((y, rec, k))
+    k, rec, y = k[order], rec[order], y[order]
+    n = len(y)
+    same_next = np.zeros(n, dtype=bool)
+    same_next[:-1] = (k[1:] == k[:-1]) & (rec[1:] == rec[:-1])
+    first = np.ones(n, dtype=bool)
+    first[1:] = ~same_next[:-1]
+    idx = np.arange(n)
+    group_start = np.maximum.accumulate(np.where(first, idx, 0))
+    is_lo = ((idx - group_start) % 2 == 0) & same_next
+    lo_i = np.nonzero(is_lo)[0]
+    if len(lo_i) == 0:
+        return length, moment
+    kk, lo, hi = k[lo_i], y[lo_i], y[lo_i + 1]
+    o = np.lexsort((lo, kk))
+    kk, lo, hi = kk[o], lo[o], hi[o]
+    span = float(max(np.abs(lo).max(), np.abs(hi).max())) * 2.0 + 1.0
+    shifted_hi = hi + kk * span
+    run = np.maximum.accumulate(shifted_hi)
+    new = np.ones(len(lo), dtype=bool)
+    new[1:] = (kk[1:] != kk[:-1]) | (lo[1:] + kk[1:] * span > run[:-1])
+    starts = np.nonzero(new)[0]
+    seg_k = kk[starts]
+    seg_lo = lo[starts]
+    seg_hi = np.maximum.reduceat(hi, starts)
+    np.add.at(length, seg_k, seg_hi - seg_lo)
+    np.add.at(moment, seg_k, (seg_hi * seg_hi - seg_lo * seg_lo) / 2.0)
+    return length, moment
+
+
+def strip_moments(pdf: pd.DataFrame) -> pd.DataFrame:
+    """Area, x-moment and y-moment of the layer's union inside one strip."""
+    x0 = pdf["x0"].to_numpy(float)
+    y0 = pdf["y0"].to_numpy(float)
+    x1 = pdf["x1"].to_numpy(float)
+    y1 = pdf["y1"].to_numpy(float)
+    rec = pd.factorize(pdf["rec"])[0]
+    slope = (y1 - y0) / (x1 - x0)
+    xs = np.unique(np.concatenate([x0, x1]))
+    # Pieces of the x-axis (p, q) inside slabs (a, b) without crossings.
+    p_list, q_list, a_list, b_list = [], [], [], []
+    for a, b in zip(xs[:-1], xs[1:]):
+        act = np.nonzero((x0 <= a) & (x1 >= b))[0]
+        if len(act) < 2:
+            continue
+        sl = slope[act]
+        cuts = crossing_cuts(a, b, y0[act] + sl * (a - x0[act]), sl)
+        for p, q in zip(cuts[:-1], cuts[1:]):
+            if q > p:
+                p_list.append(p)
+                q_list.append(q)
+                a_list.append(a)
+                b_list.append(b)
+    area = mx = my = 0.0
+    if p_list:
+        p = np.array(p_list)
+        q = np.array(q_list)
+        a = np.array(a_list)
+        b = np.array(b_list)
+        m = (p + q) / 2.0
+        xs3 = np.stack([p, m, q], axis=1).ravel()
+        a3 = np.repeat(a, 3)
+        b3 = np.repeat(b, 3)
+        n_lines = len(xs3)
+        L = np.zeros(n_lines)
+        M = np.zeros(n_lines)
+        step = max(1, MAX_CELLS // max(1, len(x0)))
+        for s in range(0, n_lines, step):
+            e = min(n_lines, s + step)
+            act = (x0[None, :] <= a3[s:e, None]) & (x1[None, :] >= b3[s:e, None])
+            kk, jj = np.nonzero(act)
+            yy = y0[jj] + slope[jj] * (xs3[s:e][kk] - x0[jj])
+            ln, mo = _union_lengths(kk, rec[jj], yy, e - s)
+            L[s:e] = ln
+            M[s:e] = mo
+        L3 = L.reshape(-1, 3)
+        M3 = M.reshape(-1, 3)
+        w = (q - p) / 6.0
+        area = float(np.sum(w * (L3[:, 0] + 4 * L3[:, 1] + L3[:, 2])))
+        mx = float(np.sum(w * (p * L3[:, 0] + 4 * m * L3[:, 1] + q * L3[:, 2])))
+        my = float(np.sum(w * (M3[:, 0] + 4 * M3[:, 1] + M3[:, 2])))
+    return pd.DataFrame({"layer": [pdf["layer"].iloc[0]], "strip": [int(pdf["strip"].iloc[0])],
+                         "area": [area], "mx": [mx], "my": [my]})

@@ -463,3 +463,15 @@ def stream_count_releases_job(spark: SparkSession, folder: str) -> DataFrame:
     raw = RawTables(spark, folder)
     return run_count_stream(spark, folder, raw.source_files, f"{run}/sink",
                             f"{run}/checkpoint", file_glob="count_rows.parquet")
+
+
+def dissolved_centroid_job(spark: SparkSession, folder: str) -> DataFrame:
+    from areatally.operators.union_area import dissolved_centroid
+
+    return dissolved_centroid(RawTables(spark, folder).hotspot_shapes)
+
+
+def hotspot_overlap_components_job(spark: SparkSession, folder: str) -> DataFrame:
+    from areatally.operators.components import overlap_components
+
+    return overlap_components(features(spark, folder))

@@ -5,16 +5,18 @@ catalogue (``source_files``) is a static table joined to every micro-batch.
 The query is exactly-once end to end:
 
 * a repeated line (same file_id and row_no) is dropped by streaming
-  deduplication, whose state lives in the checkpoint, so copies arriving in
-  different batches, or replayed after a restart, count once;
-* sums are kept per file in streaming state (update mode), so a newer release
-  never mixes with an older one; readers take the newest release of each
-  source, which replaces the older release's rows;
-* each micro-batch's changed rows are written to a folder named by its batch
-  id and committed by Spark's ``_SUCCESS`` marker; a replayed batch writes a
-  new attempt folder with identical rows, and readers keep one.
-
-Large state should use the RocksDB state store provider
+  deduplication, whose state (the line keys only) lives in the checkpoint,
+  so copies arriving in different batches, or replayed after a restart,
+  count once;
+* each micro-batch sums its own new lines per (file, area, category, month)
+  and writes those partial sums to a folder named by its batch id, committed
+  by Spark's ``_SUCCESS`` marker; a batch replayed after a failure writes a
+  second attempt with identical rows, and readers use one attempt per batch;
+* readers add the partial sums of all batches and keep the newest release of
+  each source, which replaces the older release's rows. Sums are kept per
+  file, so releases never mix.
+
+Large deduplication state should use the RocksDB state store provider
 (``spark.sql.streaming.stateStore.providerClass``).
 """
 
@@ -33,8 +35,8 @@ _KEY = ["source", "file_id", "area", "category", "month"]
 COUNT_ROWS_SCHEMA = "file_id bigint, row_no bigint, cells array<string>"
 
 
-def streaming_file_counts(lines: DataFrame, source_files: DataFrame) -> DataFrame:
-    """Running per-file monthly sums of a stream of count lines."""
+def streaming_lines(lines: DataFrame, source_files: DataFrame) -> DataFrame:
+    """New, unique data lines of a stream, exploded to one row per month."""
     layouts = (counts_src.file_layouts(source_files, counts_src.AREA_SOURCES)
                .select("file_id", "source", "area_header", "area_pos", "category_pos",
                        "month_pos", "months"))
@@ -45,22 +47,22 @@ def streaming_file_counts(lines: DataFrame, source_files: DataFrame) -> DataFram
               .withColumn("category", F.when(F.col("category_pos").isNotNull(),
                                              F.try_element_at("cells", F.col("category_pos") + 1))))
     kept = counts_src.keep_data_lines(joined, with_area=True)
-    return (counts_src.explode_months(kept, ["source", "file_id", "area", "category"])
-            .groupBy(*_KEY).agg(F.sum("incidents").alias("incidents")))
+    return counts_src.explode_months(kept, ["source", "file_id", "area", "category"])
 
 
 def _writer(sink: str):
     def write_batch(batch: DataFrame, batch_id: int) -> None:
+        sums = batch.groupBy(*_KEY).agg(F.sum("incidents").alias("incidents"))
         path = f"{sink.rstrip('/')}/batch_id={batch_id}/attempt={uuid.uuid4().hex[:12]}"
-        batch.write.mode("errorifexists").parquet(path)
+        sums.write.mode("errorifexists").parquet(path)
     return write_batch
 
 
 def start_count_stream(lines: DataFrame, source_files: DataFrame, sink: str,
                        checkpoint: str, available_now: bool = True) -> StreamingQuery:
     """Start the streaming ingest; ``sink`` receives one folder per batch."""
-    agg = streaming_file_counts(lines, source_files)
-    writer = (agg.writeStream.outputMode("update")
+    rows = streaming_lines(lines, source_files)
+    writer = (rows.writeStream.outputMode("append")
               .option("checkpointLocation", checkpoint)
               .foreachBatch(_writer(sink)))
     writer = writer.trigger(availableNow=True) if available_now \
@@ -69,35 +71,31 @@ def start_count_stream(lines: DataFrame, source_files: DataFrame, sink: str,
 
 
 def committed_batches(spark: SparkSession, sink: str) -> list[str]:
-    """Committed attempt folders of every batch (metadata only)."""
+    """One committed attempt folder per batch (folder metadata only)."""
     paths = []
     for b in storage.list_dirs(spark, sink):
         if not b.startswith("batch_id="):
             continue
-        for a in storage.list_dirs(spark, f"{sink}/{b}"):
-            p = f"{sink}/{b}/{a}"
-            if storage.is_committed(spark, p):
-                paths.append(p)
+        done = [a for a in storage.list_dirs(spark, f"{sink}/{b}")
+                if storage.is_committed(spark, f"{sink}/{b}/{a}")]
+        if done:
+            paths.append(f"{sink}/{b}/{done[0]}")
     return paths
 
 
 def current_counts(spark: SparkSession, sink: str, source_files: DataFrame) -> DataFrame:
-    """The long counts as of the last committed batch.
-
-    Per key the row of the latest batch wins (update mode emits full running
-    sums), then only the newest release of each source is kept.
-    """
+    """The long counts as of the last committed batch: the partial sums of
+    all batches added up, newest release of each source only."""
     paths = committed_batches(spark, sink)
     if not paths:
         return spark.createDataFrame(
             [], "source string, area string, category string, month date, incidents bigint")
-    rows = (spark.read.option("basePath", sink).parquet(*paths)
-            .withColumn("_b", F.col("batch_id").cast("long")))
-    latest = rows.groupBy(*_KEY).agg(F.max_by("incidents", "_b").alias("incidents"))
+    rows = spark.read.parquet(*paths)
     newest = (counts_src.file_layouts(source_files, counts_src.AREA_SOURCES)
               .where(F.col("release_no") == 1).select("file_id"))
-    return (latest.join(F.broadcast(newest), "file_id")
-            .select("source", "area", "category", "month", "incidents"))
+    return (rows.join(F.broadcast(newest), "file_id")
+            .groupBy("source", "area", "category", "month")
+            .agg(F.sum("incidents").alias("incidents")))
 
 
 def run_count_stream(spark: SparkSession, lines_dir: str, source_files: DataFrame,
