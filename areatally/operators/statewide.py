@@ -40,11 +40,12 @@ def headline_kpis(state: DataFrame, totals: DataFrame, suburb_index: DataFrame,
     """
     y = suburb_summary.select("latest_year").scalar()
     yr = F.year("month")
-    sums = state.select(
+    sums = state.select(F.struct(
         F.coalesce(F.sum(F.when(yr == y, F.col("incidents"))), F.lit(0)).alias("t"),
         F.coalesce(F.sum(F.when(yr == y - 1, F.col("incidents"))), F.lit(0)).alias("p"))
-    total = sums.select("t").scalar()
-    prior = sums.select("p").scalar()
+    ).scalar()
+    total = sums.getField("t")
+    prior = sums.getField("p")
     top_cat = totals.where(F.col("rank") == 1).select(
         F.struct("category", "incidents")).scalar()
     top_area = suburb_index.where(F.col("rank") == 1).select(

@@ -214,11 +214,19 @@ def top_categories_job(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def headline_kpis_job(spark: SparkSession, folder: str) -> DataFrame:
-    counts = source_counts(spark, folder, "suburb")
-    return statewide.headline_kpis(statewide_counts(spark, folder),
-                                   _statewide_totals(spark, folder),
-                                   source_index(spark, folder, "suburb"),
-                                   rollups.dataset_summary(counts))
+    """The overview headline. The suburb yearly table and the statewide counts
+    feed several figures each, so both are written once to the checkpoint
+    folder and every figure reads the written tables."""
+    from areatally.operators.ranking import materialize
+
+    yearly = materialize(source_yearly(spark, folder, "suburb"), "kpi-yearly")
+    state = materialize(statewide_counts(spark, folder), "kpi-state")
+    y = suburb_latest_year(spark, folder)
+    index = league.area_index(yearly, y, source_has_year(spark, folder, "suburb", y - 1))
+    summary = yearly.agg(F.max("year").alias("latest_year"),
+                         F.countDistinct("area").alias("area_count"),
+                         F.countDistinct("category").alias("category_count"))
+    return statewide.headline_kpis(state, statewide.category_totals(state, y), index, summary)
 
 
 def monthly_trend_job(spark: SparkSession, folder: str) -> DataFrame:
