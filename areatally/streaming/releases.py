@@ -102,9 +102,9 @@ def run_count_stream(spark: SparkSession, lines_dir: str, source_files: DataFram
                      sink: str, checkpoint: str, file_glob: str | None = None,
                      files_per_batch: int | None = None) -> DataFrame:
     """Process every count-line Parquet file available under ``lines_dir``
-    (optionally only names matching ``file_glob``) and return the current
-    counts."""
-    reader = spark.readStream.schema(COUNT_ROWS_SCHEMA)
+    (at any depth; optionally only names matching ``file_glob``) and return
+    the current counts."""
+    reader = spark.readStream.schema(COUNT_ROWS_SCHEMA).option("recursiveFileLookup", "true")
     if file_glob:
         reader = reader.option("pathGlobFilter", file_glob)
     if files_per_batch:
