@@ -1,0 +1,136 @@
+"""Decode landed archives and workbooks on the executors.
+
+Each landed file is one unsplittable unit, so parallelism is per file: the
+files are spread over tasks, decoded by small standard-library kernels inside
+``mapInPandas``, and emitted in bounded batches of rows; the decoded rows are
+then repartitioned so later stages use every core. A shapefile layer needs
+its .shp and .dbf together, so archive members are first listed (one row
+per member) and then grouped by layer.
+
+Outputs use the raw-table shapes: text lines keyed by file and line number,
+and shapefile records with parts, points and attributes.
+"""
+
+from __future__ import annotations
+
+import pandas as pd
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from areatally.kernels import ship
+from areatally.kernels.decoders import (
+    BATCH_ROWS,
+    csv_rows,
+    dbf_records,
+    sheet_rows,
+    shp_records,
+    zip_members,
+)
+
+LINES_SCHEMA = "path string, member string, row_no long, cells array<string>, error string"
+SHEET_SCHEMA = "path string, sheet string, row_no long, cells array<string>, error string"
+MEMBER_SCHEMA = "path string, member string, content binary, error string"
+RECORD_SCHEMA = ("archive string, layer string, record_no long, shape_type int, "
+                 "parts array<int>, points array<array<double>>, attrs map<string,string>")
+
+
+def _spread(files: DataFrame) -> DataFrame:
+    """One file per task where possible: files are few and large."""
+    n = int(files.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return files.select("path", "content").repartition(n, "path")
+
+
+def _csv_batches(batches):
+    for pdf in batches:
+        for path, content in zip(pdf["path"], pdf["content"]):
+            out = []
+            for member, row_no, cells, error in csv_rows(bytes(content)):
+                out.append((path, member, row_no, cells, error))
+                if len(out) >= BATCH_ROWS:
+                    yield pd.DataFrame(out, columns=["path", "member", "row_no", "cells", "error"])
+                    out = []
+            if out:
+                yield pd.DataFrame(out, columns=["path", "member", "row_no", "cells", "error"])
+
+
+def decode_count_archives(files: DataFrame) -> DataFrame:
+    """Lines of the first CSV member of every archive: row 0 is the header.
+
+    An archive without a CSV member, or bytes that are not an archive, give
+    one row with ``error`` set instead of failing the job.
+    """
+    ship("areatally.kernels.decoders")
+    ship("areatally.sources.archives")
+    return _spread(files).mapInPandas(_csv_batches, LINES_SCHEMA)
+
+
+def _sheet_batches(sheet):
+    def run(batches):
+        cols = ["path", "sheet", "row_no", "cells", "error"]
+        for pdf in batches:
+            for path, content in zip(pdf["path"], pdf["content"]):
+                out = []
+                for name, row_no, cells, error in sheet_rows(bytes(content), sheet):
+                    out.append((path, name, row_no, cells, error))
+                    if len(out) >= BATCH_ROWS:
+                        yield pd.DataFrame(out, columns=cols)
+                        out = []
+                if out:
+                    yield pd.DataFrame(out, columns=cols)
+    return run
+
+
+def decode_workbook_sheets(files: DataFrame, sheet: str | None = None,
+                           header_row: int = 0) -> DataFrame:
+    """Rows of a named (or the first) sheet of every workbook, as text cells.
+
+    ``row_no`` is the 0-based sheet row; ``is_header`` marks ``header_row``.
+    Date-formatted numbers become 'yyyy-MM-dd HH:mm:ss' text (1900 and 1904
+    date systems); other numbers keep their text, whole numbers without '.0'.
+    """
+    ship("areatally.kernels.decoders")
+    ship("areatally.sources.archives")
+    rows = _spread(files).mapInPandas(_sheet_batches(sheet), SHEET_SCHEMA)
+    return rows.withColumn("is_header", F.col("row_no") == F.lit(header_row))
+
+
+def _member_batches(batches):
+    for pdf in batches:
+        for path, content in zip(pdf["path"], pdf["content"]):
+            out = [(path, m, b, e) for m, b, e in zip_members(bytes(content))]
+            yield pd.DataFrame(out, columns=["path", "member", "content", "error"])
+
+
+def archive_members(files: DataFrame) -> DataFrame:
+    """One row per file member of every archive, with its bytes."""
+    ship("areatally.kernels.decoders")
+    ship("areatally.sources.archives")
+    return _spread(files).mapInPandas(_member_batches, MEMBER_SCHEMA)
+
+
+def _layer_records(pdf: pd.DataFrame) -> pd.DataFrame:
+    cols = ["archive", "layer", "record_no", "shape_type", "parts", "points", "attrs"]
+    by_ext = {m.rsplit(".", 1)[-1].lower(): bytes(c) for m, c in zip(pdf["member"], pdf["content"])}
+    if "shp" not in by_ext:
+        return pd.DataFrame([], columns=cols)
+    attrs = list(dbf_records(by_ext["dbf"])) if "dbf" in by_ext else []
+    rows = []
+    for record_no, shape_type, parts, points in shp_records(by_ext["shp"]):
+        a = attrs[record_no] if record_no < len(attrs) else {}
+        rows.append((pdf["path"].iloc[0], pdf["layer"].iloc[0], record_no, shape_type, parts,
+                     points, a))
+    return pd.DataFrame(rows, columns=cols)
+
+
+def decode_shapefile_archives(files: DataFrame) -> DataFrame:
+    """Every shapefile record of every archive (members at the root or in
+    folders), numbered from 0 in file order, with its DBF attributes."""
+    members = archive_members(files).where(F.col("error").isNull())
+    name = F.regexp_extract("member", r"([^/]*)\z", 1)
+    stem = F.regexp_replace("member", r"\.[^./]*\z", "")
+    keyed = (members.where(F.lower(name).rlike(r"\.(shp|dbf)\z"))
+             .select("path", F.regexp_replace(name, r"\.[^.]*\z", "").alias("layer"),
+                     stem.alias("stem"), "member", "content"))
+    ship("areatally.kernels.decoders")
+    ship("areatally.sources.archives")
+    return keyed.groupBy("path", "stem").applyInPandas(_layer_records, RECORD_SCHEMA)
