@@ -2,7 +2,7 @@
 
 Each ``.sql`` file sits beside the module whose job it describes and is named
 after that job; files starting with ``_`` are shared fragments, spliced in
-where a statement says ``{{fragment}}``. The statements run over the raw
+where a statement says ``{{fragment}}`` (or ``{{fragment:column}}``). The statements run over the raw
 tables registered as views under their own names. Tests compare the Spark
 jobs with them on small inputs.
 """
@@ -20,8 +20,12 @@ def _files() -> dict[str, Path]:
 
 
 def _expand(text: str, files: dict[str, Path]) -> str:
-    return re.sub(r"\{\{(\w+)\}\}",
-                  lambda m: _expand(files[m.group(1)].read_text(), files), text)
+    """Splice fragments: ``{{name}}`` inserts a fragment, ``{{name:arg}}``
+    inserts it with ``$1`` replaced by ``arg``."""
+    def splice(m):
+        body = _expand(files[m.group(1)].read_text().strip(), files)
+        return body.replace("$1", m.group(2)) if m.group(2) else body
+    return re.sub(r"\{\{(\w+)(?::(\w+))?\}\}", splice, text)
 
 
 def reference_sql(name: str) -> str:
