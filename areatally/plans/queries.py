@@ -47,7 +47,10 @@ def source_counts(spark: SparkSession, folder: str, source: str = DEFAULT_SOURCE
 
 
 def source_yearly(spark: SparkSession, folder: str, source: str = DEFAULT_SOURCE) -> DataFrame:
-    return rollups.yearly_by_category(source_counts(spark, folder, source))
+    """Yearly facts of one area source: area, category, year, incidents."""
+    raw = RawTables(spark, folder)
+    return counts_src.counts_for(
+        counts_src.ingest_area_yearly(raw.source_files, raw.count_rows, [source]), source)
 
 
 def statewide_counts(spark: SparkSession, folder: str) -> DataFrame:

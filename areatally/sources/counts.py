@@ -174,6 +174,28 @@ def file_counts(source_files: DataFrame, count_rows: DataFrame,
                     "incidents"))
 
 
+def ingest_area_yearly(source_files: DataFrame, count_rows: DataFrame,
+                       sources=AREA_SOURCES) -> DataFrame:
+    """Calendar-year sums of the latest release of each area source, read
+    straight from the lines.
+
+    Equal to summing :func:`ingest_area_counts` by year (the long counts are
+    dense, so every (area, category) has every year of its file), but with
+    one aggregation and one shuffle instead of two. Columns: source, area,
+    category, year, incidents.
+    """
+    layouts = (file_layouts(source_files, sources).where(F.col("release_no") == 1)
+               .select("file_id", "source", "area_header", "area_pos", "category_pos",
+                       "month_pos", "months"))
+    lines = keep_data_lines(count_lines(count_rows, layouts), with_area=True)
+    keys = ["file_id", "area", "category"]
+    sums = (explode_months(lines, keys)
+            .groupBy(*keys, F.year("month").cast("int").alias("year"))
+            .agg(F.sum("incidents").alias("incidents")))
+    return (sums.join(layouts.select("file_id", "source"), "file_id")
+            .select("source", "area", "category", "year", "incidents"))
+
+
 def layout_months(source_files: DataFrame, sources) -> DataFrame:
     """Months of the latest file of each source: a few hundred rows.
 

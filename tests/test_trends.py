@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import pytest
-from pyspark.sql import functions as F
 
 from areatally.operators import trends
 from areatally.sources.trends import ingest_lga_trends, validate_trend_cells
