@@ -9,6 +9,7 @@ from areatally.functions.cells import (
     strip_spaces_tabs,
 )
 from areatally.functions.text import (
+    calendar_parts,
     camel_label,
     crime_type_of_layer,
     density_class,
@@ -19,6 +20,7 @@ from areatally.functions.text import (
 )
 
 __all__ = [
+    "calendar_parts",
     "camel_label",
     "count_value",
     "crime_type_of_layer",

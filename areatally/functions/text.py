@@ -49,3 +49,10 @@ def format_signed_pct(value: Column) -> Column:
 def size_mb(num_bytes: Column) -> Column:
     """Bytes in megabytes (1,048,576), two decimals, halves to even."""
     return F.bround(num_bytes.cast("double") / F.lit(1048576.0), 2)
+
+
+def calendar_parts(month: Column) -> list[Column]:
+    """Year, month number, short month name and 'YYYY-MM' key of a month."""
+    return [F.year(month).alias("year"), F.month(month).alias("month_num"),
+            F.date_format(month, "MMM").alias("month_name"),
+            F.date_format(month, "yyyy-MM").alias("month_key")]

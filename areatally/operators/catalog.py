@@ -52,7 +52,13 @@ def write_manifest(audit: DataFrame, path: str) -> None:
 
 
 def read_manifest(spark: SparkSession, path: str) -> DataFrame:
-    """Read a six- or four-column manifest; missing columns become null."""
+    """Read a six- or four-column manifest; missing columns become null and
+    an absent manifest gives an empty table."""
+    from areatally.plans import storage
+
+    if not storage.exists(spark, path):
+        return spark.createDataFrame([], "category string, file string, url string, "
+                                     "bytes bigint, sha256 string, downloaded_at timestamp")
     df = spark.read.option("sep", "\t").option("header", True).csv(path)
     cols = []
     for c in MANIFEST_COLUMNS:

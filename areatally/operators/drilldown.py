@@ -130,3 +130,38 @@ def intensity_matrix(yearly: DataFrame, area: str, from_year=DEFAULT_FROM_YEAR,
     return (grid.join(sums, ["category", "year"], "left")
             .select("category", F.col("year").cast("int"),
                     F.coalesce("_s", F.lit(0)).cast("bigint").alias("incidents")))
+
+
+def slice_counts(df: DataFrame, areas=None, categories=None, from_year=None,
+                 to_year=None) -> DataFrame:
+    """AND of area and category membership and an inclusive year range.
+
+    Works on yearly tables (``year`` column) and monthly ones (``month``,
+    filtered by dates so the range reaches the Parquet scan).
+    """
+    cond = _in_list("area", areas) & _in_list("category", categories)
+    if from_year is not None or to_year is not None:
+        lo = 1 if from_year is None else from_year
+        hi = 9999 if to_year is None else to_year
+        cond = cond & (_year_range(F.col("year"), lo, hi) if "year" in df.columns
+                       else _month_range(lo, hi))
+    return df.where(cond)
+
+
+def distinct_values(df: DataFrame, col: str, where=None) -> DataFrame:
+    """Sorted distinct non-null values of one column (optionally filtered),
+    with their 1-based position; for pickers over small domains."""
+    rows = df if where is None else df.where(where)
+    vals = rows.where(F.col(col).isNotNull()).select(col).distinct()
+    return small_rank(vals, [F.col(col)], name="position")
+
+
+def keep_top_categories(df: DataFrame, k: int) -> DataFrame:
+    """Rows of the k categories with the largest totals (ties by name).
+
+    The top-k list has at most k rows, so the semi join broadcasts it.
+    """
+    totals = df.groupBy("category").agg(F.sum("incidents").alias("_t"))
+    top = (small_rank(totals, [F.col("_t").desc(), F.col("category")], name="_r")
+           .where(F.col("_r") <= k).select("category"))
+    return df.join(F.broadcast(top), "category", "left_semi")

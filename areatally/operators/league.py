@@ -158,3 +158,12 @@ def format_index_display(index: DataFrame) -> DataFrame:
         format_count(F.col("prior_incidents")).alias("prior_text"),
         format_signed_pct(F.col("change_pct_vs_prior")).alias("change_pct_text"),
     )
+
+
+def top_category_per_area(yearly: DataFrame, year) -> DataFrame:
+    """Largest category of each area in ``year`` (ties to the smallest name;
+    an all-zero area still gets one), by one aggregation."""
+    pick = (yearly.where(F.col("year") == lit_or_col(year)).groupBy("area")
+            .agg(_top_pick(F.lit(True)).alias("_top")))
+    return pick.select("area", F.col("_top.category").alias("top_category"),
+                       (-F.col("_top.neg")).cast("bigint").alias("top_category_incidents"))

@@ -79,6 +79,17 @@ def layer_catalog(members: DataFrame) -> DataFrame:
                           period_of_layer(F.col("layer")).alias("period"))
 
 
+def list_layer_files(spark, root: str) -> DataFrame:
+    """Shapefiles found under a folder (any depth), as (archive, member) rows
+    for :func:`layer_catalog`. Only file paths are read, never contents."""
+    files = (spark.read.format("binaryFile").option("recursiveFileLookup", "true")
+             .option("pathGlobFilter", "*.[sS][hH][pP]").load(root).select("path"))
+    base = root.rstrip("/")
+    return files.select(F.lit(base).alias("archive"),
+                        F.regexp_replace("path", r"^.*?" + base.split("/")[-1] + "/", "")
+                        .alias("member"))
+
+
 def layer_summary(catalog: DataFrame, shapes: DataFrame, features: DataFrame,
                   geojson_root: str) -> DataFrame:
     """One row per layer listed in an archive or present in the records.
