@@ -77,3 +77,25 @@ def union_release_periods(file_counts: DataFrame, layouts: DataFrame) -> DataFra
     sup = broadcast_if_small(month_suppliers(layouts))
     return (file_counts.join(sup, ["source", "file_id", "month"], "left_semi")
             .select("source", "area", "category", "month", "incidents", "file_id"))
+
+
+def release_area_changes(lines: DataFrame, layouts: DataFrame) -> DataFrame:
+    """Areas each release added or dropped against the release before it.
+
+    Presence is read from the data lines directly (distinct file and area),
+    with no month explode. Columns: source, old_file_id, new_file_id, area,
+    change ('added' or 'dropped').
+    """
+    present = lines.select("file_id", "area").distinct()
+    pairs = broadcast_if_small(layouts.where(F.col("prev_file_id").isNotNull())
+                               .select("source", "file_id", "prev_file_id"))
+    new = present.join(pairs, "file_id").select(
+        "source", F.col("prev_file_id").alias("old_file_id"),
+        F.col("file_id").alias("new_file_id"), "area")
+    old = present.join(pairs.withColumnRenamed("file_id", "new_file_id")
+                       .withColumnRenamed("prev_file_id", "file_id"), "file_id") \
+        .select("source", F.col("file_id").alias("old_file_id"), "new_file_id", "area")
+    keys = ["source", "old_file_id", "new_file_id", "area"]
+    added = new.join(old, keys, "left_anti").withColumn("change", F.lit("added"))
+    dropped = old.join(new, keys, "left_anti").withColumn("change", F.lit("dropped"))
+    return added.unionByName(dropped)

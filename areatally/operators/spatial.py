@@ -126,3 +126,23 @@ def select_layer(summary: DataFrame, label: str | None = None, crime_type: str |
         return hits.where(F.col("layer") == first).select(*cols)
     return summary.where((F.col("crime_type") == F.lit(crime_type))
                          & (F.col("period") == F.lit(period))).select(*cols)
+
+
+def hotspot_period_trend(summary: DataFrame) -> DataFrame:
+    """Features per crime type and period, with the previous period's count.
+
+    Periods ('2025_Q2') sort chronologically as text; each window partition
+    is one crime type's short list of periods. Layers without features count
+    0. Columns: crime_type, crime_label, period, features, prior_period,
+    prior_features, change.
+    """
+    from pyspark.sql import Window
+
+    per = summary.groupBy("crime_type", "crime_label", "period").agg(
+        F.sum("features").cast("bigint").alias("features"))
+    w = Window.partitionBy("crime_type").orderBy("period")
+    return per.select(
+        "crime_type", "crime_label", "period", "features",
+        F.lag("period").over(w).alias("prior_period"),
+        F.lag("features").over(w).alias("prior_features"),
+        (F.col("features") - F.lag("features").over(w)).alias("change"))

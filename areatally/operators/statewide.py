@@ -157,3 +157,25 @@ def forecast_state_monthly(state: DataFrame, horizon: int = 12) -> DataFrame:
                     (F.coalesce(F.col("_base"), F.lit(0)) * F.col("level_ratio"))
                     .alias("forecast"),
                     "base_month", "level_ratio"))
+
+
+def category_change_league(state: DataFrame, year) -> DataFrame:
+    """Statewide categories ranked by their change against the year before.
+
+    Columns: category, year, incidents, prior_incidents, change, change_pct
+    (null when the prior total is 0) and rank (largest rise first, ties by
+    category). The category list is a fixed taxonomy, so the rank is a
+    single small window.
+    """
+    y = lit_or_col(year)
+    yr = F.year("month")
+    t = state.groupBy("category").agg(
+        F.sum(F.when(yr == y, F.col("incidents")).otherwise(0)).cast("bigint").alias("incidents"),
+        F.sum(F.when(yr == y - 1, F.col("incidents")).otherwise(0)).cast("bigint")
+        .alias("prior_incidents"))
+    t = t.withColumn("change", F.col("incidents") - F.col("prior_incidents"))
+    t = t.withColumn("change_pct", F.when(F.col("prior_incidents") != 0,
+                                          F.col("change") / F.col("prior_incidents") * 100.0))
+    ranked = small_rank(t, [F.col("change").desc(), F.col("category")])
+    return ranked.select("category", y.cast("int").alias("year"), "incidents", "prior_incidents",
+                         "change", "change_pct", "rank")

@@ -486,3 +486,21 @@ def hotspot_overlap_components_job(spark: SparkSession, folder: str) -> DataFram
     from areatally.operators.components import overlap_components
 
     return overlap_components(features(spark, folder))
+
+
+# ------------------------------------------------- views beyond the dashboard
+
+def release_area_changes_job(spark: SparkSession, folder: str) -> DataFrame:
+    raw = RawTables(spark, folder)
+    layouts = counts_src.file_layouts(raw.source_files, counts_src.AREA_SOURCES)
+    lines = counts_src.keep_data_lines(counts_src.count_lines(raw.count_rows, layouts))
+    return releases.release_area_changes(lines, layouts)
+
+
+def hotspot_period_trend_job(spark: SparkSession, folder: str) -> DataFrame:
+    return spatial.hotspot_period_trend(_layer_summary(spark, folder, "hotspots"))
+
+
+def category_change_league_job(spark: SparkSession, folder: str) -> DataFrame:
+    return statewide.category_change_league(statewide_counts(spark, folder),
+                                            suburb_latest_year(spark, folder))
