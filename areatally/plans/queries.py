@@ -7,6 +7,8 @@ dashboard uses; pass others through the operator functions directly.
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -27,9 +29,24 @@ from areatally.sources import counts as counts_src
 from areatally.sources import geojson
 from areatally.sources import shapes as shapes_src
 from areatally.sources import trends as trends_src
-from areatally.sources.tables import RAW_TABLES, RawTables
+from areatally.sources.tables import RAW_TABLES, RawTables, write_table
 
 DEFAULT_SOURCE = "suburb"
+log = logging.getLogger(__name__)
+
+
+def publish(df: DataFrame, name: str, partition_by: tuple = ()) -> DataFrame:
+    """Write ``df`` as a table in a fresh folder under the checkpoint root,
+    log the rows written, and return the stored table (same columns).
+
+    Jobs whose result is a stored table of the dashboard end with this step,
+    so what they return is what was written.
+    """
+    spark = df.sparkSession
+    path = scratch_path(spark, name)
+    rows = write_table(df, path, partition_by, mode="errorifexists")
+    log.info("wrote %d rows of %s to %s", rows, name, path)
+    return spark.read.parquet(path).select(*df.columns)
 
 
 # ---------------------------------------------------------------- counts
@@ -85,19 +102,23 @@ def default_area(index: DataFrame):
 
 
 def ingest_area_counts_job(spark: SparkSession, folder: str) -> DataFrame:
-    return area_counts(spark, folder)
+    """Long counts of both area sources, stored partitioned by year."""
+    counts = area_counts(spark, folder)
+    stored = publish(counts.withColumn("year", F.year("month")), "counts", ("year",))
+    return stored.select(*counts.columns)
 
 
 def ingest_statewide_monthly_job(spark: SparkSession, folder: str) -> DataFrame:
-    return statewide_counts(spark, folder)
+    return publish(statewide_counts(spark, folder), "state_monthly")
 
 
 def yearly_by_category_job(spark: SparkSession, folder: str) -> DataFrame:
-    return source_yearly(spark, folder)
+    return publish(source_yearly(spark, folder), "suburb_yearly", ("year",))
 
 
 def monthly_by_category_job(spark: SparkSession, folder: str) -> DataFrame:
-    return rollups.monthly_by_category(source_counts(spark, folder))
+    return publish(rollups.monthly_by_category(source_counts(spark, folder)),
+                   "suburb_monthly_by_category")
 
 
 def area_year_totals_job(spark: SparkSession, folder: str) -> DataFrame:
@@ -107,7 +128,7 @@ def area_year_totals_job(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def area_index_job(spark: SparkSession, folder: str) -> DataFrame:
-    return source_index(spark, folder)
+    return publish(source_index(spark, folder), "suburb_index")
 
 
 def dataset_summary_job(spark: SparkSession, folder: str) -> DataFrame:
@@ -260,7 +281,7 @@ def lga_trends(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def ingest_lga_trends_job(spark: SparkSession, folder: str) -> DataFrame:
-    return lga_trends(spark, folder)
+    return publish(lga_trends(spark, folder), "lga_trends")
 
 
 def trend_summary_job(spark: SparkSession, folder: str) -> DataFrame:
@@ -292,8 +313,10 @@ def lga_options_job(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def validate_trend_cells_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Flagged trend lines, written to a quarantine table."""
     raw = RawTables(spark, folder)
-    return trends_src.validate_trend_cells(raw.source_files, raw.trend_cells)
+    return publish(trends_src.validate_trend_cells(raw.source_files, raw.trend_cells),
+                   "trend_quarantine")
 
 
 # ---------------------------------------------------------------- releases
@@ -306,8 +329,23 @@ def _all_file_counts(spark: SparkSession, folder: str):
 
 
 def merge_release_into_counts_job(spark: SparkSession, folder: str) -> DataFrame:
-    fc, _ = _all_file_counts(spark, folder)
-    return releases.merge_releases(fc)
+    """Start a stored counts table from the oldest release of each area
+    source and merge every later release into it, in release order.
+
+    Per-file counts are computed once and stored; the release order is file
+    metadata (one row per file). The result equals
+    :func:`releases.merge_releases`, the one-aggregation form of the fold.
+    """
+    from areatally.plans import counts_store
+
+    fc, layouts = _all_file_counts(spark, folder)
+    stored_fc = publish(fc, "file_counts")
+    order = [(r.file_id,) for r in layouts.orderBy("released_at", "file_id")
+             .select("file_id").collect()]
+    root = scratch_path(spark, "counts_store")
+    for (file_id,) in order:
+        counts_store.merge_release(spark, root, stored_fc.where(F.col("file_id") == file_id))
+    return counts_store.current(spark, root)
 
 
 def release_revisions_job(spark: SparkSession, folder: str) -> DataFrame:
@@ -321,9 +359,16 @@ def union_release_periods_job(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def validate_count_rows_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Flagged count lines, written with their cells to a quarantine table.
+
+    Flagging never changes the counts: ingest reads every line by the same
+    rules whether or not it is quarantined.
+    """
     raw = RawTables(spark, folder)
     layouts = counts_src.file_layouts(raw.source_files)
-    return validation.validate_count_rows(raw.count_rows, layouts).drop("cells")
+    quarantine = publish(validation.validate_count_rows(raw.count_rows, layouts),
+                         "count_quarantine")
+    return quarantine.drop("cells")
 
 
 def month_header_map_job(spark: SparkSession, folder: str) -> DataFrame:
@@ -337,7 +382,19 @@ def features(spark: SparkSession, folder: str, keep_attrs: bool = False) -> Data
 
 
 def ingest_hotspot_features_job(spark: SparkSession, folder: str) -> DataFrame:
-    return features(spark, folder)
+    """Features stored partitioned by layer, one GeoJSON collection per layer
+    and the layer summary, all written; returns the stored features."""
+    raw = RawTables(spark, folder)
+    feats = features(spark, folder)
+    stored = publish(feats, "features", ("layer",))
+    root = scratch_path(spark, "hotspots")
+    catalog_layers = spatial.layer_catalog(raw.hotspot_members)
+    layers = (catalog_layers.select("layer").unionByName(raw.hotspot_shapes.select("layer"))
+              .distinct())
+    geojson.write_geojson(stored, layers, root)
+    publish(spatial.layer_summary(catalog_layers, raw.hotspot_shapes, stored, root),
+            "layer_summary")
+    return stored
 
 
 def split_rings_job(spark: SparkSession, folder: str) -> DataFrame:
@@ -376,7 +433,7 @@ def _layer_summary(spark: SparkSession, folder: str, geojson_root: str) -> DataF
 
 
 def layer_summary_job(spark: SparkSession, folder: str) -> DataFrame:
-    return _layer_summary(spark, folder, "hotspots")
+    return publish(_layer_summary(spark, folder, "hotspots"), "layer_summary")
 
 
 def layer_totals_job(spark: SparkSession, folder: str) -> DataFrame:

@@ -70,3 +70,20 @@ def test_validation(spark, history):
            for r in validate_count_rows(cr, file_layouts(sf)).collect()}
     assert got == {(3, 1): ("short", 0), (3, 2): ("header_repeat", 4),
                    (3, 3): ("no_category", 0), (3, 4): ("bad_cells", 2)}
+
+
+def test_stored_merge_in_release_order_is_idempotent(spark, history, scratch):
+    from areatally.plans import counts_store
+
+    sf, cr = history
+    fc = file_counts(sf, cr)
+    root = f"{scratch}/store"
+    for fid in (1, 2, 3):
+        counts_store.merge_release(spark, root, fc.where(F.col("file_id") == fid))
+    once = sorted(tuple(r) for r in counts_store.current(spark, root).collect())
+    counts_store.merge_release(spark, root, fc.where(F.col("file_id") == 3))
+    twice = sorted(tuple(r) for r in counts_store.current(spark, root).collect())
+    assert once == twice
+    folded = sorted(tuple(r) for r in releases.merge_releases(fc).select(
+        *counts_store.COLUMNS).collect())
+    assert once == folded
