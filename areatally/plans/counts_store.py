@@ -12,7 +12,6 @@ the same release again yields a version with the same rows.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from areatally.operators.releases import apply_release
 from areatally.plans import storage
@@ -43,6 +42,5 @@ def merge_release(spark: SparkSession, root: str, release: DataFrame) -> str:
     n = 1 + max([int(v[2:]) for v in storage.list_dirs(spark, root) if v.startswith("v=")],
                 default=0)
     path = f"{root}/v={n:06d}"
-    write_table(merged.withColumn("year", F.year("month")), path, ("source", "year"),
-                mode="errorifexists")
+    write_table(merged, path, ("source",), mode="errorifexists")
     return path
