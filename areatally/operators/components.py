@@ -21,6 +21,9 @@ from areatally.operators.spatial import feature_extent
 
 MAX_ROUNDS = 200
 FOREST_SCHEMA = "layer string, id string, root string"
+# Boxes a grid cell may hold before it is split into sub-cells.
+BOXES_PER_CELL = 2000
+MAX_SPLIT = 64
 
 
 def _ix(value: str, origin: str):
@@ -38,17 +41,41 @@ def _cells(boxes: DataFrame) -> DataFrame:
     grid = grid.withColumn("c", F.when(F.col("c0") > 0, F.col("c0")).otherwise(F.lit(1.0)))
     j = boxes.join(grid, "layer")
     return j.select(
-        "layer", "id", "min_lon", "min_lat", "max_lon", "max_lat",
+        "layer", "id", "min_lon", "min_lat", "max_lon", "max_lat", "gx", "gy", "c",
         F.explode(F.sequence(_ix("min_lon", "gx"), _ix("max_lon", "gx"))).alias("cx"),
         F.sequence(_ix("min_lat", "gy"), _ix("max_lat", "gy")).alias("_ys")) \
         .select("*", F.explode("_ys").alias("cy")).drop("_ys")
 
 
+def _sub_index(value: str, origin, step) -> F.Column:
+    """Sub-cell index of a coordinate inside its cell, limited to the cell."""
+    i = F.floor((F.col(value) - origin) / step).cast("long")
+    return F.greatest(F.lit(0), F.least(F.col("_k") - 1, i))
+
+
+def _split_crowded(cells: DataFrame) -> DataFrame:
+    """Split cells listing more than ``BOXES_PER_CELL`` boxes into k x k
+    sub-cells; two boxes that intersect inside a cell still share a
+    sub-cell, so no link is lost, and each kernel group stays bounded by the
+    local box density."""
+    sizes = cells.groupBy("layer", "cx", "cy").agg(F.count(F.lit(1)).alias("_n"))
+    k = F.least(F.lit(MAX_SPLIT), F.ceil(F.sqrt(F.col("_n") / BOXES_PER_CELL))).cast("long")
+    j = cells.join(sizes.select("layer", "cx", "cy", k.alias("_k")), ["layer", "cx", "cy"])
+    x0 = F.col("gx") + F.col("cx") * F.col("c")
+    y0 = F.col("gy") + F.col("cy") * F.col("c")
+    step = F.col("c") / F.col("_k")
+    j = j.withColumn("sx", F.explode(F.sequence(_sub_index("min_lon", x0, step),
+                                                _sub_index("max_lon", x0, step))))
+    j = j.withColumn("sy", F.explode(F.sequence(_sub_index("min_lat", y0, step),
+                                                _sub_index("max_lat", y0, step))))
+    return j
+
+
 def overlap_components(features: DataFrame) -> DataFrame:
     """Per feature: the smallest id of its overlap cluster and the cluster size."""
     ship("areatally.kernels.box_forest")
     boxes = feature_extent(features)
-    links = (_cells(boxes).groupBy("layer", "cx", "cy")
+    links = (_split_crowded(_cells(boxes)).groupBy("layer", "cx", "cy", "sx", "sy")
              .applyInPandas(local_forest, FOREST_SCHEMA)
              .where(F.col("id") != F.col("root")))
     edges = materialize(

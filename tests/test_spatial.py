@@ -95,7 +95,10 @@ def _rect(x, y, w, h):
     return [[x, y], [x, y + h], [x + w, y + h], [x + w, y], [x, y]]
 
 
-def test_dissolved_centroid_matches_unit_cells(spark):
+@pytest.mark.parametrize("strip_limit", [2000, 5])
+def test_dissolved_centroid_matches_unit_cells(spark, monkeypatch, strip_limit):
+    import areatally.operators.union_area as union_area
+    monkeypatch.setattr(union_area, "PIECES_PER_GROUP", strip_limit)
     """Overlapping integer rectangles, holes and duplicates against a brute
     force over unit cells."""
     rnd = random.Random(7)
@@ -140,7 +143,10 @@ def test_dissolved_centroid_triangles(spark):
     assert r.centroid_lat == pytest.approx((16 * 2 - 4 * (2 + 4 / 3)) / 12, rel=1e-9)
 
 
-def test_overlap_components_brute_force(spark):
+@pytest.mark.parametrize("cell_limit", [2000, 2])
+def test_overlap_components_brute_force(spark, monkeypatch, cell_limit):
+    import areatally.operators.components as components
+    monkeypatch.setattr(components, "BOXES_PER_CELL", cell_limit)
     rnd = random.Random(3)
     rows, boxes = [], {}
     for rec in range(60):
