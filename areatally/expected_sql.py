@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) stating what some jobs return.
+"""Expected-result SQL (DuckDB dialect) stating what some jobs return.
 
 Each ``.sql`` file sits beside the module whose job it describes and is named
 after that job; files starting with ``_`` are shared fragments, spliced in
@@ -28,13 +28,13 @@ def _expand(text: str, files: dict[str, Path]) -> str:
     return re.sub(r"\{\{(\w+)(?::(\w+))?\}\}", splice, text)
 
 
-def reference_sql(name: str) -> str:
-    """The reference statement of one job, fragments spliced in."""
+def expected_sql(name: str) -> str:
+    """The expected-result statement of one job, fragments spliced in."""
     files = _files()
     return _expand(files[name].read_text(), files)
 
 
-def all_reference_sql() -> dict[str, str]:
+def all_expected_sql() -> dict[str, str]:
     files = _files()
     return {name: _expand(p.read_text(), files)
             for name, p in files.items() if not name.startswith("_")}

@@ -200,7 +200,7 @@ _METADATA_SCHEMA = T.StructType([
 
 
 def read_metadata(spark: SparkSession, path: str) -> DataFrame:
-    """The stored metadata row, typed, with the contract's columns."""
+    """The stored metadata row, typed, with its published columns."""
     return spark.read.schema(_METADATA_SCHEMA).json(path).select(*METADATA_COLUMNS)
 
 

@@ -35,7 +35,7 @@ def checkpoint_root(spark: SparkSession) -> str:
 
     Jobs that materialise intermediate tables or write outputs without an
     explicit location use this folder, because on a cluster it is the one
-    place every executor and the driver can reach. It must be set by whoever
+    place every executor and the Spark driver can reach. It must be set by whoever
     creates the session.
     """
     root = spark.conf.get("spark.checkpoint.dir", None)

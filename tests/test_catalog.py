@@ -1,4 +1,5 @@
-"""Landed files, manifests and link discovery on made-up rows."""
+"""Landed files, manifests and link discovery on made-up rows (paths, URLs,
+bytes and hashes are invented for the tests)."""
 
 from __future__ import annotations
 
@@ -72,6 +73,7 @@ def test_reconcile_and_report(spark):
 
 
 def test_links(spark):
+    # A made-up page: escaped, repeated, non-workbook, script and broken links.
     html = ('<a href="/content/dam/t/A&amp;B.xlsx">x</a> <a href="/content/dam/t/A&amp;B.xlsx">'
             '<a href="/content/dam/t/r.pdf"> <script>"/content/dam/s.xlsx"</script>'
             '<a href="/content/dam/old tables/Old.xlsx"> /Content/dam/c.xlsx')

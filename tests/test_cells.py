@@ -24,6 +24,7 @@ def test_month_headers(spark):
 
 
 def test_count_cells(spark):
+    # Made-up cells, deliberately malformed the ways published files are.
     cases = {"4": 4, " 4": 4, "7 ": 7, "\t5\t": 5, "12.0": 12, "12.00": 12, "0": 0,
              "": 0, None: 0, " 9": 0, "3.5": 0, "-2": 0, "-": 0, "1,204": 0,
              "NaN": 0, "nc": 0, "n/a": 0, "x": 0, "4\n": 0, "12.": 0}

@@ -53,13 +53,13 @@ def test_build_and_resume(spark, data_root, scratch):
     assert not storage.is_committed(spark, f"{stopped.folder}/{B.OUTPUTS[3]}")
     summary = {r.output: r.rows for r in
                B.resume_interrupted_build(spark, folder, stopped.root).collect()}
-    reference = B.published_build(spark, folder, f"{scratch}/clean")
+    clean_build = B.published_build(spark, folder, f"{scratch}/clean")
     resumed = B.published_build(spark, folder, f"{scratch}/stopped")
     assert resumed is not None and resumed.run_id == stopped.run_id
     for name in B.OUTPUTS:
         if name == "hotspots":
             continue
-        a, b = reference.read(name), resumed.read(name)
+        a, b = clean_build.read(name), resumed.read(name)
         if "file" in a.columns:
             a, b = a.drop("file"), b.drop("file")
         assert_same_rows(b.select(*a.columns), a.columns, _rows(a))
@@ -69,7 +69,7 @@ def test_build_and_resume(spark, data_root, scratch):
         {k: v for k, v in clean.asDict().items() if k != "built_at"}
     # A second build publishes a new folder and replaces the first for readers.
     B.build_dashboard_outputs(spark, folder, f"{scratch}/clean")
-    assert B.published_build(spark, folder, f"{scratch}/clean").run_id != reference.run_id
+    assert B.published_build(spark, folder, f"{scratch}/clean").run_id != clean_build.run_id
 
 
 def test_geojson_round_trip(spark, data_root, scratch):
