@@ -103,19 +103,19 @@ def _sum_of(src: str):
     return F.sum(F.when(F.col("src") == src, F.col("incidents")))
 
 
-def state_area_reconciliation(state: DataFrame, counts: DataFrame) -> DataFrame:
+def state_area_reconciliation(state: DataFrame, area_yearly: DataFrame) -> DataFrame:
     """Statewide yearly totals per category against the LGA and suburb sums.
 
-    The three inputs are tagged and unioned, then summed in one group-by with
-    conditional sums; a source without a month of that year for the category
-    gives null.
+    ``area_yearly`` holds (source, area, category, year, incidents) for the
+    area sources. The three inputs are tagged and unioned, then summed in one
+    group-by with conditional sums; a source without a month of that year for
+    the category gives null.
     """
     tagged = (
         state.select("category", F.year("month").alias("year"), F.lit("state").alias("src"),
                      "incidents")
-        .unionByName(counts.where(F.col("source").isin("lga", "suburb"))
-                     .select("category", F.year("month").alias("year"),
-                             F.col("source").alias("src"), "incidents"))
+        .unionByName(area_yearly.where(F.col("source").isin("lga", "suburb"))
+                     .select("category", "year", F.col("source").alias("src"), "incidents"))
     )
     agg = tagged.groupBy("category", "year").agg(
         _sum_of("state").alias("state_incidents"), _sum_of("lga").alias("lga_incidents"),

@@ -265,8 +265,10 @@ def seasonality_matrix_job(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def state_area_reconciliation_job(spark: SparkSession, folder: str) -> DataFrame:
-    return statewide.state_area_reconciliation(statewide_counts(spark, folder),
-                                               area_counts(spark, folder))
+    raw = RawTables(spark, folder)
+    return statewide.state_area_reconciliation(
+        statewide_counts(spark, folder),
+        counts_src.ingest_area_yearly(raw.source_files, raw.count_rows))
 
 
 def forecast_state_monthly_job(spark: SparkSession, folder: str) -> DataFrame:
