@@ -81,6 +81,7 @@ def yoy_area_league(yearly: DataFrame) -> DataFrame:
     w = Window.partitionBy("area").orderBy("year")
     prev_year = F.lag("year").over(w)
     prev_inc = F.lag("incidents").over(w)
+    # One row per calendar year of the data: bounded by the time span.
     years = yearly.select("year").distinct()
     with_prior = (
         per_year.withColumn("_py", prev_year).withColumn("_pi", prev_inc)

@@ -80,6 +80,7 @@ def compare_trend_years(trends: DataFrame, offence_type=None, lgas=None,
     ot = _offence(trends, offence_type)
     rows = trends.where(F.col("offence_type") == ot)
     if lgas is None:
+        # At most five rows (the top five by rate).
         chosen = rank_lgas_by_metric(trends, offence_type, "rate", 5).select("lga")
         rows = rows.join(F.broadcast(chosen), "lga", "left_semi")
     else:

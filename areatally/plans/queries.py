@@ -186,6 +186,7 @@ def area_annual_trend_job(spark: SparkSession, folder: str) -> DataFrame:
 def compare_areas_job(spark: SparkSession, folder: str) -> DataFrame:
     index = source_index(spark, folder)
     yearly = source_yearly(spark, folder)
+    # The four best-ranked areas: at most four rows to broadcast.
     chosen = index.where(F.col("rank") <= 4).select("area")
     return drilldown.compare_areas(yearly.join(F.broadcast(chosen), "area", "left_semi"),
                                    None, None, 2016, suburb_latest_year(spark, folder))

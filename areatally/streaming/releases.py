@@ -28,6 +28,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from areatally.operators.joins import broadcast_if_small
 from areatally.plans import storage
 from areatally.sources import counts as counts_src
 
@@ -41,7 +42,7 @@ def streaming_lines(lines: DataFrame, source_files: DataFrame) -> DataFrame:
                .select("file_id", "source", "area_header", "area_pos", "category_pos",
                        "month_pos", "months"))
     unique = lines.select("file_id", "row_no", "cells").dropDuplicates(["file_id", "row_no"])
-    joined = (unique.join(F.broadcast(layouts), "file_id")
+    joined = (unique.join(broadcast_if_small(layouts), "file_id")
               .withColumn("area", F.when(F.col("area_pos").isNotNull(),
                                          F.try_element_at("cells", F.col("area_pos") + 1)))
               .withColumn("category", F.when(F.col("category_pos").isNotNull(),
@@ -93,6 +94,7 @@ def current_counts(spark: SparkSession, sink: str, source_files: DataFrame) -> D
     rows = spark.read.parquet(*paths)
     newest = (counts_src.file_layouts(source_files, counts_src.AREA_SOURCES)
               .where(F.col("release_no") == 1).select("file_id"))
+    # One row per area source: the newest file of each.
     return (rows.join(F.broadcast(newest), "file_id")
             .groupBy("source", "area", "category", "month")
             .agg(F.sum("incidents").alias("incidents")))
