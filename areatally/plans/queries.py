@@ -335,19 +335,24 @@ def merge_release_into_counts_job(spark: SparkSession, folder: str) -> DataFrame
     """Start a stored counts table from the oldest release of each area
     source and merge every later release into it, in release order.
 
-    Per-file counts are computed once and stored; the release order is file
-    metadata (one row per file). The result equals
-    :func:`releases.merge_releases`, the one-aggregation form of the fold.
+    Per-file counts are computed once and stored. Keys include the source,
+    so the n-th release of every source is merged in the same step: the
+    number of sequential steps is the longest release history, not the
+    number of files. The release order is file metadata (one row per file).
+    The result equals :func:`releases.merge_releases`, the one-aggregation
+    form of the fold.
     """
     from areatally.plans import counts_store
 
     fc, layouts = _all_file_counts(spark, folder)
     stored_fc = publish(fc, "file_counts")
-    order = [(r.file_id,) for r in layouts.orderBy("released_at", "file_id")
-             .select("file_id").collect()]
+    steps: dict[int, list[int]] = {}
+    for r in layouts.select("release_seq", "file_id").collect():
+        steps.setdefault(r.release_seq, []).append(r.file_id)
     root = scratch_path(spark, "counts_store")
-    for (file_id,) in order:
-        counts_store.merge_release(spark, root, stored_fc.where(F.col("file_id") == file_id))
+    for seq in sorted(steps):
+        counts_store.merge_release(spark, root,
+                                   stored_fc.where(F.col("file_id").isin(steps[seq])))
     return counts_store.current(spark, root)
 
 
