@@ -102,24 +102,39 @@ def strip_moments(pdf: pd.DataFrame) -> pd.DataFrame:
     xs = np.unique(np.concatenate([x0, x1]))
     # Pieces of the x-axis (p, q) inside slabs (a, b) without crossings.
     p_list, q_list, a_list, b_list = [], [], [], []
-    for a, b in zip(xs[:-1], xs[1:]):
-        act = np.nonzero((x0 <= a) & (x1 >= b))[0]
-        if len(act) < 2:
-            continue
-        sl = slope[act]
-        cuts = crossing_cuts(a, b, y0[act] + sl * (a - x0[act]), sl)
-        for p, q in zip(cuts[:-1], cuts[1:]):
-            if q > p:
-                p_list.append(p)
-                q_list.append(q)
-                a_list.append(a)
-                b_list.append(b)
+    slab_a, slab_b = xs[:-1], xs[1:]
+    step = max(1, MAX_CELLS // max(1, len(x0)))
+    for s0 in range(0, len(slab_a), step):
+        a_s, b_s = slab_a[s0:s0 + step], slab_b[s0:s0 + step]
+        act = (x0[None, :] <= a_s[:, None]) & (x1[None, :] >= b_s[:, None])
+        ya = np.where(act, y0[None, :] + slope[None, :] * (a_s[:, None] - x0[None, :]), np.inf)
+        yb = np.where(act, y0[None, :] + slope[None, :] * (b_s[:, None] - x0[None, :]), np.inf)
+        order = np.lexsort((yb, ya), axis=-1)
+        ybo = np.take_along_axis(yb, order, axis=1)
+        crossed = np.any(ybo[:, 1:] < ybo[:, :-1], axis=1)
+        enough = act.sum(axis=1) >= 2
+        plain = enough & ~crossed
+        p_list.append(a_s[plain])
+        q_list.append(b_s[plain])
+        a_list.append(a_s[plain])
+        b_list.append(b_s[plain])
+        for i in np.nonzero(enough & crossed)[0]:
+            a, b = float(a_s[i]), float(b_s[i])
+            idx = np.nonzero(act[i])[0]
+            sl = slope[idx]
+            cuts = crossing_cuts(a, b, y0[idx] + sl * (a - x0[idx]), sl)
+            for p, q in zip(cuts[:-1], cuts[1:]):
+                if q > p:
+                    p_list.append(np.array([p]))
+                    q_list.append(np.array([q]))
+                    a_list.append(np.array([a]))
+                    b_list.append(np.array([b]))
     area = mx = my = 0.0
-    if p_list:
-        p = np.array(p_list)
-        q = np.array(q_list)
-        a = np.array(a_list)
-        b = np.array(b_list)
+    p = np.concatenate(p_list) if p_list else np.array([])
+    if len(p):
+        q = np.concatenate(q_list)
+        a = np.concatenate(a_list)
+        b = np.concatenate(b_list)
         m = (p + q) / 2.0
         xs3 = np.stack([p, m, q], axis=1).ravel()
         a3 = np.repeat(a, 3)
