@@ -138,15 +138,16 @@ def explode_months(lines: DataFrame, keys: list[str]) -> DataFrame:
     """One row per line and month header of its file, with the cell's count.
 
     Positions come from the file layout, so a truncated line still yields
-    every month (its missing cells count 0).
+    every month (its missing cells count 0). The generator walks the
+    layout's position list; the month is looked up by index, so no array of
+    pairs is built per line.
     """
     return (
-        lines.select(*keys, "cells",
-                     F.explode(F.arrays_zip("month_pos", "months")).alias("_m"))
+        lines.select(*keys, "cells", "months",
+                     F.posexplode("month_pos").alias("_i", "_pos"))
         .select(*keys,
-                F.col("_m.months").alias("month"),
-                count_value(F.try_element_at("cells", F.col("_m.month_pos") + 1))
-                .alias("incidents"))
+                F.element_at("months", F.col("_i") + 1).alias("month"),
+                count_value(F.try_element_at("cells", F.col("_pos") + 1)).alias("incidents"))
     )
 
 
