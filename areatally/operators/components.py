@@ -2,11 +2,15 @@
 
 Candidate links are found per grid cell of each layer (a box is listed in
 every cell it touches, so two intersecting boxes always share a cell), and
-each cell contributes a spanning forest of its overlaps. Connected
-components over those links are then found by min-label propagation: every
-feature repeatedly takes the smallest label among itself and its linked
-features until no label changes. Each round's labels are written to the
-checkpoint folder, so the loop's lineage stays one round long.
+each cell contributes a spanning forest of its overlaps. Boxes with the
+same extent are linked to one representative first, so many copies of one
+shape never crowd a cell. Connected components over those links are then
+found by min-label propagation with pointer jumping: every feature takes the
+smallest label among itself and its linked features, then the label that
+this new label itself holds. Labels only decrease, so the loop ends, and
+jumping lets it end in about logarithmically many rounds of the longest
+overlap chain. Each round's labels are written to the checkpoint folder, so
+the loop's lineage stays one round long.
 """
 
 from __future__ import annotations
@@ -19,7 +23,6 @@ from areatally.kernels.box_forest import local_forest
 from areatally.operators.ranking import materialize
 from areatally.operators.spatial import feature_extent
 
-MAX_ROUNDS = 200
 FOREST_SCHEMA = "layer string, id string, root string"
 # Boxes a grid cell may hold before it is split into sub-cells.
 BOXES_PER_CELL = 2000
@@ -71,30 +74,57 @@ def _split_crowded(cells: DataFrame) -> DataFrame:
     return j
 
 
+EXTENT = ["min_lon", "min_lat", "max_lon", "max_lat"]
+
+
+def _distinct_extents(boxes: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Boxes with a known extent, one per (layer, extent) under its smallest
+    id, and (id, root) links from every other copy to that representative.
+
+    The grouping is a partially aggregated min, so a shape repeated across a
+    third of all rows costs one row per map task in the shuffle.
+    """
+    known = boxes.where(F.col("min_lon").isNotNull() & F.col("min_lat").isNotNull())
+    reps = known.groupBy("layer", *EXTENT).agg(F.min("id").alias("root"))
+    copies = (known.join(reps, ["layer", *EXTENT])
+              .where(F.col("id") != F.col("root"))
+              .select("layer", "id", "root"))
+    return reps.select("layer", F.col("root").alias("id"), *EXTENT), copies
+
+
 def overlap_components(features: DataFrame) -> DataFrame:
     """Per feature: the smallest id of its overlap cluster and the cluster size."""
     ship("areatally.kernels.box_forest")
     boxes = feature_extent(features)
-    links = (_split_crowded(_cells(boxes)).groupBy("layer", "cx", "cy", "sx", "sy")
+    distinct, copies = _distinct_extents(boxes)
+    links = (_split_crowded(_cells(distinct)).groupBy("layer", "cx", "cy", "sx", "sy")
              .applyInPandas(local_forest, FOREST_SCHEMA)
-             .where(F.col("id") != F.col("root")))
+             .where(F.col("id") != F.col("root"))
+             .unionByName(copies))
     edges = materialize(
         links.select(F.col("id").alias("u"), F.col("root").alias("v"))
         .unionByName(links.select(F.col("root").alias("u"), F.col("id").alias("v")))
         .distinct(), "overlap-links")
     labels = materialize(boxes.select("layer", "id", F.col("id").alias("label")), "overlap-labels")
-    for _ in range(MAX_ROUNDS):
+    changed = 1
+    while changed:
         offered = (edges.join(labels.select(F.col("id").alias("u"), "label"), "u")
                    .select(F.col("v").alias("id"), F.col("label").alias("offer"))
                    .groupBy("id").agg(F.min("offer").alias("offer")))
-        new = (labels.join(offered, "id", "left")
-               .select("layer", "id", F.least("label", F.coalesce("offer", "label")).alias("label"),
-                       (F.col("offer") < F.col("label")).alias("_changed")))
-        new = materialize(new, "overlap-labels")
+        step = (labels.join(offered, "id", "left")
+                .select("layer", "id", F.col("label").alias("_old"),
+                        F.least("label", F.coalesce("offer", "label")).alias("_step")))
+        # Jump: the label of a feature's new label is in the same cluster and
+        # never larger; a hot label is one key on the unique side of the join.
+        held = labels.select(F.col("id").alias("_step"), F.col("label").alias("_held"))
+        new = (step.join(held, "_step", "left")
+               .select("layer", "id",
+                       F.least("_step", F.coalesce("_held", "_step")).alias("label"), "_old"))
+        new = materialize(new.select("layer", "id", "label",
+                                     (F.col("label") < F.col("_old")).alias("_changed")),
+                          "overlap-labels")
         changed = new.where(F.col("_changed")).limit(1).count()
         labels = new.drop("_changed")
-        if changed == 0:
-            break
     sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("component_size"))
     return (labels.join(sizes, "label")
             .select("id", "layer", F.col("label").alias("component"), "component_size"))

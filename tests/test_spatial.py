@@ -143,24 +143,14 @@ def test_dissolved_centroid_triangles(spark):
     assert r.centroid_lat == pytest.approx((16 * 2 - 4 * (2 + 4 / 3)) / 12, rel=1e-9)
 
 
-@pytest.mark.parametrize("cell_limit", [2000, 2])
-def test_overlap_components_brute_force(spark, monkeypatch, cell_limit):
-    import areatally.operators.components as components
-    monkeypatch.setattr(components, "BOXES_PER_CELL", cell_limit)
-    rnd = random.Random(3)
-    rows, boxes = [], {}
-    for rec in range(60):
-        layer = "L_2001_Q1" if rec % 2 else "M_2001_Q1"
-        x, y, w, h = rnd.uniform(0, 50), rnd.uniform(0, 50), rnd.uniform(0.5, 6), rnd.uniform(0.5, 6)
-        rows.append((layer, rec, 5, [0], _rect(x, y, w, h), {}))
-        boxes[f"{layer}-{rec}"] = (layer, x, y, x + w, y + h)
-    rows.append(("L_2001_Q1", 999, 5, [0], _rect(100.0, 100.0, 1.0, 1.0), {}))
-    rows.append(("L_2001_Q1", 998, 5, [0], _rect(101.0, 100.0, 1.0, 1.0), {}))  # touching
-    boxes["L_2001_Q1-999"] = ("L_2001_Q1", 100.0, 100.0, 101.0, 101.0)
-    boxes["L_2001_Q1-998"] = ("L_2001_Q1", 101.0, 100.0, 102.0, 101.0)
+def _components(spark, rows):
     df = spark.createDataFrame(rows, SHAPES_SCHEMA)
-    got = {r.id: (r.component, r.component_size)
-           for r in overlap_components(hotspot_features(df)).collect()}
+    return {r.id: (r.component, r.component_size)
+            for r in overlap_components(hotspot_features(df)).collect()}
+
+
+def _brute_components(boxes):
+    """Clusters by comparing every pair of boxes in a layer."""
     ids = sorted(boxes)
     parent = {i: i for i in ids}
 
@@ -177,6 +167,43 @@ def test_overlap_components_brute_force(spark, monkeypatch, cell_limit):
     comp = {}
     for i in ids:
         comp.setdefault(find(i), []).append(i)
-    want = {i: (min(m), len(m)) for m in comp.values() for i in m}
-    assert got == want
+    return {i: (min(m), len(m)) for m in comp.values() for i in m}
+
+
+@pytest.mark.parametrize("cell_limit", [2000, 2])
+def test_overlap_components_brute_force(spark, monkeypatch, cell_limit):
+    import areatally.operators.components as components
+    monkeypatch.setattr(components, "BOXES_PER_CELL", cell_limit)
+    rnd = random.Random(3)
+    rows, boxes = [], {}
+    for rec in range(60):
+        layer = "L_2001_Q1" if rec % 2 else "M_2001_Q1"
+        x, y, w, h = rnd.uniform(0, 50), rnd.uniform(0, 50), rnd.uniform(0.5, 6), rnd.uniform(0.5, 6)
+        rows.append((layer, rec, 5, [0], _rect(x, y, w, h), {}))
+        boxes[f"{layer}-{rec}"] = (layer, x, y, x + w, y + h)
+    rows.append(("L_2001_Q1", 999, 5, [0], _rect(100.0, 100.0, 1.0, 1.0), {}))
+    rows.append(("L_2001_Q1", 998, 5, [0], _rect(101.0, 100.0, 1.0, 1.0), {}))  # touching
+    boxes["L_2001_Q1-999"] = ("L_2001_Q1", 100.0, 100.0, 101.0, 101.0)
+    boxes["L_2001_Q1-998"] = ("L_2001_Q1", 101.0, 100.0, 102.0, 101.0)
+    got = _components(spark, rows)
+    assert got == _brute_components(boxes)
     assert got["L_2001_Q1-999"] == ("L_2001_Q1-998", 2)
+
+
+def test_overlap_components_long_chain_and_copies(spark):
+    """A chain of 240 boxes, each touching only its neighbours, ends in one
+    cluster; 30 copies of one box collapse to a single kernel row but keep
+    their own ids and count in the cluster size."""
+    layer = "C_2001_Q1"
+    rows, boxes = [], {}
+    for rec in range(240):
+        x = rec * 1.0
+        rows.append((layer, rec, 5, [0], _rect(x, 0.0, 1.0, 1.0), {}))
+        boxes[f"{layer}-{rec}"] = (layer, x, 0.0, x + 1.0, 1.0)
+    for rec in range(500, 530):
+        rows.append((layer, rec, 5, [0], _rect(7.0, 40.0, 2.0, 2.0), {}))
+        boxes[f"{layer}-{rec}"] = (layer, 7.0, 40.0, 9.0, 42.0)
+    got = _components(spark, rows)
+    assert got == _brute_components(boxes)
+    assert got[f"{layer}-239"] == (f"{layer}-0", 240)
+    assert got[f"{layer}-529"] == (f"{layer}-500", 30)
