@@ -66,6 +66,19 @@ def area_index(yearly: DataFrame, year=None, has_prior=None) -> DataFrame:
     return ranked.select(*INDEX_COLUMNS)
 
 
+def index_leader(yearly: DataFrame, year) -> DataFrame:
+    """Rank 1 of :func:`area_index` for ``year``: one row of area and total,
+    the largest total with ties to the smallest area. One aggregation and a
+    global min; no area is ranked, so nothing is sorted."""
+    y = lit_or_col(year)
+    per_area = yearly.groupBy("area").agg(
+        F.sum(F.when(F.col("year") == y, F.col("incidents")).otherwise(0)).alias("incidents"))
+    top = per_area.agg(F.min(F.struct((-F.col("incidents")).alias("neg"),
+                                      F.col("area").alias("area"))).alias("_top"))
+    return top.select(F.col("_top.area").alias("area"),
+                      (-F.col("_top.neg")).cast("bigint").alias("incidents"))
+
+
 def yoy_area_league(yearly: DataFrame) -> DataFrame:
     """The area index for every year of the data at once.
 

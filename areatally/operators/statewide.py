@@ -30,11 +30,12 @@ def top_categories(totals: DataFrame, k: int = 5) -> DataFrame:
     return totals.where(F.col("rank") <= k)
 
 
-def headline_kpis(state: DataFrame, totals: DataFrame, suburb_index: DataFrame,
+def headline_kpis(state: DataFrame, totals: DataFrame, top_area: DataFrame,
                   suburb_summary: DataFrame) -> DataFrame:
     """One-row overview headline.
 
-    ``totals`` is :func:`category_totals` for the summary's latest year. The
+    ``totals`` is :func:`category_totals` for the summary's latest year and
+    ``top_area`` the one-row (area, incidents) leader of the area index. The
     statewide and suburb figures are combined as scalar subqueries over a
     one-row summary, never joined or reconciled.
     """
@@ -48,8 +49,7 @@ def headline_kpis(state: DataFrame, totals: DataFrame, suburb_index: DataFrame,
     prior = sums.getField("p")
     top_cat = totals.where(F.col("rank") == 1).select(
         F.struct("category", "incidents")).scalar()
-    top_area = suburb_index.where(F.col("rank") == 1).select(
-        F.struct("area", "incidents")).scalar()
+    top_area = top_area.select(F.struct("area", "incidents")).scalar()
     return suburb_summary.select(
         F.col("latest_year").cast("int").alias("year"),
         total.cast("bigint").alias("total_incidents"),

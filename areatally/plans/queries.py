@@ -247,11 +247,11 @@ def headline_kpis_job(spark: SparkSession, folder: str) -> DataFrame:
     yearly = materialize(source_yearly(spark, folder, "suburb"), "kpi-yearly")
     state = materialize(statewide_counts(spark, folder), "kpi-state")
     y = suburb_latest_year(spark, folder)
-    index = league.area_index(yearly, y, source_has_year(spark, folder, "suburb", y - 1))
+    leader = league.index_leader(yearly, y)
     summary = yearly.agg(F.max("year").alias("latest_year"),
                          F.countDistinct("area").alias("area_count"),
                          F.countDistinct("category").alias("category_count"))
-    return statewide.headline_kpis(state, statewide.category_totals(state, y), index, summary)
+    return statewide.headline_kpis(state, statewide.category_totals(state, y), leader, summary)
 
 
 def monthly_trend_job(spark: SparkSession, folder: str) -> DataFrame:

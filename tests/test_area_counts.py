@@ -81,6 +81,21 @@ def test_area_index_fixture(spark, raw):
         "Alder": (None, 10), "Birch": (None, 10), "Cedar": (None, 0)}
 
 
+def test_index_leader_matches_rank_one(spark, raw):
+    sf, cr = raw
+    counts = ingest_area_counts(sf, cr).where(F.col("source") == "suburb").drop("source")
+    yearly = rollups.yearly_by_category(counts)
+    # Alder and Birch tie on 10 in 2025; the smaller name leads.
+    assert tuple(league.index_leader(yearly, 2025).collect()[0]) == ("Alder", 10)
+    assert tuple(league.index_leader(yearly, 2024).collect()[0]) == ("Alder", 8)
+    # A year where every area totals 0 (or has no row) still names the
+    # smallest area, as rank 1 of the full index does.
+    zero = yearly.withColumn("incidents", F.lit(0).cast("long"))
+    assert tuple(league.index_leader(zero, 2025).collect()[0]) == ("Alder", 0)
+    index = league.area_index(zero, 2025).where(F.col("rank") == 1).collect()[0]
+    assert (index.area, index.incidents) == ("Alder", 0)
+
+
 def test_summary_and_monthly(spark, raw):
     sf, cr = raw
     counts = ingest_area_counts(sf, cr).where(F.col("source") == "suburb").drop("source")
