@@ -151,3 +151,49 @@ def test_forecast_held_out(spark, folder):
     err = sum(abs(fc[k] - actual[k]) for k in actual) / len(actual)
     err_flat = sum(abs(flat[k] - actual[k]) for k in actual) / len(actual)
     assert err <= err_flat * 1.5
+
+
+def test_area_drilldowns(spark, folder):
+    """Annual trend, monthly detail, comparison and profile of areas, checked
+    against sums over the collected rows."""
+    counts = Q.source_counts(spark, folder)
+    yearly = rollups.yearly_by_category(counts)
+    rows = counts.collect()
+    areas = sorted({r.area for r in rows})
+    cats = sorted({r.category for r in rows})
+    area, chosen = areas[1], cats[:3]
+    lo, hi = 2018, 2023
+
+    want = {}
+    for r in rows:
+        if r.area == area and r.category in chosen and lo <= r.month.year <= hi:
+            k = (r.month.year, r.category)
+            want[k] = want.get(k, 0) + r.incidents
+    got = {(r.year, r.category): r.incidents
+           for r in drilldown.area_annual_trend(yearly, area, chosen, lo, hi).collect()}
+    assert got == want
+    assert drilldown.area_annual_trend(yearly, area, [], lo, hi).count() == 0
+
+    want = {}
+    for r in rows:
+        if r.area == area and r.category in chosen and lo <= r.month.year <= hi:
+            k = (r.month, r.category)
+            want[k] = want.get(k, 0) + r.incidents
+    got = {(r.month, r.category): r.incidents
+           for r in drilldown.area_monthly_detail(counts, area, chosen, lo, hi).collect()}
+    assert got == want
+
+    pick = areas[:3] + ["No Such Area"]
+    want = {}
+    for r in rows:
+        if r.area in pick and r.category in chosen and lo <= r.month.year <= hi:
+            k = (r.area, r.month.year)
+            want[k] = want.get(k, 0) + r.incidents
+    got = {(r.area, r.year): r.incidents
+           for r in drilldown.compare_areas(yearly, pick, chosen, lo, hi).collect()}
+    assert got == want
+    assert drilldown.compare_areas(yearly, [], None, lo, hi).count() == 0
+
+    index = {r.area: tuple(r) for r in league.area_index(yearly).collect()}
+    profile = Q.area_profile_job(spark, folder).collect()
+    assert len(profile) == 1 and tuple(profile[0]) == index[profile[0].area]
