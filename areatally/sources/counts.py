@@ -92,17 +92,20 @@ def line_partitions(spark) -> int:
 def unique_lines(count_rows: DataFrame, file_ids: DataFrame) -> DataFrame:
     """Lines of the given files, each (file_id, row_no) once.
 
-    The file filter is a broadcast semi-join (one row per file). One hash
-    repartition on (file_id, row_no) then serves twice: copies of a line meet
-    in the same task, so deduplication needs no further shuffle, and the
-    expensive per-month work downstream runs on every core even when the
-    input arrives as a few large row groups.
+    The file filter is a broadcast semi-join (one row per file). Copies are
+    dropped within each scan task before the shuffle (partial aggregation),
+    so even a line repeated across a third of the input sends at most one
+    copy per task. The shuffle on (file_id, row_no) that finishes the
+    deduplication is the same one that spreads the lines over the session's
+    shuffle width, so the expensive per-month work downstream runs on every
+    core even when the input arrives as a few large row groups; Spark plans a
+    single exchange for both.
     """
     spark = count_rows.sparkSession
     lines = (count_rows.select("file_id", "row_no", "cells")
              .join(file_ids.select("file_id"), "file_id", "left_semi"))
-    return (lines.repartition(line_partitions(spark), "file_id", "row_no")
-            .dropDuplicates(["file_id", "row_no"]))
+    return (lines.dropDuplicates(["file_id", "row_no"])
+            .repartition(line_partitions(spark), "file_id", "row_no"))
 
 
 def count_lines(count_rows: DataFrame, layouts: DataFrame, dedupe: bool = True) -> DataFrame:

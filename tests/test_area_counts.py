@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import re
 
 import pytest
 from pyspark.sql import functions as F
@@ -105,3 +106,19 @@ def test_summary_and_monthly(spark, raw):
          for r in rollups.monthly_by_category(counts).collect()}
     assert [m[("Assault", k)] for k in (11, 12, 1, 2)] == [3, 3, 4, 1]
     assert [m[("Theft", k)] for k in (11, 12, 1, 2)] == [3, 3, 9, 6]
+
+
+def test_line_copies_collapse_before_the_shuffle(spark):
+    """Every copy of one line lands in one task after the shuffle, so copies
+    must be dropped in the scan tasks first (partial aggregation)."""
+    from areatally.sources.counts import unique_lines
+
+    rows = [(1, 0, ["a", "1"])] * 50 + [(1, 1, ["b", "2"]), (2, 0, ["c", "3"])]
+    lines = spark.createDataFrame(rows, "file_id long, row_no long, cells array<string>")
+    files = spark.createDataFrame([(1,), (2,)], "file_id long")
+    got = unique_lines(lines.repartition(4), files)
+    plan = got._jdf.queryExecution().executedPlan().toString()
+    assert len(re.findall(r"Exchange hashpartitioning\(file_id#\d+L, row_no", plan)) == 1
+    assert "partial_first" in plan
+    assert sorted(tuple(r) for r in got.collect()) == [
+        (1, 0, ["a", "1"]), (1, 1, ["b", "2"]), (2, 0, ["c", "3"])]
