@@ -60,8 +60,10 @@ def _split_crowded(cells: DataFrame) -> DataFrame:
     """Split cells listing more than ``BOXES_PER_CELL`` boxes into k x k
     sub-cells; two boxes that intersect inside a cell still share a
     sub-cell, so no link is lost, and each kernel group stays bounded by the
-    local box density."""
-    sizes = cells.groupBy("layer", "cx", "cy").agg(F.count(F.lit(1)).alias("_n"))
+    local box density. Cells holding a single box are dropped: they cannot
+    contribute a link."""
+    sizes = (cells.groupBy("layer", "cx", "cy").agg(F.count(F.lit(1)).alias("_n"))
+             .where(F.col("_n") >= 2))  # a lone box in a cell links to nothing there
     k = F.least(F.lit(MAX_SPLIT), F.ceil(F.sqrt(F.col("_n") / BOXES_PER_CELL))).cast("long")
     j = cells.join(sizes.select("layer", "cx", "cy", k.alias("_k")), ["layer", "cx", "cy"])
     x0 = F.col("gx") + F.col("cx") * F.col("c")
@@ -95,7 +97,8 @@ def _distinct_extents(boxes: DataFrame) -> tuple[DataFrame, DataFrame]:
 def overlap_components(features: DataFrame) -> DataFrame:
     """Per feature: the smallest id of its overlap cluster and the cluster size."""
     ship("areatally.kernels.box_forest")
-    boxes = feature_extent(features)
+    # One small row per feature, read by both the link search and the labels.
+    boxes = materialize(feature_extent(features), "overlap-boxes")
     distinct, copies = _distinct_extents(boxes)
     links = (_split_crowded(_cells(distinct)).groupBy("layer", "cx", "cy", "sx", "sy")
              .applyInPandas(local_forest, FOREST_SCHEMA)
