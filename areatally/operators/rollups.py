@@ -95,6 +95,32 @@ def category_share_by_area(yearly: DataFrame) -> DataFrame:
     )
 
 
+def category_concentration(yearly: DataFrame) -> DataFrame:
+    """Per (area, year): how much of the area's total one offence category
+    holds, and how spread the total is over categories.
+
+    ``top_share`` is the largest category's share of the total and ``hhi``
+    the sum of squared category shares (1 when one category holds
+    everything, 1/n for n equal categories); both are null when the total is
+    0. ``categories`` counts categories with at least one incident. One
+    aggregation (sum, sum of squares, max, count), partially combined in
+    every task; no join back to the rows.
+    """
+    inc = F.col("incidents")
+    g = yearly.groupBy("area", "year").agg(
+        F.sum(inc).alias("_total"),
+        F.sum(inc.cast("double") * inc.cast("double")).alias("_sq"),
+        F.max(inc).alias("_top"),
+        F.count(F.when(inc > 0, F.lit(1))).alias("categories"))
+    total = F.col("_total")
+    return g.select(
+        "area", "year", total.cast("bigint").alias("incidents"),
+        F.col("categories").cast("bigint"),
+        F.when(total != 0, F.col("_top") / total).alias("top_share"),
+        F.when(total != 0, F.col("_sq") / (total.cast("double") * total.cast("double")))
+        .alias("hhi"))
+
+
 def rolling_12_month_totals(counts: DataFrame) -> DataFrame:
     """Trailing twelve-month sum per (area, category) for every counts row.
 

@@ -168,6 +168,11 @@ def category_share_by_area_job(spark: SparkSession, folder: str) -> DataFrame:
     return rollups.category_share_by_area(source_yearly(spark, folder))
 
 
+def category_concentration_job(spark: SparkSession, folder: str) -> DataFrame:
+    """How concentrated each suburb's yearly incidents are in one category."""
+    return rollups.category_concentration(source_yearly(spark, folder))
+
+
 def rolling_12_month_totals_job(spark: SparkSession, folder: str) -> DataFrame:
     return rollups.rolling_12_month_totals(source_counts(spark, folder))
 

@@ -122,3 +122,32 @@ def test_line_copies_collapse_before_the_shuffle(spark):
     assert "partial_first" in plan
     assert sorted(tuple(r) for r in got.collect()) == [
         (1, 0, ["a", "1"]), (1, 1, ["b", "2"]), (2, 0, ["c", "3"])]
+
+
+def test_category_concentration(spark):
+    rows = [("Alder", "Theft", 2024, 6), ("Alder", "Assault", 2024, 2),
+            ("Alder", "Fraud", 2024, 0),
+            ("Birch", "Theft", 2024, 5),                               # one category
+            ("Cedar", "Theft", 2024, 0), ("Cedar", "Assault", 2024, 0),  # all zero
+            ("Alder", "Theft", 2025, 3), ("Alder", "Assault", 2025, 3)]
+    yearly = spark.createDataFrame(rows, "area string, category string, year int, incidents long")
+    got = {(r.area, r.year): (r.incidents, r.categories, r.top_share, r.hhi)
+           for r in rollups.category_concentration(yearly).collect()}
+    want = {}
+    for area, year in {(a, y) for a, _, y, _ in rows}:
+        inc = [n for a, _, y, n in rows if (a, y) == (area, year)]
+        total = sum(inc)
+        share = [n / total for n in inc] if total else None
+        want[(area, year)] = (total, sum(1 for n in inc if n > 0),
+                              max(share) if share else None,
+                              sum(s * s for s in share) if share else None)
+    assert got.keys() == want.keys()
+    for k, (total, cats, top, hhi) in want.items():
+        g = got[k]
+        assert g[:2] == (total, cats)
+        if top is None:
+            assert (g[2], g[3]) == (None, None)
+        else:
+            assert (g[2], g[3]) == (pytest.approx(top), pytest.approx(hhi))
+    assert got[("Birch", 2024)][2:] == (1.0, 1.0)
+    assert got[("Alder", 2025)][3] == pytest.approx(0.5)
