@@ -124,8 +124,17 @@ def _layer_records(pdf: pd.DataFrame) -> pd.DataFrame:
 
 def decode_shapefile_archives(files: DataFrame) -> DataFrame:
     """Every shapefile record of every archive (members at the root or in
-    folders), numbered from 0 in file order, with its DBF attributes."""
-    members = archive_members(files).where(F.col("error").isNull())
+    folders), numbered from 0 in file order, with its DBF attributes.
+
+    Members are grouped by archive path and stem, so identical copies of one
+    archive give its records once; the copies are dropped in the scan tasks
+    (by path and content digest) before any decoding, which keeps a landed
+    file repeated many times out of a single layer group.
+    """
+    digest = F.sha2(F.col("content"), 256)
+    distinct = (files.select("path", "content", digest.alias("_digest"))
+                .dropDuplicates(["path", "_digest"]).drop("_digest"))
+    members = archive_members(distinct).where(F.col("error").isNull())
     name = F.regexp_extract("member", r"([^/]*)\z", 1)
     stem = F.regexp_replace("member", r"\.[^./]*\z", "")
     keyed = (members.where(F.lower(name).rlike(r"\.(shp|dbf)\z"))
