@@ -46,7 +46,8 @@ def publish(df: DataFrame, name: str, partition_by: tuple = ()) -> DataFrame:
     path = scratch_path(spark, name)
     rows = write_table(df, path, partition_by, mode="errorifexists")
     log.info("wrote %d rows of %s to %s", rows, name, path)
-    return spark.read.parquet(path).select(*df.columns)
+    # The written schema, so partition columns keep their types.
+    return spark.read.schema(df.schema).parquet(path).select(*df.columns)
 
 
 # ---------------------------------------------------------------- counts
@@ -350,7 +351,8 @@ def merge_release_into_counts_job(spark: SparkSession, folder: str) -> DataFrame
     from areatally.plans import counts_store
 
     fc, layouts = _all_file_counts(spark, folder)
-    stored_fc = publish(fc, "file_counts")
+    # Partitioned by file, so each step reads only the files it merges.
+    stored_fc = publish(fc, "file_counts", ("file_id",))
     steps: dict[int, list[int]] = {}
     for r in layouts.select("release_seq", "file_id").collect():
         steps.setdefault(r.release_seq, []).append(r.file_id)
