@@ -29,6 +29,7 @@ SPLIT_PATTERN = (r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]
                  r"""|\s+(?!\S)|\s+""")
 CHUNK_CHARS = 1 << 16
 OVERLAP_CHARS = 1 << 10
+ROWS_AT_ONCE = 256
 
 
 class Codec:
@@ -131,6 +132,13 @@ def join_chunks(codec: Codec, chunks: list[dict]) -> bytes:
     return b"".join(out)
 
 
+def small_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The same rows in smaller steps, so that few texts are held in memory at once."""
+    for b in batches:
+        for i in range(0, b.num_rows, ROWS_AT_ONCE):
+            yield b.slice(i, ROWS_AT_ONCE)
+
+
 CHUNK_FIELDS = ("ids binary, entries array<int>, skip array<int>, hand_over int, own_bytes int")
 
 
@@ -148,7 +156,7 @@ def encode_texts(docs: DataFrame, codec: Codec, id_col: str = "doc_id",
     size = F.length("_text")
 
     def whole(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for b in batches:
+        for b in small_batches(batches):
             ids = [codec.encode(t) for t in b.column(1).to_pylist()]
             yield pa.RecordBatch.from_arrays([b.column(0), pa.array(ids, pa.binary())],
                                              ["_id", "ids"])
@@ -189,7 +197,7 @@ def decode_ids(tokens: DataFrame, codec: Codec, id_col: str = "doc_id",
     kind = rows.schema["_id"].dataType.simpleString()
 
     def decoded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for b in batches:
+        for b in small_batches(batches):
             raw = [codec.decode(i) for i in b.column(1).to_pylist()]
             yield pa.RecordBatch.from_arrays([b.column(0), b.column(1), pa.array(raw, pa.binary())],
                                              ["_id", "_ids", "bytes"])

@@ -19,7 +19,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from areatally.llm.byte_bpe import Codec, encode_texts
+from areatally.llm.byte_bpe import Codec, encode_texts, small_batches
 
 SEQUENCE_TOKENS = 2048
 PIECES_A_GROUP = 1 << 15
@@ -55,7 +55,7 @@ def cut_pieces(tokens: DataFrame, end_id: int, capacity: int) -> DataFrame:
     end = array("I", [end_id]).tobytes()
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for b in batches:
+        for b in small_batches(batches):
             rows = []
             for doc_id, ids in zip(b.column(0).to_pylist(), b.column(1).to_pylist()):
                 ids += end
