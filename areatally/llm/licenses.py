@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from areatally.llm.license_texts import NAMES, OPENINGS, TEXTS
+from areatally.operators.joins import broadcast_if_small
 
 # Spellings that mean the same, as they read once punctuation is gone.
 EQUIVALENT = [("licence", "license"), ("sub license", "sublicense"), ("non infringement", "noninfringement"),
@@ -60,5 +61,5 @@ def scan_licenses(docs: DataFrame, known: DataFrame) -> DataFrame:
     return (lines.select("doc_id", F.posexplode(units).alias("line", "_unit")).where("_unit <> ''")
             .select("doc_id", F.when(F.col("line") == 0, "text").otherwise("line").alias("unit"), "line",
                     F.sha2("_unit", 256).alias("digest"))
-            .join(digests.distinct(), "digest")
+            .join(broadcast_if_small(digests.distinct()), "digest")
             .select("doc_id", "unit", "line", "license_id", "digest"))
