@@ -27,7 +27,7 @@ def canonical_lines(text: Column) -> Column:
     plain = F.regexp_replace(plain, r"[^\p{L}\p{N}\n]+", " ")
     for spelling, same in EQUIVALENT:
         plain = F.replace(plain, F.lit(spelling), F.lit(same))
-    return F.transform(F.split(plain, "\n"), F.trim)
+    return F.transform(F.split(plain, "\n"), lambda line: F.trim(line))
 
 
 def whole(lines: Column) -> Column:
