@@ -62,11 +62,13 @@ def count_value(cell: Column) -> Column:
     Blank, null, missing, negative, fractional, thousands-separated and junk
     cells all count 0, so one bad cell never removes its month. Plain digit
     cells (nearly all of them) take a fast path: one simple pattern test and
-    a cast that cannot fail; the rest go through the full pattern.
+    a cast that cannot fail; the rest go through the full pattern. A whole
+    number beyond the bigint range is an error, never a silent 0.
     """
     digits = F.regexp_extract(cell, COUNT_CELL_PATTERN, 1)
+    too_large = F.raise_error(F.concat(F.lit("count beyond the bigint range: "), cell)).cast("bigint")
     return (F.when(cell.rlike(_PLAIN_DIGITS), cell.cast("bigint"))
-            .when(F.length(digits).between(1, 18), digits.cast("bigint"))
+            .when(digits != "", F.coalesce(digits.try_cast("bigint"), too_large))
             .otherwise(F.lit(0).cast("bigint")))
 
 

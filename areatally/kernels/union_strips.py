@@ -25,33 +25,13 @@ MAX_CELLS = 4_000_000
 def crossing_cuts(a: float, b: float, ya: np.ndarray, sl: np.ndarray) -> list[float]:
     """Cut points of [a, b] at the x where pieces cross, earliest first.
 
-    The first crossing after x is always between two pieces adjacent in the
-    order at x, so each step sorts once and tests neighbours only.
+    Straight pieces cross once if they lie in one order at ``a`` and in the
+    other at ``b``, so every crossing comes from comparing both orders.
     """
-    cuts = [a]
-    cur = a
-    tiny = (b - a) * 1e-12
     yb = ya + sl * (b - a)
-    for _ in range(len(ya) * len(ya) + 8):
-        yc = ya + sl * (cur - a)
-        order = np.lexsort((sl, yc))
-        ybo = yb[order]
-        flips = np.nonzero(ybo[1:] < ybo[:-1])[0]
-        if len(flips) == 0:
-            break
-        p, q = order[flips], order[flips + 1]
-        den = sl[p] - sl[q]
-        ok = den != 0
-        if not ok.any():
-            break
-        xc = cur + (yc[q][ok] - yc[p][ok]) / den[ok]
-        xc = xc[(xc > cur + tiny) & (xc < b - tiny)]
-        if len(xc) == 0:
-            break
-        cur = float(xc.min())
-        cuts.append(cur)
-    cuts.append(b)
-    return cuts
+    p, q = np.nonzero((ya[:, None] < ya) & (yb[:, None] > yb))
+    x = np.unique(a + (ya[q] - ya[p]) / (sl[p] - sl[q]))
+    return [a, *x[(x > a) & (x < b)].tolist(), b]
 
 
 def _union_lengths(k: np.ndarray, rec: np.ndarray, y: np.ndarray, n_lines: int):

@@ -46,7 +46,8 @@ def audit_landed_files(landed: DataFrame, manifest: DataFrame) -> DataFrame:
 def write_manifest(audit: DataFrame, path: str) -> None:
     """Write an audit as the six-column tab-separated manifest with a header."""
     (audit.select("category", "file", "url", "bytes", "sha256",
-                  F.date_format("audited_at", "yyyy-MM-dd'T'HH:mm:ss'Z'").alias("downloaded_at"))
+                  F.date_format(F.to_utc_timestamp("audited_at", F.current_timezone()),
+                                "yyyy-MM-dd'T'HH:mm:ss'Z'").alias("downloaded_at"))
      .coalesce(1).write.mode("errorifexists")
      .option("sep", "\t").option("header", True).csv(path))
 

@@ -6,7 +6,9 @@ per AS (
   GROUP BY l.crime_type, l.crime_label, l.period
 )
 SELECT crime_type, crime_label, period, features,
-       lag(period) OVER w AS prior_period, lag(features) OVER w AS prior_features,
-       features - lag(features) OVER w AS change
+       max(period) OVER w AS prior_period, max(features) OVER w AS prior_features,
+       features - max(features) OVER w AS change
 FROM per
-WINDOW w AS (PARTITION BY crime_type ORDER BY period)
+WINDOW w AS (PARTITION BY crime_type
+             ORDER BY CAST(left(period, 4) AS INTEGER) * 4 + CAST(right(period, 1) AS INTEGER)
+             RANGE BETWEEN 1 PRECEDING AND 1 PRECEDING)

@@ -6,7 +6,7 @@ measure them; they never estimate densities.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from areatally.functions.text import camel_label, crime_type_of_layer, period_of_layer
@@ -115,13 +115,13 @@ def layer_totals(summary: DataFrame) -> DataFrame:
                        .alias("feature_count"))
 
 
-def select_layer(summary: DataFrame, label: str | None = None, crime_type: str | None = None,
+def select_layer(summary: DataFrame, label: str | Column | None = None, crime_type: str | None = None,
                  period: str | None = None) -> DataFrame:
     """The layer to show: by label (smallest layer name wins, i.e. the oldest
     period), or by crime type and period."""
     cols = ["layer", "crime_type", "crime_label", "period", "features"]
     if label is not None:
-        hits = summary.where(F.col("crime_label") == F.lit(label))
+        hits = summary.where(F.col("crime_label") == label)
         first = hits.select(F.min("layer")).scalar()
         return hits.where(F.col("layer") == first).select(*cols)
     return summary.where((F.col("crime_type") == F.lit(crime_type))
@@ -129,20 +129,17 @@ def select_layer(summary: DataFrame, label: str | None = None, crime_type: str |
 
 
 def hotspot_period_trend(summary: DataFrame) -> DataFrame:
-    """Features per crime type and period, with the previous period's count.
+    """Features per crime type and period, with the count of the calendar quarter before.
 
-    Periods ('2025_Q2') sort chronologically as text; each window partition
-    is one crime type's short list of periods. Layers without features count
-    0. Columns: crime_type, crime_label, period, features, prior_period,
-    prior_features, change.
+    Periods read ``2025_Q2``. Layers without features count 0; where the quarter
+    before has no layer, its columns are null. Columns: crime_type, crime_label,
+    period, features, prior_period, prior_features, change.
     """
-    from pyspark.sql import Window
-
     per = summary.groupBy("crime_type", "crime_label", "period").agg(
         F.sum("features").cast("bigint").alias("features"))
-    w = Window.partitionBy("crime_type").orderBy("period")
-    return per.select(
-        "crime_type", "crime_label", "period", "features",
-        F.lag("period").over(w).alias("prior_period"),
-        F.lag("features").over(w).alias("prior_features"),
-        (F.col("features") - F.lag("features").over(w)).alias("change"))
+    year, number = (F.regexp_extract("period", r"^([0-9]{4})_Q([1-4])\z", i).try_cast("int") for i in (1, 2))
+    before = Window.partitionBy("crime_type").orderBy("_quarter").rangeBetween(-1, -1)
+    prior = [F.when(F.col("_quarter").isNotNull(), F.max(c).over(before)) for c in ("period", "features")]
+    return per.withColumn("_quarter", year * 4 + number).select(
+        "crime_type", "crime_label", "period", "features", prior[0].alias("prior_period"),
+        prior[1].alias("prior_features"), (F.col("features") - prior[1]).alias("change"))

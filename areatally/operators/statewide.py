@@ -91,6 +91,8 @@ def seasonality_matrix(state: DataFrame, from_year=DEFAULT_FROM_YEAR, to_year=No
             .select("month_num",
                     F.explode(F.sequence(lit_or_col(from_year), lit_or_col(to_year)))
                     .alias("year")))
+    # A sequence from a later to an earlier year counts down; such a range is empty.
+    grid = grid.where(lit_or_col(from_year) <= lit_or_col(to_year))
     return (grid.join(sums, ["year", "month_num"], "left")
             .select(F.col("month_num").cast("int"),
                     F.element_at(names, F.col("month_num")).alias("month_name"),

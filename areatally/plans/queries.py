@@ -29,7 +29,7 @@ from areatally.sources import counts as counts_src
 from areatally.sources import geojson
 from areatally.sources import shapes as shapes_src
 from areatally.sources import trends as trends_src
-from areatally.sources.tables import RAW_TABLES, RawTables, write_table
+from areatally.sources.tables import RAW_TABLES, RawTables, table_path, write_table
 
 DEFAULT_SOURCE = "suburb"
 log = logging.getLogger(__name__)
@@ -457,11 +457,7 @@ def layer_totals_job(spark: SparkSession, folder: str) -> DataFrame:
 
 def select_layer_job(spark: SparkSession, folder: str) -> DataFrame:
     summary = _layer_summary(spark, folder, "hotspots")
-    label = summary.select(F.min("crime_label")).scalar()
-    hits = summary.where(F.col("crime_label") == label)
-    first = hits.select(F.min("layer")).scalar()
-    return hits.where(F.col("layer") == first).select(
-        "layer", "crime_type", "crime_label", "period", "features")
+    return spatial.select_layer(summary, label=summary.select(F.min("crime_label")).scalar())
 
 
 def geojson_round_trip_job(spark: SparkSession, folder: str) -> DataFrame:
@@ -478,7 +474,8 @@ def geojson_round_trip_job(spark: SparkSession, folder: str) -> DataFrame:
 
 def audit_landed_files_job(spark: SparkSession, folder: str) -> DataFrame:
     raw = RawTables(spark, folder)
-    audit = catalog.audit_landed_files(raw.landed_files, raw.manifest_rows)
+    # Every scan task hashes its own files; the manifest and the result share the stored rows.
+    audit = publish(catalog.audit_landed_files(raw.landed_files, raw.manifest_rows), "landed-audit")
     catalog.write_manifest(audit, scratch_path(spark, "audit-manifest"))
     return audit
 
@@ -544,8 +541,8 @@ def stream_count_releases_job(spark: SparkSession, folder: str) -> DataFrame:
 
     run = scratch_path(spark, "count-stream")
     raw = RawTables(spark, folder)
-    return run_count_stream(spark, folder, raw.source_files, f"{run}/sink",
-                            f"{run}/checkpoint", file_glob="count_rows.parquet")
+    return run_count_stream(spark, table_path(folder, "count_rows"), raw.source_files,
+                            f"{run}/sink", f"{run}/checkpoint")
 
 
 def dissolved_centroid_job(spark: SparkSession, folder: str) -> DataFrame:

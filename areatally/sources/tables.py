@@ -33,27 +33,18 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(folder, name))
 
 
-_HANDLES: dict = {}
-
-
 @dataclass(frozen=True)
 class RawTables:
     """Lazy handles on the raw tables of one input folder.
 
-    A handle is created once per session, folder and table, so composing
-    many jobs over the same tables lists files and reads footers once.
+    Every access lists the table's files anew, so rows that landed since are seen.
     """
 
     spark: SparkSession
     folder: str
 
     def table(self, name: str) -> DataFrame:
-        key = (id(self.spark), self.folder, name)
-        df = _HANDLES.get(key)
-        if df is None or df.sparkSession is not self.spark:
-            df = read_table(self.spark, self.folder, name)
-            _HANDLES[key] = df
-        return df
+        return read_table(self.spark, self.folder, name)
 
     @property
     def source_files(self) -> DataFrame:
