@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from areatally.operators import (
     approx,
+    area_months,
     catalog,
     drilldown,
     league,
@@ -573,3 +574,11 @@ def hotspot_period_trend_job(spark: SparkSession, folder: str) -> DataFrame:
 def category_change_league_job(spark: SparkSession, folder: str) -> DataFrame:
     return statewide.category_change_league(statewide_counts(spark, folder),
                                             suburb_latest_year(spark, folder))
+
+
+def area_series_all_areas_job(spark: SparkSession, folder: str) -> DataFrame:
+    return area_months.area_series_all_areas(area_counts(spark, folder))
+
+
+def unusual_area_months_job(spark: SparkSession, folder: str) -> DataFrame:
+    return area_months.unusual_area_months(area_counts(spark, folder))

@@ -79,8 +79,13 @@ def hotspot_features(shapes: DataFrame, keep_attrs: bool = False) -> DataFrame:
     come from the layer name; density is the stripped 'Density' attribute,
     'Hotspot' when the field is absent.
     """
-    recs = (unique_records(shapes)
-            .where(F.col("shape_type") != 0)
+    return features_of_records(unique_records(shapes), ["attrs"] if keep_attrs else [])
+
+
+def features_of_records(records: DataFrame, keep: list[str]) -> DataFrame:
+    """As :func:`hotspot_features`, for records that hold no copies; ``keep``
+    names further columns to pass on."""
+    recs = (records.where(F.col("shape_type") != 0)
             .withColumn("rings", kept_rings_expr())
             .where(F.size("rings") > 0))
     ctype = crime_type_of_layer(F.col("layer"))
@@ -94,6 +99,6 @@ def hotspot_features(shapes: DataFrame, keep_attrs: bool = False) -> DataFrame:
         F.when(F.size("rings") == 1, F.lit("Polygon")).otherwise(F.lit("MultiPolygon"))
         .alias("geometry_type"),
         "rings",
-        *(["attrs"] if keep_attrs else []),
+        *keep,
     )
     return out

@@ -22,6 +22,8 @@ RAW_TABLES = (
     "manifest_rows",
     "site_pages",
 )
+# Whole landed downloads; the dashboard build doesn't read them.
+DOWNLOADS_TABLE = "raw_downloads"
 
 
 def table_path(folder: str, name: str) -> str:
