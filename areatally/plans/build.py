@@ -184,7 +184,7 @@ def write_metadata(build: Build) -> DataFrame:
     return read_metadata(build.spark, path)
 
 
-_METADATA_SCHEMA = T.StructType([
+METADATA_SCHEMA = T.StructType([
     *[T.StructField(c, t) for c, t in [
         ("suburb_latest_year", T.IntegerType()), ("suburb_month_min", T.DateType()),
         ("suburb_month_max", T.DateType()), ("suburb_area_count", T.LongType()),
@@ -201,7 +201,7 @@ _METADATA_SCHEMA = T.StructType([
 
 def read_metadata(spark: SparkSession, path: str) -> DataFrame:
     """The stored metadata row, typed, with its published columns."""
-    return spark.read.schema(_METADATA_SCHEMA).json(path).select(*METADATA_COLUMNS)
+    return spark.read.schema(METADATA_SCHEMA).json(path).select(*METADATA_COLUMNS)
 
 
 # ------------------------------------------------------------------- entry
