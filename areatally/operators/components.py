@@ -1,10 +1,12 @@
 """Clusters of hotspot features whose bounding boxes overlap.
 
-Candidate links are found per grid cell of each layer (a box is listed in
-every cell it touches, so two intersecting boxes always share a cell), and
-each cell contributes a spanning forest of its overlaps. Boxes with the
-same extent are linked to one representative first, so many copies of one
-shape never crowd a cell. Connected components over those links are then
+Links are found cell by cell. Each layer starts as one cell, and cells that
+many boxes touch are cut into smaller ones, with a box listed in every cell it
+touches. Where one box covers a whole cell, all boxes there overlap it, so a plain
+aggregate links them and the cell is done. Density therefore never
+crowds a task: only cells without a covering box are cut further or tested
+pairwise, and each then gives a spanning forest of its overlaps. Boxes with the
+same extent are linked to one representative first. Connected components over those links are then
 found by min-label propagation with pointer jumping: every feature takes the
 smallest label among itself and its linked features, then the label that
 this new label itself holds. Labels only decrease, so the loop ends, and
@@ -15,6 +17,8 @@ the loop's lineage stays one round long.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -24,56 +28,10 @@ from areatally.operators.ranking import materialize
 from areatally.operators.spatial import feature_extent
 
 FOREST_SCHEMA = "layer string, id string, root string"
-# Boxes a grid cell may hold before it is split into sub-cells.
-BOXES_PER_CELL = 2000
-MAX_SPLIT = 64
-
-
-def _ix(value: str, origin: str):
-    """Grid index of a coordinate."""
-    return F.floor((F.col(value) - F.col(origin)) / F.col("c")).cast("long")
-
-
-def _cells(boxes: DataFrame) -> DataFrame:
-    """Boxes listed under every grid cell they touch; the cell side is twice
-    the layer's mean box side, so a typical box touches at most four cells."""
-    side = F.greatest(F.col("max_lon") - F.col("min_lon"), F.col("max_lat") - F.col("min_lat"))
-    grid = boxes.groupBy("layer").agg(
-        F.min("min_lon").alias("gx"), F.min("min_lat").alias("gy"),
-        (F.avg(side) * 2).alias("c0"))
-    grid = grid.withColumn("c", F.when(F.col("c0") > 0, F.col("c0")).otherwise(F.lit(1.0)))
-    j = boxes.join(grid, "layer")
-    return j.select(
-        "layer", "id", "min_lon", "min_lat", "max_lon", "max_lat", "gx", "gy", "c",
-        F.explode(F.sequence(_ix("min_lon", "gx"), _ix("max_lon", "gx"))).alias("cx"),
-        F.sequence(_ix("min_lat", "gy"), _ix("max_lat", "gy")).alias("_ys")) \
-        .select("*", F.explode("_ys").alias("cy")).drop("_ys")
-
-
-def _sub_index(value: str, origin, step) -> F.Column:
-    """Sub-cell index of a coordinate inside its cell, limited to the cell."""
-    i = F.floor((F.col(value) - origin) / step).cast("long")
-    return F.greatest(F.lit(0), F.least(F.col("_k") - 1, i))
-
-
-def _split_crowded(cells: DataFrame) -> DataFrame:
-    """Split cells listing more than ``BOXES_PER_CELL`` boxes into k x k
-    sub-cells; two boxes that intersect inside a cell still share a
-    sub-cell, so no link is lost, and each kernel group stays bounded by the
-    local box density. Cells holding a single box are dropped: they cannot
-    contribute a link."""
-    sizes = (cells.groupBy("layer", "cx", "cy").agg(F.count(F.lit(1)).alias("_n"))
-             .where(F.col("_n") >= 2))  # a lone box in a cell links to nothing there
-    k = F.least(F.lit(MAX_SPLIT), F.ceil(F.sqrt(F.col("_n") / BOXES_PER_CELL))).cast("long")
-    j = cells.join(sizes.select("layer", "cx", "cy", k.alias("_k")), ["layer", "cx", "cy"])
-    x0 = F.col("gx") + F.col("cx") * F.col("c")
-    y0 = F.col("gy") + F.col("cy") * F.col("c")
-    step = F.col("c") / F.col("_k")
-    j = j.withColumn("sx", F.explode(F.sequence(_sub_index("min_lon", x0, step),
-                                                _sub_index("max_lon", x0, step))))
-    j = j.withColumn("sy", F.explode(F.sequence(_sub_index("min_lat", y0, step),
-                                                _sub_index("max_lat", y0, step))))
-    return j
+# Boxes that are tested pairwise in one cell; a cell with more is cut further.
+BOXES_PER_CELL = 500
+CUTS = 4  # a power of two, so that smaller cells nest exactly in larger ones
+MAX_LEVELS = 24  # cells then reach the precision of coordinates
 
 
 EXTENT = ["min_lon", "min_lat", "max_lon", "max_lat"]
@@ -94,16 +52,57 @@ def _distinct_extents(boxes: DataFrame) -> tuple[DataFrame, DataFrame]:
     return reps.select("layer", F.col("root").alias("id"), *EXTENT), copies
 
 
+def _cut(cells: DataFrame, level: int) -> DataFrame:
+    """Boxes listed under each smaller cell that they touch inside their cell."""
+    share = float(CUTS**level)
+
+    def index(value: str, origin: str):
+        return F.floor((F.col(value) - F.col(origin)) / F.col("size") * share)
+
+    def inside(i, cell: str):
+        first = F.col(cell) * CUTS
+        return F.least(F.greatest(i, first), first + CUTS - 1)
+
+    spans = {"cx": (index("min_lon", "gx"), index("max_lon", "gx")),
+             "cy": (index("min_lat", "gy"), index("max_lat", "gy"))}
+    covers = F.lit(True)
+    for axis, (low, high) in spans.items():
+        cells = cells.withColumn(f"_{axis}", F.explode(F.sequence(inside(low, axis), inside(high, axis))))
+        covers = covers & (low < F.col(f"_{axis}")) & (high > F.col(f"_{axis}"))
+    return (cells.withColumn("covers", covers).drop("cx", "cy")
+            .withColumnsRenamed({"_cx": "cx", "_cy": "cy"}))
+
+
+def overlap_links(boxes: DataFrame) -> DataFrame:
+    """Links (layer, id, root) that join exactly the boxes of each cluster."""
+    side = F.greatest(F.max("max_lon") - F.min("min_lon"), F.max("max_lat") - F.min("min_lat"))
+    grid = boxes.groupBy("layer").agg(F.min("min_lon").alias("gx"), F.min("min_lat").alias("gy"),
+                                      F.when(side > 0, side).otherwise(1.0).alias("size"))
+    cells = (boxes.join(grid, "layer").withColumn("covers", F.lit(False))
+             .withColumns({"cx": F.lit(0).cast("long"), "cy": F.lit(0).cast("long")}))
+    key, found = ["layer", "cx", "cy"], []
+    for level in range(1, MAX_LEVELS + 1):
+        held = cells.groupBy(*key).agg(F.count(F.lit(1)).alias("_n"),
+                                       F.min(F.when(F.col("covers"), F.col("id"))).alias("root"))
+        held = cells.join(held.where("_n > 1"), key)  # a lone box links to nothing there
+        found.append(held.where("root IS NOT NULL").select("layer", "id", "root"))
+        open_ = held.where("root IS NULL").drop("root")
+        crowded = (F.col("_n") > BOXES_PER_CELL) & F.lit(level < MAX_LEVELS)
+        found.append(open_.where(~crowded).groupBy(*key).applyInPandas(local_forest, FOREST_SCHEMA))
+        rest = materialize(open_.where(crowded).drop("_n", "covers"), "crowded-cells")
+        if rest.isEmpty():
+            break
+        cells = _cut(rest, level)
+    return reduce(DataFrame.unionByName, found)
+
+
 def overlap_components(features: DataFrame) -> DataFrame:
     """Per feature: the smallest id of its overlap cluster and the cluster size."""
     ship("areatally.kernels.box_forest")
     # One small row per feature, read by both the link search and the labels.
     boxes = materialize(feature_extent(features), "overlap-boxes")
     distinct, copies = _distinct_extents(boxes)
-    links = (_split_crowded(_cells(distinct)).groupBy("layer", "cx", "cy", "sx", "sy")
-             .applyInPandas(local_forest, FOREST_SCHEMA)
-             .where(F.col("id") != F.col("root"))
-             .unionByName(copies))
+    links = overlap_links(materialize(distinct, "overlap-extents")).where("id <> root").unionByName(copies)
     edges = materialize(
         links.select(F.col("id").alias("u"), F.col("root").alias("v"))
         .unionByName(links.select(F.col("root").alias("u"), F.col("id").alias("v")))

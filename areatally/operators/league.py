@@ -113,6 +113,15 @@ def yoy_area_league(yearly: DataFrame) -> DataFrame:
     return ranked.select(*INDEX_COLUMNS)
 
 
+def leading_areas(yearly: DataFrame, year, k: int) -> DataFrame:
+    """The k best areas of a year (area, incidents, rank), without ranking the others:
+    one aggregate and a bounded sort."""
+    of_year = F.when(F.col("year") == lit_or_col(year), F.col("incidents")).otherwise(0)
+    order = [F.desc("incidents"), F.col("area")]
+    best = yearly.groupBy("area").agg(F.sum(of_year).cast("bigint").alias("incidents")).orderBy(*order).limit(k)
+    return best.withColumn("rank", F.row_number().over(Window.orderBy(*order)).cast("bigint"))
+
+
 def top_areas(index: DataFrame, k: int = 15) -> DataFrame:
     """The k best-ranked areas of an index: area, incidents, rank."""
     return index.where(F.col("rank") <= k).select("area", "incidents", "rank")

@@ -138,7 +138,7 @@ def dataset_summary_job(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def top_areas_job(spark: SparkSession, folder: str) -> DataFrame:
-    return league.top_areas(source_index(spark, folder), 15)
+    return league.leading_areas(source_yearly(spark, folder), suburb_latest_year(spark, folder), 15)
 
 
 def area_profile_job(spark: SparkSession, folder: str) -> DataFrame:
@@ -182,7 +182,8 @@ def rolling_12_month_totals_job(spark: SparkSession, folder: str) -> DataFrame:
 # ------------------------------------------------------------ drill-downs
 
 def _area_param(spark, folder, source=DEFAULT_SOURCE):
-    return default_area(source_index(spark, folder, source))
+    leader = league.index_leader(source_yearly(spark, folder, source), source_latest_year(spark, folder, source))
+    return leader.select("area").scalar()
 
 
 def area_annual_trend_job(spark: SparkSession, folder: str) -> DataFrame:
@@ -191,10 +192,9 @@ def area_annual_trend_job(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def compare_areas_job(spark: SparkSession, folder: str) -> DataFrame:
-    index = source_index(spark, folder)
     yearly = source_yearly(spark, folder)
     # The four best-ranked areas: at most four rows to broadcast.
-    chosen = index.where(F.col("rank") <= 4).select("area")
+    chosen = league.leading_areas(yearly, suburb_latest_year(spark, folder), 4).select("area")
     return drilldown.compare_areas(yearly.join(F.broadcast(chosen), "area", "left_semi"),
                                    None, None, 2016, suburb_latest_year(spark, folder))
 

@@ -90,6 +90,8 @@ def write_table(df: DataFrame, path: str, partition_by: list[str] | tuple[str, .
     """
     from pyspark.sql import Observation
 
+    if partition_by:  # few files per partition value; large values are still split over tasks
+        df = df.hint("rebalance", *partition_by)
     obs = Observation("rows_written")
     observed = df.observe(obs, F.count(F.lit(1)).alias("rows"))
     writer = observed.write.mode(mode)

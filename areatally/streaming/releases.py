@@ -41,8 +41,10 @@ def streaming_lines(lines: DataFrame, source_files: DataFrame) -> DataFrame:
     layouts = (counts_src.file_layouts(source_files, counts_src.AREA_SOURCES)
                .select("file_id", "source", "area_header", "area_pos", "category_pos",
                        "month_pos", "months"))
-    unique = lines.select("file_id", "row_no", "cells").dropDuplicates(["file_id", "row_no"])
-    joined = (unique.join(broadcast_if_small(layouts), "file_id")
+    # Lines of other files go first, so the state holds keys of area files only.
+    unique = (lines.select("file_id", "row_no", "cells").join(broadcast_if_small(layouts), "file_id")
+              .dropDuplicates(["file_id", "row_no"]))
+    joined = (unique
               .withColumn("area", F.when(F.col("area_pos").isNotNull(),
                                          F.try_element_at("cells", F.col("area_pos") + 1)))
               .withColumn("category", F.when(F.col("category_pos").isNotNull(),

@@ -207,3 +207,24 @@ def test_overlap_components_long_chain_and_copies(spark):
     assert got == _brute_components(boxes)
     assert got[f"{layer}-239"] == (f"{layer}-0", 240)
     assert got[f"{layer}-529"] == (f"{layer}-500", 30)
+
+
+def test_overlap_links_of_a_dense_pile_stay_few(spark, monkeypatch):
+    """Thousands of boxes on one spot: covered cells link them without pairwise tests."""
+    import areatally.operators.components as components
+    monkeypatch.setattr(components, "BOXES_PER_CELL", 60)
+    rnd = random.Random(6)
+    rows = [("L", f"b{i}", x, y, x + 1.0, y + 1.0) for i in range(4000)
+            for x, y in [(rnd.uniform(0, 0.5), rnd.uniform(0, 0.5))]] + [("L", "far", 9.0, 9.0, 9.5, 9.5)]
+    boxes = spark.createDataFrame(rows, "layer string, id string, " + ", ".join(
+        f"{c} double" for c in components.EXTENT))
+    links = components.overlap_links(boxes).where("id <> root").toPandas()
+    label = {r[1]: r[1] for r in rows}
+
+    def top(i):
+        while label[i] != i:
+            i = label[i]
+        return i
+    for i, root in zip(links.id, links.root):
+        label[top(i)] = top(root)
+    assert len({top(i) for i in label}) == 2 and top("far") == "far"
