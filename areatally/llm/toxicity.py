@@ -8,7 +8,8 @@ subsequence, and scoring a text is a handful of table look-ups per character.
 
 A text is as toxic as its worst word. The labels of whole texts therefore
 say which word to learn from only in turns: the machine picks the worst
-word of each toxic text, learns from those, and picks again.
+word of each toxic text, learns from those, and picks again. Words that many toxic and
+hardly any clean texts use are learned from too, as a worse one may always stand beside them.
 """
 
 from __future__ import annotations
@@ -30,9 +31,12 @@ LONGEST_TRAINING_TEXT = 20_000
 LANDMARKS = 384
 CLEAN_WORDS = 6000
 ROUNDS = 3
+TELLING_RATIO = 30
+CONTEXTS = 5
+LIKELY_MARGIN = -0.3
 SPAN = 6  # characters that a subsequence of four may stretch over
 SKIP_WEIGHT = 0.5
-TOXIC_MARGIN = 0.2  # where a score reaches 0.5; above 0, as chance likenesses come just above it
+TOXIC_MARGIN = 0.3  # where a score reaches 0.5; above 0, as chance likenesses come just above it
 SPACE = 27
 OFFSETS = list(combinations(range(1, SPAN), 3))
 SLICE_CHARS = 1 << 18
@@ -167,6 +171,20 @@ class ToxicityModel:
         return 1 / (1 + np.exp(-4 * np.clip(margins - TOXIC_MARGIN, -50, 50)))
 
 
+def telling_words(toxic: list[str], seen: Counter, in_clean: Counter, ratio: float) -> set[bytes]:
+    """Words that come ``TELLING_RATIO`` times as often in toxic texts and after at least
+    ``CONTEXTS`` different words there. Copies of one text always repeat the same neighbours,
+    so its chance words don't count."""
+    often = {w for w, n in seen.items() if n >= CONTEXTS and n > TELLING_RATIO * ratio * (in_clean[w] + 0.1)}
+    before: dict[bytes, set[bytes]] = {w: set() for w in often}
+    for text in toxic:
+        words = letters(text).tobytes().split(bytes([SPACE]))
+        for a, b in zip(words, words[1:]):
+            if b in often:
+                before[b].add(a)
+    return {w for w, found in before.items() if len(found) >= CONTEXTS}
+
+
 def learn(toxic: list[str], clean: list[str]) -> ToxicityModel:
     """Fit the model on texts of both classes. Without toxic or without clean
     texts every text gets the same score, 0 or 1."""
@@ -186,8 +204,12 @@ def learn(toxic: list[str], clean: list[str]) -> ToxicityModel:
     suspects, all_clean = [w for w in ranked if margin[w] > 0], clean_words
     clean_words = clean_words[:CLEAN_WORDS]
     apart = marks.embed(clean_words)
-    for _ in range(ROUNDS):
+    telling = telling_words(toxic, seen, in_clean, len(toxic) / len(clean))
+    for turn in range(ROUNDS):
         worst = Counter(max(ws, key=lambda w: (margin.get(w, -np.inf), w)) for ws in in_toxic if ws)
+        if telling:  # a text without any word like those is probably labelled by mistake
+            worst = Counter({w: n for w, n in worst.items() if turn and margin.get(w, -np.inf) > LIKELY_MARGIN})
+        worst.update({w: seen[w] - worst[w] for w in sorted(telling)})
         words = list(worst)
         changed = [(v, worst[w] / (2 * len(w))) for w in words for v in altered(w) if v not in in_clean]
         count = np.array([worst[w] for w in words] + [c for _, c in changed], float)
