@@ -11,6 +11,12 @@ def period_of_layer(layer: Column) -> Column:
     return F.substring_index(layer, "_", -2)
 
 
+def quarter_number(period: Column) -> Column:
+    """A number for periods like '2025_Q2' that rises by 1 each quarter; else null."""
+    year, quarter = (F.regexp_extract(period, r"^([0-9]{4})_Q([1-4])\z", i).try_cast("int") for i in (1, 2))
+    return year * 4 + quarter
+
+
 def crime_type_of_layer(layer: Column) -> Column:
     """Everything before the period ('Retail_Theft' in 'Retail_Theft_2025_Q1')."""
     return F.regexp_extract(layer, r"^(.*)_[^_]*_[^_]*$", 1)

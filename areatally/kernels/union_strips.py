@@ -15,6 +15,8 @@ that bound memory.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 import numpy as np
 import pandas as pd
 
@@ -57,11 +59,12 @@ def _union_lengths(k: np.ndarray, rec: np.ndarray, y: np.ndarray, n_lines: int):
     kk, lo, hi = k[lo_i], y[lo_i], y[lo_i + 1]
     o = np.lexsort((lo, kk))
     kk, lo, hi = kk[o], lo[o], hi[o]
-    span = float(max(np.abs(lo).max(), np.abs(hi).max())) * 2.0 + 1.0
-    shifted_hi = hi + kk * span
-    run = np.maximum.accumulate(shifted_hi)
+    # Whole-number ranks keep the comparisons exact however many lines there are.
+    rank = np.unique(np.concatenate([lo, hi]), return_inverse=True)[1].astype(np.int64)
+    line = kk.astype(np.int64) * len(rank)
+    run = np.maximum.accumulate(line + rank[len(lo):])
     new = np.ones(len(lo), dtype=bool)
-    new[1:] = (kk[1:] != kk[:-1]) | (lo[1:] + kk[1:] * span > run[:-1])
+    new[1:] = (kk[1:] != kk[:-1]) | (line[1:] + rank[1:len(lo)] > run[:-1])
     starts = np.nonzero(new)[0]
     seg_k = kk[starts]
     seg_lo = lo[starts]
@@ -71,13 +74,17 @@ def _union_lengths(k: np.ndarray, rec: np.ndarray, y: np.ndarray, n_lines: int):
     return length, moment
 
 
-def strip_moments(pdf: pd.DataFrame) -> pd.DataFrame:
-    """Area, x-moment and y-moment of the layer's union inside one strip."""
+def integrate(pdf: pd.DataFrame, measure: Callable[..., tuple[np.ndarray, ...]]
+              ) -> tuple[list[float], list[float]]:
+    """Integrals over x of what ``measure`` gives per sample line, and of x times that.
+
+    ``measure`` takes (line, record, y) of all crossings and the number of lines.
+    """
     x0 = pdf["x0"].to_numpy(float)
     y0 = pdf["y0"].to_numpy(float)
     x1 = pdf["x1"].to_numpy(float)
     y1 = pdf["y1"].to_numpy(float)
-    rec = pd.factorize(pdf["rec"])[0]
+    rec = pdf["rec"].to_numpy()
     slope = (y1 - y0) / (x1 - x0)
     xs = np.unique(np.concatenate([x0, x1]))
     # Pieces of the x-axis (p, q) inside slabs (a, b) without crossings.
@@ -109,33 +116,42 @@ def strip_moments(pdf: pd.DataFrame) -> pd.DataFrame:
                     q_list.append(np.array([q]))
                     a_list.append(np.array([a]))
                     b_list.append(np.array([b]))
-    area = mx = my = 0.0
-    p = np.concatenate(p_list) if p_list else np.array([])
-    if len(p):
-        q = np.concatenate(q_list)
-        a = np.concatenate(a_list)
-        b = np.concatenate(b_list)
-        m = (p + q) / 2.0
-        xs3 = np.stack([p, m, q], axis=1).ravel()
-        a3 = np.repeat(a, 3)
-        b3 = np.repeat(b, 3)
-        n_lines = len(xs3)
-        L = np.zeros(n_lines)
-        M = np.zeros(n_lines)
-        step = max(1, MAX_CELLS // max(1, len(x0)))
-        for s in range(0, n_lines, step):
-            e = min(n_lines, s + step)
-            act = (x0[None, :] <= a3[s:e, None]) & (x1[None, :] >= b3[s:e, None])
-            kk, jj = np.nonzero(act)
-            yy = y0[jj] + slope[jj] * (xs3[s:e][kk] - x0[jj])
-            ln, mo = _union_lengths(kk, rec[jj], yy, e - s)
-            L[s:e] = ln
-            M[s:e] = mo
-        L3 = L.reshape(-1, 3)
-        M3 = M.reshape(-1, 3)
-        w = (q - p) / 6.0
-        area = float(np.sum(w * (L3[:, 0] + 4 * L3[:, 1] + L3[:, 2])))
-        mx = float(np.sum(w * (p * L3[:, 0] + 4 * m * L3[:, 1] + q * L3[:, 2])))
-        my = float(np.sum(w * (M3[:, 0] + 4 * M3[:, 1] + M3[:, 2])))
-    return pd.DataFrame({"layer": [pdf["layer"].iloc[0]], "strip": [int(pdf["strip"].iloc[0])],
-                         "area": [area], "mx": [mx], "my": [my]})
+    if not p_list or not len(p := np.concatenate(p_list)):
+        none = [0.0 for _ in measure(np.zeros(0, int), rec[:0], x0[:0], 0)]
+        return none, none
+    q, a, b = (np.concatenate(v) for v in (q_list, a_list, b_list))
+    lines = np.stack([p, (p + q) / 2.0, q], axis=1)
+    at, a3, b3 = lines.ravel(), np.repeat(a, 3), np.repeat(b, 3)
+    parts = []
+    for s in range(0, len(at), step):
+        act = (x0 <= a3[s:s + step, None]) & (x1 >= b3[s:s + step, None])
+        kk, jj = np.nonzero(act)
+        parts.append(measure(kk, rec[jj], y0[jj] + slope[jj] * (at[s:s + step][kk] - x0[jj]), len(act)))
+    simpson = (q - p)[:, None] / 6.0 * [1, 4, 1]
+    values = [np.concatenate(v).reshape(-1, 3) for v in zip(*parts)]
+    return [float((simpson * v).sum()) for v in values], [float((simpson * lines * v).sum()) for v in values]
+
+
+def _result(pdf: pd.DataFrame, **values: float) -> pd.DataFrame:
+    return pd.DataFrame({"layer": [pdf["layer"].iloc[0]], "strip": [int(pdf["strip"].iloc[0])], **values})
+
+
+def strip_moments(pdf: pd.DataFrame) -> pd.DataFrame:
+    """Area, x-moment and y-moment of the layer's union inside one strip."""
+    (area, my), (mx, _) = integrate(pdf, _union_lengths)
+    return _result(pdf, area=area, mx=mx, my=my)
+
+
+def strip_overlap(pdf: pd.DataFrame) -> pd.DataFrame:
+    """Inside one strip, the area of the union of the even records, that of the odd
+    records, and the area that lies in both."""
+    def lengths(k, rec, y, n):
+        odd = rec % 2 == 1
+        even_length, odd_length, either = (
+            _union_lengths(k[own], rec[own], y[own], n)[0] for own in (~odd, odd, slice(None)))
+        both = even_length + odd_length - either
+        # What is left of equal sums in other orders is no overlap.
+        return even_length, odd_length, np.where(both > 1e-12 * either, both, 0.0)
+
+    area, prior_area, persisted_area = integrate(pdf, lengths)[0]
+    return _result(pdf, area=area, prior_area=prior_area, persisted_area=persisted_area)

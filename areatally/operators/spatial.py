@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from areatally.functions.text import camel_label, crime_type_of_layer, period_of_layer
+from areatally.functions.text import camel_label, crime_type_of_layer, period_of_layer, quarter_number
 
 DENSITY_ORDER = ["Low", "Medium", "High"]
 
@@ -137,9 +137,8 @@ def hotspot_period_trend(summary: DataFrame) -> DataFrame:
     """
     per = summary.groupBy("crime_type", "crime_label", "period").agg(
         F.sum("features").cast("bigint").alias("features"))
-    year, number = (F.regexp_extract("period", r"^([0-9]{4})_Q([1-4])\z", i).try_cast("int") for i in (1, 2))
     before = Window.partitionBy("crime_type").orderBy("_quarter").rangeBetween(-1, -1)
     prior = [F.when(F.col("_quarter").isNotNull(), F.max(c).over(before)) for c in ("period", "features")]
-    return per.withColumn("_quarter", year * 4 + number).select(
+    return per.withColumn("_quarter", quarter_number(F.col("period"))).select(
         "crime_type", "crime_label", "period", "features", prior[0].alias("prior_period"),
         prior[1].alias("prior_features"), (F.col("features") - prior[1]).alias("change"))

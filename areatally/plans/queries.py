@@ -552,6 +552,12 @@ def dissolved_centroid_job(spark: SparkSession, folder: str) -> DataFrame:
     return dissolved_centroid(RawTables(spark, folder).hotspot_shapes)
 
 
+def hotspot_area_persistence_job(spark: SparkSession, folder: str) -> DataFrame:
+    from areatally.operators.union_area import area_persistence
+
+    return area_persistence(RawTables(spark, folder).hotspot_shapes)
+
+
 def hotspot_overlap_components_job(spark: SparkSession, folder: str) -> DataFrame:
     from areatally.operators.components import overlap_components
 

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from areatally.operators import spatial
 from areatally.operators.components import overlap_components
-from areatally.operators.union_area import dissolved_centroid
+from areatally.operators.union_area import area_persistence, dissolved_centroid
 from areatally.sources.shapes import hotspot_features, split_rings
 from tests.builders import SHAPES_SCHEMA
 
@@ -228,3 +228,17 @@ def test_overlap_links_of_a_dense_pile_stay_few(spark, monkeypatch):
     for i, root in zip(links.id, links.root):
         label[top(i)] = top(root)
     assert len({top(i) for i in label}) == 2 and top("far") == "far"
+
+
+def test_area_persistence_of_moved_rectangles(spark):
+    """Made-up hotspots: one stays, one moves, one is new; a quarter is missing for another type."""
+    before = [_rect(0, 0, 4, 4), _rect(10, 0, 2, 2), _rect(2, 2, 4, 4)]
+    after = [_rect(0, 0, 4, 4), _rect(11, 1, 2, 2), _rect(30, 0, 3, 1)]
+    rows = [(layer, i, 5, [0], [[float(x), float(y)] for x, y in r], {})
+            for layer, rects in (("Theft_2024_Q4", before), ("Theft_2025_Q1", after), ("Arson_2024_Q3", before),
+                                 ("Arson_2025_Q1", after), ("Fraud_2024_Q4", before), ("Fraud_2025_Q1", [after[2]]))
+            for i, r in enumerate(rects)]
+    rows += [("Theft_2025_Q2", 0, 0, [], [], {}), ("Theft_2025_Q3", 0, 0, [], [], {}), rows[0]]
+    got = {r.layer: tuple(r)[3:] for r in area_persistence(spark.createDataFrame(rows, SHAPES_SCHEMA)).collect()}
+    assert got == {"Theft_2025_Q1": pytest.approx((23, 32, 17, 17 / 32)), "Fraud_2025_Q1": (3, pytest.approx(32), 0, 0),
+                   "Theft_2025_Q2": (0, pytest.approx(23), 0, 0), "Theft_2025_Q3": (0, 0, 0, None)}
