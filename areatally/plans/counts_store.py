@@ -1,46 +1,52 @@
 """A stored long-counts table that releases are merged into.
 
-The table lives under one folder as numbered versions (``v=000001``, ...),
-each committed by Spark's ``_SUCCESS`` marker; the newest committed version
-is the table. Merging a release writes the next version: rows of the current
-version whose key the release has are replaced by the release's rows (with
-the release's file_id recorded), all other rows stay. Readers never see a
-half-written version, nothing is rewritten in place on disk, and applying
-the same release again yields a version with the same rows.
+The table lives in one folder and grows by parts (``part=000001``, ...), each committed by
+Spark's ``_SUCCESS`` marker. Merging releases only writes their own rows. Readers take each
+key's row from the newest release that has it, so the order of merges doesn't matter, a
+release that is merged again changes nothing, and nobody sees a half-written part.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from areatally.operators.releases import apply_release
+from areatally.operators.releases import merge_releases
 from areatally.plans import storage
+from areatally.sources.counts import AREA_SOURCES, file_counts
 from areatally.sources.tables import write_table
 
-COLUMNS = ["source", "area", "category", "month", "incidents", "file_id"]
+SCHEMA = ("source string, released_at timestamp, area string, category string, month date, "
+          "incidents bigint, file_id bigint")
 
 
-def _versions(spark: SparkSession, root: str) -> list[str]:
-    return [d for d in storage.list_dirs(spark, root)
-            if d.startswith("v=") and storage.is_committed(spark, f"{root}/{d}")]
+def _parts(spark: SparkSession, root: str) -> list[str]:
+    return [d for d in storage.list_dirs(spark, root) if d.startswith("part=")]
 
 
-def current(spark: SparkSession, root: str) -> DataFrame | None:
-    """The newest committed version, or None for an empty store."""
-    versions = _versions(spark, root)
-    if not versions:
-        return None
-    return spark.read.parquet(f"{root}/{versions[-1]}").select(*COLUMNS)
+def stored_releases(spark: SparkSession, root: str) -> DataFrame:
+    """The rows of every merged release."""
+    done = [f"{root}/{d}" for d in _parts(spark, root) if storage.is_committed(spark, f"{root}/{d}")]
+    if not done:
+        return spark.createDataFrame([], SCHEMA)
+    return spark.read.schema(SCHEMA).option("basePath", root).parquet(*done)
 
 
-def merge_release(spark: SparkSession, root: str, release: DataFrame) -> str:
-    """Merge one release's long counts (with file_id) into the store and
-    return the new version's folder."""
-    release = release.select(*COLUMNS)
-    cur = current(spark, root)
-    merged = release if cur is None else apply_release(cur, release)
-    n = 1 + max([int(v[2:]) for v in storage.list_dirs(spark, root) if v.startswith("v=")],
-                default=0)
-    path = f"{root}/v={n:06d}"
-    write_table(merged, path, ("source",), mode="errorifexists")
-    return path
+def current(spark: SparkSession, root: str) -> DataFrame:
+    """The merged counts, with the ``file_id`` of the release that supplied each row."""
+    return merge_releases(stored_releases(spark, root))
+
+
+def merge_release(spark: SparkSession, root: str, counts: DataFrame) -> None:
+    """Merge the per-file counts of one or more releases into the store."""
+    last = max([int(d[len("part="):]) for d in _parts(spark, root)], default=0)
+    columns = [f.split()[0] for f in SCHEMA.split(", ")]
+    write_table(counts.select(*columns), f"{root}/part={last + 1:06d}", ("file_id",), mode="errorifexists")
+
+
+def merge_new_releases(spark: SparkSession, root: str, source_files: DataFrame, count_rows: DataFrame) -> DataFrame:
+    """Merge the area releases that the store lacks, and return the merged counts. Only their lines are read."""
+    new = (source_files.where(source_files.source.isin(*AREA_SOURCES))
+           .join(stored_releases(spark, root).select("file_id").distinct(), "file_id", "left_anti"))
+    if not new.isEmpty():
+        merge_release(spark, root, file_counts(new, count_rows))
+    return current(spark, root)

@@ -338,30 +338,17 @@ def _all_file_counts(spark: SparkSession, folder: str):
     return fc, layouts
 
 
-def merge_release_into_counts_job(spark: SparkSession, folder: str) -> DataFrame:
-    """Start a stored counts table from the oldest release of each area
-    source and merge every later release into it, in release order.
-
-    Per-file counts are computed once and stored. Keys include the source,
-    so the n-th release of every source is merged in the same step: the
-    number of sequential steps is the longest release history, not the
-    number of files. The release order is file metadata (one row per file).
-    The result equals :func:`releases.merge_releases`, the one-aggregation
-    form of the fold.
+def merge_release_into_counts_job(spark: SparkSession, folder: str, store: str | None = None) -> DataFrame:
+    """Merge the releases of every area source into the stored counts in ``store``.
+
+    Releases that the store already has are not read again. Without ``store`` a new
+    one is made in the checkpoint folder.
     """
     from areatally.plans import counts_store
 
-    fc, layouts = _all_file_counts(spark, folder)
-    # Partitioned by file, so each step reads only the files it merges.
-    stored_fc = publish(fc, "file_counts", ("file_id",))
-    steps: dict[int, list[int]] = {}
-    for r in layouts.select("release_seq", "file_id").collect():
-        steps.setdefault(r.release_seq, []).append(r.file_id)
-    root = scratch_path(spark, "counts_store")
-    for seq in sorted(steps):
-        counts_store.merge_release(spark, root,
-                                   stored_fc.where(F.col("file_id").isin(steps[seq])))
-    return counts_store.current(spark, root)
+    raw = RawTables(spark, folder)
+    return counts_store.merge_new_releases(spark, store or scratch_path(spark, "counts-store"),
+                                           raw.source_files, raw.count_rows)
 
 
 def release_revisions_job(spark: SparkSession, folder: str) -> DataFrame:

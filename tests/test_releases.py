@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from areatally.operators import releases
 from areatally.operators.validation import validate_count_rows
+from areatally.plans import counts_store, storage
 from areatally.sources.counts import file_counts, file_layouts
 from tests.builders import ts
 
@@ -72,18 +73,26 @@ def test_validation(spark, history):
                    (3, 3): ("no_category", 0), (3, 4): ("bad_cells", 2)}
 
 
-def test_stored_merge_in_release_order_is_idempotent(spark, history, scratch):
-    from areatally.plans import counts_store
-
-    sf, cr = history
-    fc = file_counts(sf, cr)
+def test_stored_merge_is_idempotent_in_any_order(spark, history, scratch):
+    fc = file_counts(*history)
     root = f"{scratch}/store"
-    for fid in (1, 2, 3):
+    folded = sorted(map(tuple, releases.merge_releases(fc).collect()))
+    for fid in (2, 1, 3):
         counts_store.merge_release(spark, root, fc.where(F.col("file_id") == fid))
-    once = sorted(tuple(r) for r in counts_store.current(spark, root).collect())
-    counts_store.merge_release(spark, root, fc.where(F.col("file_id") == 3))
-    twice = sorted(tuple(r) for r in counts_store.current(spark, root).collect())
-    assert once == twice
-    folded = sorted(tuple(r) for r in releases.merge_releases(fc).select(
-        *counts_store.COLUMNS).collect())
-    assert once == folded
+    assert sorted(map(tuple, counts_store.current(spark, root).collect())) == folded
+    counts_store.merge_release(spark, root, fc.where(F.col("file_id") == 1))
+    assert sorted(map(tuple, counts_store.current(spark, root).collect())) == folded
+
+
+def test_a_second_run_merges_only_new_releases_into_the_same_store(spark, history, scratch):
+    files, lines = history
+    root = f"{scratch}/store"
+    assert counts_store.current(spark, root).isEmpty()
+    first = counts_store.merge_new_releases(spark, root, files.where("file_id < 3"), lines).collect()
+    assert {r.file_id for r in first} == {1, 2}
+    # The stored releases' lines are gone, but their counts stay.
+    both = counts_store.merge_new_releases(spark, root, files, lines.where("file_id = 3"))
+    expected = releases.merge_releases(file_counts(files, lines))
+    assert sorted(map(tuple, both.collect())) == sorted(map(tuple, expected.collect()))
+    counts_store.merge_new_releases(spark, root, files, lines)
+    assert len(storage.list_dirs(spark, root)) == 2
