@@ -37,11 +37,13 @@ COUNT_ROWS_SCHEMA = "file_id bigint, row_no bigint, cells array<string>"
 
 
 def streaming_lines(lines: DataFrame, source_files: DataFrame) -> DataFrame:
-    """New, unique data lines of a stream, exploded to one row per month."""
+    """New, unique data lines of each source's newest release in a stream, exploded to
+    one row per month."""
     layouts = (counts_src.file_layouts(source_files, counts_src.AREA_SOURCES)
+               .where(F.col("release_no") == 1)
                .select("file_id", "source", "area_header", "area_pos", "category_pos",
                        "month_pos", "months"))
-    # Lines of other files go first, so the state holds keys of area files only.
+    # Lines of other files and of replaced releases go first, so they never enter the state.
     unique = (lines.select("file_id", "row_no", "cells").join(broadcast_if_small(layouts), "file_id")
               .dropDuplicates(["file_id", "row_no"]))
     joined = (unique
