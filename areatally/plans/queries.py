@@ -515,11 +515,12 @@ def approx_area_total_quantiles_job(spark: SparkSession, folder: str) -> DataFra
 
 # ------------------------------------------------------------------ build
 
-def build_dashboard_outputs_job(spark: SparkSession, folder: str) -> DataFrame:
-    """Run the whole build into a new folder under the checkpoint root."""
+def build_dashboard_outputs_job(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
+    """Run the whole build. In a lasting ``root`` it replaces the last build for readers;
+    without one it goes to a new folder under the checkpoint root."""
     from areatally.plans.build import build_dashboard_outputs
 
-    return build_dashboard_outputs(spark, folder, scratch_path(spark, "dashboard"))
+    return build_dashboard_outputs(spark, folder, root or scratch_path(spark, "dashboard"))
 
 
 def stream_count_releases_job(spark: SparkSession, folder: str) -> DataFrame:
