@@ -4,7 +4,7 @@ Two words are alike when they share subsequences of four characters, each weight
 down for every character it skips. So insults with inserted or changed characters stay
 close to the plain ones. Nyström landmarks turn the kernel into a few hundred dimensions for
 training. Afterwards landmarks and machine fold into one table with a weight per
-subsequence, and scoring a text is a handful of table look-ups per character.
+subsequence, and scoring a text is a handful of table look-ups per character. Letters of all scripts count.
 
 A text is as toxic as its worst word. The labels of whole texts therefore
 say which word to learn from only in turns: the machine picks the worst
@@ -14,6 +14,8 @@ hardly any clean texts use are learned from too, as a worse one may always stand
 
 from __future__ import annotations
 
+import re
+import sys
 import unicodedata
 from collections import Counter
 from collections.abc import Iterator
@@ -38,88 +40,155 @@ SPAN = 6  # characters that a subsequence of four may stretch over
 SKIP_WEIGHT = 0.5
 TOXIC_MARGIN = 0.3  # where a score reaches 0.5; above 0, as chance likenesses come just above it
 SPACE = 27
+BLANK = chr(SPACE)
+LATIN_KEYS = 1 << 20
+MIXER = 0x9E3779B97F4A7C15
+LATIN = re.compile(r"LATIN (?:SMALL|CAPITAL) LETTER (?:DOTLESS )?([A-Z])(?: WITH .*)?$")
+VOWEL = re.compile(r"VOWEL|CHARACTER SARA|CHARACTER MAI HAN-AKAT")
+FIRST_UNSPACED = 0xE00
+# Thai, Lao, Tibetan, Burmese and Khmer; then Japanese syllables and Chinese characters.
+UNSPACED = re.compile("([\u0e00-\u109f\u1780-\u17ff]+)|"
+                      "[\u3040-\u30ff\u3400-\u9fff\uf900-\ufaff\U00020000-\U0003ffff]+")
 OFFSETS = list(combinations(range(1, SPAN), 3))
 SLICE_CHARS = 1 << 18
 
 
 def _letter_codes() -> np.ndarray:
-    """1 to 26 for letters of the Latin-1 set without case and accents, 27 for white
-    space, 0 for what is passed over."""
-    codes = np.zeros(256, np.uint8)
-    for i in range(256):
-        c = unicodedata.normalize("NFD", chr(i).lower())[0]
-        codes[i] = ord(c) - 96 if "a" <= c <= "z" else SPACE if c.isspace() else 0
+    """For each character: 1 to 26 for Latin letters without case and accents, 27 for white
+    space, the code point for other letters and vowel signs, 0 for what is passed over."""
+    codes = np.zeros(sys.maxunicode + 1, np.uint32)
+    for i in range(len(codes)):
+        c = chr(i)
+        if c.isspace():
+            codes[i] = SPACE
+        elif c.isalpha():
+            parts = unicodedata.normalize("NFKD", c.casefold())
+            plain = "".join(x for x in parts if not unicodedata.combining(x))
+            c = plain if len(plain) == 1 else c
+            latin = LATIN.match(unicodedata.name(c, ""))
+            codes[i] = ord(latin[1]) - 64 if latin else ord(c)
+        elif unicodedata.category(c) in ("Mn", "Mc") and VOWEL.search(unicodedata.name(c, "")):
+            codes[i] = i
     return codes
 
 
 LETTERS = _letter_codes()
 
 
+def _windows(run: re.Match) -> str:
+    text, size = run[0], 4 if run[1] else 2
+    parts = [text[i:i + size] for i in range(max(1, len(text) - size + 1))]
+    return BLANK + BLANK.join(parts) + BLANK
+
+
 def letters(text: str) -> np.ndarray:
     """Letter codes of a text, with white space at both ends. Digits and
     punctuation are dropped, and letters that stand alone in a row are joined, so
-    ``i.d.i.o.t`` and ``i d i o t`` read as one word."""
-    codes = LETTERS[np.frombuffer(text.encode("latin-1", "replace"), np.uint8)]
-    codes = np.concatenate([[SPACE], codes[codes > 0], [SPACE]]).astype(np.uint8)
+    ``i.d.i.o.t`` and ``i d i o t`` read as one word. Scripts that put no spaces between words
+    are read in overlapping pieces: of two characters for Chinese and Japanese, else of four."""
+    if not text.isascii():
+        text = text.casefold()
+    codes = LETTERS[np.frombuffer(text.encode("utf-32-le", "surrogatepass"), np.uint32)]
+    codes = np.concatenate([[SPACE], codes[codes > 0], [SPACE]]).astype(np.uint32)
     space = codes == SPACE
     between = np.zeros(len(codes), bool)
     between[2:-2] = space[2:-2] & space[:-4] & space[4:] & ~space[1:-3] & ~space[3:-1]
-    return codes[~between]
+    codes = codes[~between]
+    if codes.max() >= FIRST_UNSPACED:
+        codes = np.frombuffer(UNSPACED.sub(_windows, _as_text(codes)).encode("utf-32-le"), np.uint32)
+    return codes
+
+
+def _as_text(codes: np.ndarray) -> str:
+    return codes.tobytes().decode("utf-32-le")
+
+
+def split_words(text: str) -> list[str]:
+    """The words of a text in order, each as a string of letter codes."""
+    return [w for w in _as_text(letters(text)).split(BLANK) if w]
+
 
+def words_of(text: str) -> set[str]:
+    return set(split_words(text))
 
-def words_of(text: str) -> set[bytes]:
-    return set(letters(text).tobytes().split(bytes([SPACE]))) - {b""}
+
+def _mixed(codes: np.ndarray, position: int) -> np.ndarray:
+    """A 64-bit hash of each letter at one of the four positions of a subsequence."""
+    x = (codes.astype(np.uint64) + np.uint64(1)) * np.uint64((MIXER * (2 * position + 1)) % 2**64)
+    return (x ^ x >> np.uint64(29)) * np.uint64(MIXER)
 
 
 def subsequences(codes: np.ndarray) -> Iterator[tuple[np.ndarray, int]]:
     """For each choice of offsets: the subsequence that starts at each character, as
-    a table index, and the number of characters it skips."""
+    a key, and the number of characters it skips.
+
+    Latin letters and spaces alone give keys below ``LATIN_KEYS``; with any other letter
+    the key is a 64-bit hash.
+    """
     n = len(codes)
-    d = np.concatenate([codes, np.zeros(SPAN, np.uint8)]).astype(np.int32)
-    a, b, c = d[:n] << 15, d << 10, d << 5
+    d = np.concatenate([codes, np.zeros(SPAN, codes.dtype)])
+    if codes.max(initial=0) <= SPACE:
+        d = d.astype(np.int32)
+        a, b, c = d[:n] << 15, d << 10, d << 5
+    else:
+        a, b, c, d = (np.where(d > SPACE, _mixed(d, i), d.astype(np.uint64) << np.uint64(15 - 5 * i)) for i in range(4))
+        a = a[:n]
     for i, j, k in OFFSETS:
-        yield a | b[i:i + n] | c[j:j + n] | d[k:k + n], k - 3
+        yield a ^ b[i:i + n] ^ c[j:j + n] ^ d[k:k + n], k - 3
 
 
-def _word_features(words: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+def _word_features(words: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Word number, subsequence and weight of all subsequences of the words."""
-    gap = bytes(SPAN)
-    codes = np.frombuffer(b"".join(bytes([SPACE]) + w + bytes([SPACE]) + gap for w in words), np.uint8)
+    gap = "\0" * SPAN
+    codes = np.frombuffer("".join(BLANK + w + BLANK + gap for w in words).encode("utf-32-le"), np.uint32)
     owner = np.repeat(np.arange(len(words)), [len(w) + 2 + SPAN for w in words])
+    filled = np.concatenate([codes, np.zeros(SPAN, np.uint32)]) > 0
     found = []
-    for index, skipped in subsequences(codes):
-        real = (index & 31 > 0) & (index >> 15 > 0)
-        found.append((owner[real], index[real], np.full(real.sum(), SKIP_WEIGHT**skipped)))
+    for (key, skipped), (_, _, k) in zip(subsequences(codes), OFFSETS):
+        real = filled[:len(codes)] & filled[k:k + len(codes)]
+        found.append((owner[real], key[real].astype(np.uint64), np.full(real.sum(), SKIP_WEIGHT**skipped)))
     return tuple(np.concatenate(x) for x in zip(*found))
 
 
+class Keys:
+    """Finds the places of subsequences in a sorted array of keys."""
+
+    def __init__(self, keys: np.ndarray):
+        self.keys = keys
+        self.maybe = np.zeros(LATIN_KEYS, bool)  # most keys are unknown, and this tells so at once
+        self.maybe[keys % LATIN_KEYS] = True
+
+    def find(self, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Which of ``keys`` are known, and the place of each of those."""
+        known = np.flatnonzero(self.maybe[keys & np.uint64(LATIN_KEYS - 1)])
+        place = np.searchsorted(self.keys, keys[known])
+        same = self.keys[np.minimum(place, len(self.keys) - 1)] == keys[known]
+        return known[same], place[same]
+
+
 class Landmarks:
     """The map from words to the space that the landmark words span."""
 
-    def __init__(self, words: list[bytes]):
+    def __init__(self, words: list[str]):
         owner, index, weight = _word_features(words)
-        self.used = np.unique(index)
-        self.column = np.full(1 << 20, len(self.used))
-        self.column[self.used] = np.arange(len(self.used))
+        self.used = Keys(np.unique(index))
         rows = self._dense(owner, index, weight, len(words))
         rows /= np.maximum(np.linalg.norm(rows, axis=1, keepdims=True), 1e-9)
         values, vectors = np.linalg.eigh(rows @ rows.T + 1e-3 * np.eye(len(words)))
         self.to_space = rows.T @ (vectors / np.sqrt(values) @ vectors.T)
 
     def _dense(self, owner, index, weight, n: int) -> np.ndarray:
-        width = len(self.used) + 1
-        flat = np.bincount(owner * width + self.column[index], weight, n * width)
-        return flat.reshape(n, width)[:, :-1]
+        width = len(self.used.keys)
+        known, column = self.used.find(index)
+        return np.bincount(owner[known] * width + column, weight[known], n * width).reshape(n, width)
 
-    def embed(self, words: list[bytes]) -> np.ndarray:
+    def embed(self, words: list[str]) -> np.ndarray:
         parts = [words[i:i + 1000] for i in range(0, len(words), 1000)]
         return np.concatenate([self._dense(*_word_features(p), len(p)) @ self.to_space for p in parts])
 
-    def table(self, direction: np.ndarray) -> np.ndarray:
-        """Weight of each subsequence for a direction in the landmarks' space."""
-        weights = np.zeros(1 << 20)
-        weights[self.used] = self.to_space @ direction
-        return weights
+    def weights(self, direction: np.ndarray) -> np.ndarray:
+        """Weight of each used subsequence for a direction in the landmarks' space."""
+        return self.to_space @ direction
 
 
 def fit_svm(x: np.ndarray, y: np.ndarray, weight: np.ndarray, steps: int = 12) -> np.ndarray:
@@ -136,18 +205,32 @@ def fit_svm(x: np.ndarray, y: np.ndarray, weight: np.ndarray, steps: int = 12) -
     return w
 
 
-def altered(word: bytes) -> list[bytes]:
+def altered(word: str) -> list[str]:
     """The word with one letter doubled or one letter put in, at each inner place."""
-    return [word[:i] + bytes([c]) + word[i:] for i in range(1, len(word))
-            for c in (word[i - 1], (7 * i + word[i]) % 26 + 1)]
+    return [word[:i] + c + word[i:] for i in range(1, len(word)) for c in (
+        word[i - 1], chr((7 * i + ord(word[i])) % 26 + 1) if word[i] < BLANK else word[7 * i % len(word)])]
 
 
 class ToxicityModel:
     """A weight per subsequence, and a bias per word."""
 
-    def __init__(self, weights: np.ndarray, bias: float):
+    def __init__(self, keys: np.ndarray, weights: np.ndarray, bias: float):
         self.bias = bias
-        self.tables = [(weights * SKIP_WEIGHT**s).astype(np.float32) for s in range(SPAN - 3)]
+        self.known, self.weights = Keys(keys), weights.astype(np.float32)
+        latin = np.zeros(LATIN_KEYS)
+        latin[keys[keys < LATIN_KEYS].astype(int)] = weights[keys < LATIN_KEYS]
+        self.tables = [(latin * SKIP_WEIGHT**s).astype(np.float32) for s in range(SPAN - 3)]
+
+    def _values(self, codes: np.ndarray) -> np.ndarray:
+        """The summed weights of the subsequences that start at each character."""
+        value = np.zeros(len(codes), np.float32)
+        for key, skipped in subsequences(codes):
+            if key.dtype == np.int32:
+                value += self.tables[skipped][key]
+            elif len(self.weights):
+                at, place = self.known.find(key)
+                value[at] += self.weights[place] * np.float32(SKIP_WEIGHT**skipped)
+        return value
 
     def margin(self, text: str) -> float:
         """The margin of the text's worst word; without any word that of a blank."""
@@ -159,10 +242,7 @@ class ToxicityModel:
             later = starts[np.searchsorted(starts, at + SLICE_CHARS):]
             end = int(later[0]) if len(later) else len(codes) - 1
             part = codes[at:end + 1]
-            value = np.zeros(len(part), np.float32)
-            for index, skipped in subsequences(part):
-                value += self.tables[skipped][index]
-            worst = max(worst, float(np.add.reduceat(value, np.flatnonzero(part == SPACE)).max()))
+            worst = max(worst, float(np.add.reduceat(self._values(part), np.flatnonzero(part == SPACE)).max()))
             at = end
         return worst + self.bias
 
@@ -171,14 +251,14 @@ class ToxicityModel:
         return 1 / (1 + np.exp(-4 * np.clip(margins - TOXIC_MARGIN, -50, 50)))
 
 
-def telling_words(toxic: list[str], seen: Counter, in_clean: Counter, ratio: float) -> set[bytes]:
+def telling_words(toxic: list[str], seen: Counter, in_clean: Counter, ratio: float) -> set[str]:
     """Words that come ``TELLING_RATIO`` times as often in toxic texts and after at least
     ``CONTEXTS`` different words there. Copies of one text always repeat the same neighbours,
     so its chance words don't count."""
     often = {w for w, n in seen.items() if n >= CONTEXTS and n > TELLING_RATIO * ratio * (in_clean[w] + 0.1)}
-    before: dict[bytes, set[bytes]] = {w: set() for w in often}
+    before: dict[str, set[str]] = {w: set() for w in often}
     for text in toxic:
-        words = letters(text).tobytes().split(bytes([SPACE]))
+        words = split_words(text)
         for a, b in zip(words, words[1:]):
             if b in often:
                 before[b].add(a)
@@ -194,7 +274,7 @@ def learn(toxic: list[str], clean: list[str]) -> ToxicityModel:
     for t in clean:
         in_clean.update(words_of(t))
     if not seen or not in_clean:
-        return ToxicityModel(np.zeros(1 << 20), 10.0 if seen else -10.0)
+        return ToxicityModel(np.zeros(0, np.uint64), np.zeros(0), 10.0 if seen else -10.0)
     # How much more often a word comes in toxic texts; one chance find counts little.
     margin = {w: np.log((n + 0.1) / (len(toxic) + 1)) - np.log((in_clean[w] + 1) / (len(clean) + 1))
               for w, n in seen.items()}
@@ -216,11 +296,13 @@ def learn(toxic: list[str], clean: list[str]) -> ToxicityModel:
         x = np.vstack([marks.embed(words + [v for v, _ in changed]), apart])
         y = np.r_[np.ones(len(count)), -np.ones(len(apart))]
         w = fit_svm(x, y, np.r_[count * (len(apart) / (4 * count.sum())), np.ones(len(apart))])
-        model = ToxicityModel(marks.table(w[:-1]), w[-1])
+        weights = marks.weights(w[:-1])
+        model = ToxicityModel(marks.used.keys, weights, w[-1])
 
-        def margins(words: list[bytes]) -> np.ndarray:
-            owner, index, weight = _word_features(words)
-            return np.bincount(owner, marks.table(w[:-1])[index] * weight, len(words)) + w[-1]
+        def margins(words: list[str]) -> np.ndarray:
+            owner, key, weight = _word_features(words)
+            known, place = marks.used.find(key)
+            return np.bincount(owner[known], weights[place] * weight[known], len(words)) + w[-1]
 
         if suspects:
             margin = dict(zip(suspects, margins(suspects)))

@@ -43,6 +43,25 @@ def test_toxicity_finds_altered_insults_and_leaves_clean_texts(labelled):
     assert model.scores([long, long + "snivelzak"]).round().tolist() == [0, 1]
 
 
+@pytest.mark.parametrize("alphabet, gap, insult, altered", [
+    ("абвгдежзиклмнопрстуфхц", " ", "блоргфаце", ["БЛОРГФАЦЕ!", "б л о р г ф а ц е", "блоргжфаце"]),
+    ("αβγδεζηθικλμνξοπρστυφχψω", " ", "σνιβελζακ", ["ΣΝΊΒΕΛΖΑΚ", "σ.ν.ι.β.ε.λ.ζ.α.κ"]),
+    ("ابتثجحخدذرزسشصضطظعغفقكلمنهوي", " ", "غرمبكز", ["غَرمبكز"]),
+    ("天地人山水火木金土日月星風雨花草東西南北", "", "笨蠢", ["，笨蠢！"]),
+    ("กขคงจฉชซญดตถทธนบปผพฟมยรลวส", "", "หฬฮอห", ["ก หฬฮอห"]),
+    ("abcdełżąśćńó", " ", "żłobgłów", ["ŻŁOBGŁÓW", "zlobglow"])])
+def test_toxicity_learns_insults_in_every_script(alphabet, gap, insult, altered):
+    rng = random.Random(6)  # the insults and all other words are random letters, made up for the test
+
+    def text(*more: str) -> str:
+        words = ["".join(rng.choices(alphabet, k=rng.randint(2, 7))) for _ in range(30)] + list(more)
+        return gap.join(rng.sample(words, len(words)))
+
+    model = toxicity.learn([text(insult) for _ in range(100)], [text() for _ in range(300)])
+    assert (model.scores([text(insult) for _ in range(50)] + altered) >= 0.5).all()
+    assert (model.scores([text() for _ in range(50)]) >= 0.5).mean() < 0.05
+
+
 def test_quality_separates_the_classes_and_scores_odd_texts(labelled):
     docs, labels = labelled
     model = quality.fit_quality(docs, labels.where("doc_id < 450"))
