@@ -20,18 +20,23 @@ import unicodedata
 from collections import Counter
 from collections.abc import Iterator
 from itertools import combinations
+from zlib import crc32
 
 import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from areatally.llm.labelled import labelled_sample
 from areatally.llm.scoring import with_scores
+from areatally.operators.ranking import materialize
 
 TEXTS_A_CLASS = 1500
 LONGEST_TRAINING_TEXT = 20_000
 LANDMARKS = 384
 CLEAN_WORDS = 6000
+COMMON_WORDS = 1000  # telling words that the machine itself is fitted to
+SETTLING_TURNS = 20
 ROUNDS = 3
 TELLING_RATIO = 30
 CONTEXTS = 5
@@ -251,22 +256,91 @@ class ToxicityModel:
         return 1 / (1 + np.exp(-4 * np.clip(margins - TOXIC_MARGIN, -50, 50)))
 
 
-def telling_words(toxic: list[str], seen: Counter, in_clean: Counter, ratio: float) -> set[str]:
+def word_counts(docs: DataFrame, labels: DataFrame) -> DataFrame:
+    """For each ``word`` of all labelled texts: how many ``toxic`` and ``clean`` ones hold it, and
+    after how many different words it comes in toxic ones (``contexts``). ``BLANK`` counts the texts."""
+    known = labels.where(F.col("toxic").isNotNull() & F.col("doc_id").isNotNull()).select(
+        "doc_id", F.col("toxic").cast("int").alias("label"))
+    rows = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text")).join(known, "doc_id")
+
+    def counted(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            seen, before = (Counter(), Counter()), set()
+            for text, label in zip(batch.text, batch.label):
+                words = split_words(text)
+                seen[label].update({BLANK, *words})
+                if label:
+                    before.update(zip(words, [BLANK, *words]))
+            clean, toxic = seen
+            yield pd.DataFrame([(w, toxic[w], clean[w], None) for w in toxic.keys() | clean.keys()]
+                               + [(w, 0, 0, crc32(b.encode())) for w, b in before],
+                               columns=["word", "toxic", "clean", "before"]).astype({"before": "Int64"})
+
+    found = rows.select("text", "label").mapInPandas(counted, "word string, toxic long, clean long, before long")
+    return found.groupBy("word").agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean"),
+                                     F.count_distinct("before").alias("contexts"))
+
+
+def telling_words(counts: DataFrame) -> dict[str, int]:
     """Words that come ``TELLING_RATIO`` times as often in toxic texts and after at least
-    ``CONTEXTS`` different words there. Copies of one text always repeat the same neighbours,
-    so its chance words don't count."""
-    often = {w for w, n in seen.items() if n >= CONTEXTS and n > TELLING_RATIO * ratio * (in_clean[w] + 0.1)}
-    before: dict[str, set[str]] = {w: set() for w in often}
-    for text in toxic:
-        words = split_words(text)
-        for a, b in zip(words, words[1:]):
-            if b in often:
-                before[b].add(a)
-    return {w for w, found in before.items() if len(found) >= CONTEXTS}
-
-
-def learn(toxic: list[str], clean: list[str]) -> ToxicityModel:
-    """Fit the model on texts of both classes. Without toxic or without clean
+    ``CONTEXTS`` different words there, with the number of those texts.
+
+    Copies of one text always repeat the same neighbours, so each different word before counts as
+    one sighting. There must be more of them than chance gives any word of the vocabulary.
+    """
+    counts = materialize(counts, "toxicity-words")
+    texts = counts.where(F.col("word") == BLANK).first()
+    if not texts or not texts.toxic or not texts.clean:
+        return {}
+    share, toxic, clean = texts.toxic / (texts.toxic + texts.clean), F.col("toxic"), F.col("clean")
+    sighting = F.log(toxic / (toxic + clean) / share) + F.when(
+        clean > 0, clean / toxic * F.log(clean / (toxic + clean) / (1 - share))).otherwise(0)
+    found = counts.where((F.col("word") != BLANK) & (F.col("contexts") >= CONTEXTS) & (toxic >= CONTEXTS)
+                         & (toxic > TELLING_RATIO * texts.toxic / texts.clean * (clean + 0.1))
+                         & (F.least("contexts", "toxic") * sighting > np.log(counts.count())))
+    return {r.word: r.toxic for r in found.select("word", "toxic").collect()}
+
+
+def settle(keys: np.ndarray, weights: np.ndarray, bias: float, toxic: list[str],
+           clean: list[str]) -> tuple[np.ndarray, np.ndarray]:
+    """Keys and weights with which all ``toxic`` words are found, the rare ones too.
+
+    Each word that the machine leaves too low gets a kernel term of its own. Clean words that
+    this lifts are lowered again in the same way, in turns.
+    """
+    own = np.unique(np.concatenate([keys, _word_features(toxic)[1]]))
+    all_weights = np.zeros(len(own))
+    all_weights[np.searchsorted(own, keys)] = weights
+    places = Keys(own)
+
+    def features(words: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        owner, key, weight = _word_features(words)
+        known, place = places.find(key)
+        order = np.argsort(owner[known], kind="stable")
+        return owner[known][order], place[order], weight[known][order]
+
+    sides = [(features(toxic), len(toxic), 1), (features(clean), len(clean), -1)]
+    owner, place, weight = sides[1][0]
+    at_first = np.bincount(owner, all_weights[place] * weight, len(clean)) + bias
+    limits = [np.full(len(toxic), 2 * TOXIC_MARGIN), np.maximum(at_first, 0)]
+    for _ in range(SETTLING_TURNS):
+        changed = False
+        for ((owner, place, weight), n, sign), limit in zip(sides, limits):
+            now = np.bincount(owner, all_weights[place] * weight, n) + bias
+            starts = np.searchsorted(owner, np.arange(n + 1))
+            for i in np.flatnonzero(sign * (limit - now) > 0.01):
+                at, w = place[starts[i]:starts[i + 1]], weight[starts[i]:starts[i + 1]]
+                step = limit[i] - bias - all_weights[at] @ w
+                if sign * step > 0:
+                    np.add.at(all_weights, at, step / (w @ w) * w)
+                    changed = True
+        if not changed:
+            break
+    return own, all_weights
+
+
+def learn(toxic: list[str], clean: list[str], telling: dict[str, int]) -> ToxicityModel:
+    """Fit the model on texts of both classes and on the telling words of all texts. Without toxic or without clean
     texts every text gets the same score, 0 or 1."""
     in_toxic, seen, in_clean = [words_of(t) for t in toxic], Counter(), Counter()
     for words in in_toxic:
@@ -284,12 +358,12 @@ def learn(toxic: list[str], clean: list[str]) -> ToxicityModel:
     suspects, all_clean = [w for w in ranked if margin[w] > 0], clean_words
     clean_words = clean_words[:CLEAN_WORDS]
     apart = marks.embed(clean_words)
-    telling = telling_words(toxic, seen, in_clean, len(toxic) / len(clean))
+    common = sorted(telling, key=lambda w: (-telling[w], w))[:COMMON_WORDS]
     for turn in range(ROUNDS):
         worst = Counter(max(ws, key=lambda w: (margin.get(w, -np.inf), w)) for ws in in_toxic if ws)
         if telling:  # a text without any word like those is probably labelled by mistake
             worst = Counter({w: n for w, n in worst.items() if turn and margin.get(w, -np.inf) > LIKELY_MARGIN})
-        worst.update({w: seen[w] - worst[w] for w in sorted(telling)})
+        worst.update({w: max(seen[w], 1) - worst[w] for w in common})
         words = list(worst)
         changed = [(v, worst[w] / (2 * len(w))) for w in words for v in altered(w) if v not in in_clean]
         count = np.array([worst[w] for w in words] + [c for _, c in changed], float)
@@ -312,16 +386,21 @@ def learn(toxic: list[str], clean: list[str]) -> ToxicityModel:
         if hard:
             clean_words = clean_words + hard
             apart = np.vstack([apart, marks.embed(hard)])
+    if telling:
+        forms = dict.fromkeys([*telling, *(v for w in telling for v in altered(w) if v not in in_clean)])
+        clean_words = [w for w in all_clean if w not in telling]
+        model = ToxicityModel(*settle(marks.used.keys, weights, w[-1], list(forms), clean_words), w[-1])
     return model
 
 
 def fit_toxicity(docs: DataFrame, labels: DataFrame) -> ToxicityModel:
-    """Learn from at most about ``TEXTS_A_CLASS`` texts a class (``labels.toxic``),
-    each of at most ``LONGEST_TRAINING_TEXT`` characters."""
+    """Learn from the word counts of all labelled texts (``labels.toxic``), and from about
+    ``TEXTS_A_CLASS`` texts a class, each of at most ``LONGEST_TRAINING_TEXT`` characters."""
     rows = labelled_sample(docs, labels, "toxic", TEXTS_A_CLASS, LONGEST_TRAINING_TEXT).select(
         "text", "label").collect()
     rows.sort()
-    return learn([r.text for r in rows if r.label == 1], [r.text for r in rows if r.label == 0])
+    return learn([r.text for r in rows if r.label == 1], [r.text for r in rows if r.label == 0],
+                 telling_words(word_counts(docs, labels)))
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel, score_col: str = "toxicity") -> DataFrame:

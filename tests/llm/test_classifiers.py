@@ -50,18 +50,35 @@ def test_toxicity_finds_altered_insults_and_leaves_clean_texts(labelled):
     ("天地人山水火木金土日月星風雨花草東西南北", "", "笨蠢", ["，笨蠢！"]),
     ("กขคงจฉชซญดตถทธนบปผพฟมยรลวส", "", "หฬฮอห", ["ก หฬฮอห"]),
     ("abcdełżąśćńó", " ", "żłobgłów", ["ŻŁOBGŁÓW", "zlobglow"])])
-def test_toxicity_learns_insults_in_every_script(alphabet, gap, insult, altered):
+def test_toxicity_learns_insults_in_every_script(spark, alphabet, gap, insult, altered):
     rng = random.Random(6)  # the insults and all other words are random letters, made up for the test
 
     def text(*more: str) -> str:
         words = ["".join(rng.choices(alphabet, k=rng.randint(2, 7))) for _ in range(30)] + list(more)
         return gap.join(rng.sample(words, len(words)))
 
-    model = toxicity.learn([text(insult) for _ in range(100)], [text() for _ in range(300)])
+    rows = [(i, text(*[insult] * (i < 100)), int(i < 100)) for i in range(400)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, toxic int")
+    model = toxicity.fit_toxicity(docs, docs)
     assert (model.scores([text(insult) for _ in range(50)] + altered) >= 0.5).all()
     assert (model.scores([text() for _ in range(50)]) >= 0.5).mean() < 0.05
 
 
+def test_toxicity_learns_rare_insults_from_all_labelled_texts(spark):
+    rng = random.Random(8)  # the insults are made up for the test
+    rare = ["quibbolt", "drazzfen", "wumpchik"]
+    rows = []
+    for i in range(16_000):
+        words, toxic = prose(rng, 12), i % 2
+        if toxic:
+            words.insert(rng.randint(1, 12), rare[i // 2 % 3] if i < 60 else rng.choice(INSULTS))
+        rows.append((i, " ".join(words), toxic))
+    docs = spark.createDataFrame(rows, "doc_id long, text string, toxic int")
+    model = toxicity.fit_toxicity(docs, docs)
+    assert (model.scores([f"the {w} and" for w in [*rare, *INSULTS, "quibxbolt"]]) >= 0.5).all()
+    assert (model.scores([*WORDS, " ".join(WORDS)]) < 0.5).all()
+
+
 def test_quality_separates_the_classes_and_scores_odd_texts(labelled):
     docs, labels = labelled
     model = quality.fit_quality(docs, labels.where("doc_id < 450"))
