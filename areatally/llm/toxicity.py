@@ -29,6 +29,7 @@ from pyspark.sql import functions as F
 
 from areatally.llm.labelled import labelled_sample
 from areatally.llm.scoring import with_scores
+from areatally.operators.joins import broadcast_if_small
 from areatally.operators.ranking import materialize
 
 TEXTS_A_CLASS = 1500
@@ -261,7 +262,7 @@ def word_counts(docs: DataFrame, labels: DataFrame) -> DataFrame:
     after how many different words it comes in toxic ones (``contexts``). ``BLANK`` counts the texts."""
     known = labels.where(F.col("toxic").isNotNull() & F.col("doc_id").isNotNull()).select(
         "doc_id", F.col("toxic").cast("int").alias("label"))
-    rows = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text")).join(known, "doc_id")
+    rows = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text")).join(broadcast_if_small(known), "doc_id")
 
     def counted(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
