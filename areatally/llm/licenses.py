@@ -20,10 +20,21 @@ EQUIVALENT = [("licence", "license"), ("sub license", "sublicense"), ("non infri
               ("copyright owner", "copyright holder"), ("https", "http"), ("share alike", "sharealike"),
               ("organisation", "organization"), ("under the terms of", "under")]
 
+# A copyright statement at the start of a line: sign, years and holder, up to the end of the sentence or line, or to
+# where a licence begins. Licences also have lines that start with "copyright" or with an item "(c)": those stay.
+SIGN = (r"(?:(?i:copyright)[ \t:,]*(?:(?i:\(c\)|by )|[©\d\[{<]|(?!(?i:holder|owner|notice|law|licen))\p{Lu})|©|"
+        r"(?i:\(c\))(?=[^\n.]*\b(?:19|20)\d\d\b|(?i:[ \t]*copyright)|[ \t]+(?:\p{Lu}[\p{L}.'-]*[ \t,]*){1,6}$))")
+BEGINNING = (r"(?i:all rights reserved|(?:licensed|released|distributed|available) under|permission is hereby|"
+             r"permission to use|redistribution and use|everyone is permitted|"
+             r"this (?:work|software|file|program|library) is)\b")
+SENTENCE_END = r"(?<!\b(?i:\p{L}|inc|ltd|co|corp|jr|sr|dr|st|al))\.(?=\s|$)"
+COPYRIGHT = (rf"(?m)^[^\p{{L}}\p{{N}}\n]*{SIGN}[^\n]*?(?:{SENTENCE_END}|$|(?=\b{BEGINNING}))"
+             r"(?:[ \t]*(?i:all rights reserved)\b\.?)?")
+
 
 def canonical_lines(text: Column) -> Column:
-    """The canonical form of each line that holds more than a copyright notice, as an array."""
-    plain = F.regexp_replace(F.lower(text), r"(?m)^\W*(copyright\b(?! holder)|\(c\)|©).*$", "")
+    """The canonical form of each line that holds more than a copyright statement, as an array."""
+    plain = F.lower(F.regexp_replace(text, COPYRIGHT, ""))
     plain = F.regexp_replace(plain, r"[^\p{L}\p{N}\n]+", " ")
     for spelling, same in EQUIVALENT:
         plain = F.replace(plain, F.lit(spelling), F.lit(same))

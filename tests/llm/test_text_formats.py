@@ -31,6 +31,19 @@ def test_every_known_text_finds_itself(spark):
     assert found.where("own = license_id").count() == len(TEXTS)
 
 
+def test_only_the_copyright_statement_is_passed_over(spark):
+    rows = ["Copyright 2020 Jane Doe. Licensed under the MIT License.",
+            "Copyright (c) 2020 Acme, Inc. and others " + " ".join(TEXTS["MIT"].split()),
+            "Длинная статья о реках.\n(c) 2020 Jane Doe\nLicensed under the MIT License.",
+            "\n\n© 2020 Jane Doe\nReleased under the MIT License\nprose",
+            "Copyright 2020 Jane Doe. A story follows.\nLicensed under the MIT License."]
+    docs = spark.createDataFrame(list(enumerate(rows)), "doc_id long, text string")
+    found = licenses.scan_licenses(docs, licenses.known_licenses(spark)).collect()
+    assert {(r.doc_id, r.unit, r.line, r.license_id) for r in found} == {
+        (0, "text", 0, "MIT"), (1, "text", 0, "MIT"), (2, "line", 3, "MIT"), (3, "line", 4, "MIT"),
+        (4, "line", 2, "MIT")}
+
+
 def test_archives_hold_each_payload_once(spark, scratch):
     big, small = "<p>é</p>" * 300, "x" * 999
     rows = [(1, "http://a/ b\n", big), (7, None, big), (3, "u", big), (4, "u", small), (5, "u", small), (6, "u", None),
