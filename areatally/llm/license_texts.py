@@ -90,3 +90,66 @@ NAMES = {
 }
 OPENINGS = ["Licensed under", "This work is licensed under", "This software is licensed under",
             "This file is licensed under", "Released under", "Distributed under", "Available under"]
+
+# Long licences by the SHA-256 of their canonical form: whole and up to the end of the terms, with line breaks as
+# published, with a line for each paragraph, and as a single line, where these forms differ.
+DIGESTS = {
+    "Apache-2.0": [
+        "04e64e0427d80fdde16fa8415931bf2c09bc943f13ec322a09df188bf23a3543",
+        "ef36af97727268b60fb709836c24580bed9887f649dba6f0fd9ef4b18232fd25",
+        "119e2da0e9ec849d113a40405b338c1bbbd2ef9194c22bf2740fa4e195411c40",
+    ],
+    "CC0-1.0": [
+        "cccf7894e1b9f4ba9f97728bf0c5baf9e07bc2ac93da7a51556451b1fb2b868e",
+    ],
+    "GPL-1.0": [
+        "062d5636b81ece8abeea617ff358cb510f4b6483536b57d9049727dcc5a61e46",
+        "573811d645c8176309df733b30dda3bcf8b1a08402b960dec401c0a97098a444",
+        "0854415c904dc63ac0702cf552953c7b8841e4528ee322b4880401123cfd1564",
+        "2a7f11d850b1e41bb79c44d1553819b7dde414ca513c1ffbc9ef98edf3f3af0e",
+        "a93249c56dca3715e6e9567c4e607ae91782a6b207524ade0f45416d38cacec9",
+        "24a682b4c018c6cce170c133702e37ec8ded9e0e90b1dc4fbff2b36aabd415e3",
+    ],
+    "GPL-2.0": [
+        "2ad6582711194ff56e49775a18c48939901a9137aa421b21aed82faed785ba10",
+        "96b44a0eb81ddbf8d1c947c27c06d22908eca0464123316e89fa154d12a8f238",
+        "28a6ac534e97a0a72d7b05121c481ecd451e9206ad96c09fa623b4fcee5c0bf5",
+        "ce88a2a76da6203b1fdad5d182c1c331eab58c8d6d78cfbb5fde7c4ea1a22fd7",
+        "a80a6b39d928d8c6e89bfcf5f80d45f0f8e4c12e3182263c4f01283fac98140a",
+        "79f39e3acd4fc1eacba01c922580401832d481e43f5cb1cc91800402111537b4",
+    ],
+    "GPL-3.0": [
+        "3ca54b353a5afcee1de5c126a5af10cbe71a4e7a470d6ebf93c7275cff691c29",
+        "3128fb6f58ed080e105c2bd263eff838794e5431c1e01d55c6f12e851f0fc7ec",
+        "f1ac2827497cdc663c7f36349fc791db4d72702ba74e1c7522947a95b97cdb1f",
+        "941183d2b0ea0b20aadc96a7f7acff5f699780fe52f9c0793de10f8ec6cd9fb3",
+        "51c55b9f75159048d08fed0f78e31dcb883e28b21a7e4bb35b71180629252aa5",
+    ],
+    "LGPL-2.0": [
+        "26a71ef2586f610c8ce355a49ba7f10607de6ae4cb37b70cf21dd1e37443d9c9",
+        "1bb23c95ac41567e7f9e829b8661420f1c9077bb0f87a476f3ef1d1b05871e36",
+        "1b3506459409e4c75a9f983ef4bb72b0bd089187b3c3b978fc6d005ea784ef65",
+        "9374f7d6021f58971bb03be0c59d52959dba5d6b58e05552e7ed01dda23008e9",
+        "f0899934ff42cdab33ccdbdaf61746e827e685b39493999519d595eca52ec426",
+        "51ff40bbc9a65c70075b8d9a6e7a1db79918f21082de121b7b49748b254770aa",
+    ],
+    "LGPL-2.1": [
+        "17c738e47a36e3a3f260dd030a4f02a6c0612e1e0cb4984500718845eb0de298",
+        "00f34a9909bbbe97c076dca1ef755920b7b3b7d39f12bdcab13d0a33b5afca65",
+        "60e8e627ed2461e581a8eeb9609e03337b18323977db36b55e28ff1b3bb51247",
+        "0a2e4397c5b22cbae18ca20eac7955fb246ae53d97162ee2db214ebeda824b52",
+        "bc030970dbf62c5ddb6f5f50f8c6ec1dd55299d797d985f26bdf41e20fc84728",
+        "6f56b05583a656cbeefafda0b1c75a06c5198ba3688cf21c4e7a3d34ef865981",
+    ],
+    "LGPL-3.0": [
+        "7c04e7df01661f65a74c3ae8e9b322e5bd9a494a064336820688ca5e6371208f",
+        "3feeb7bb6c671eeade4194fcf981d6cf756b1c34f152e65c45692653f5280a1a",
+    ],
+    "MPL-1.1": [
+        "3d6082245034e3914b51e1a4cc851e058abba88c8beb10199c42b61fffcbdc42",
+        "6a213b5e2395f31668d14b72152ef2b95ae7caa7524194449718938d8e899335",
+    ],
+    "MPL-2.0": [
+        "b685d9a82170d2f80ca023c344129e07b8e1582c1939778ee63c5a3d96a576ad",
+    ],
+}

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from areatally.llm.license_texts import NAMES, OPENINGS, TEXTS
+from areatally.llm.license_texts import DIGESTS, NAMES, OPENINGS, TEXTS
 from areatally.operators.joins import broadcast_if_small
 
 # Spellings that mean the same, as they read once punctuation is gone.
@@ -50,10 +50,13 @@ def whole(lines: Column) -> Column:
 
 
 def known_licenses(spark: SparkSession) -> DataFrame:
-    """Rows (``license_id``, ``text``): short licences in full, and notices that name a licence."""
+    """Rows (``license_id``, ``text``, ``digest``): short licences in full, notices that name a
+    licence, and long licences by the digest of their canonical form alone."""
     notices = [(i, f"{opening} {name}.") for i, names in NAMES.items() for name in names
                for opening in OPENINGS]
-    return spark.createDataFrame([*TEXTS.items(), *notices], "license_id string, text string")
+    long = [(i, None, digest) for i, digests in DIGESTS.items() for digest in digests]
+    return spark.createDataFrame([*((i, text, None) for i, text in [*TEXTS.items(), *notices]), *long],
+                                 "license_id string, text string, digest string")
 
 
 def scan_licenses(docs: DataFrame, known: DataFrame) -> DataFrame:
@@ -64,7 +67,9 @@ def scan_licenses(docs: DataFrame, known: DataFrame) -> DataFrame:
     matches as a text only. Null and empty texts match nothing, repeated rows match
     repeatedly, and known texts that are equal in canonical form all match.
     """
-    digests = known.select("license_id", F.sha2(whole(canonical_lines(F.col("text"))), 256).alias("digest"))
+    digest = F.sha2(whole(canonical_lines(F.col("text"))), 256)
+    digests = known.select("license_id", (F.coalesce("digest", digest) if "digest" in known.columns else digest)
+                           .alias("digest"))
     lines = docs.select(F.col("doc_id").cast("long"), canonical_lines(F.col("text")).alias("_lines"))
     units = F.concat(F.array(whole(F.col("_lines"))),
                      F.when(F.size(F.filter("_lines", lambda x: x != "")) > 1, F.col("_lines"))

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import gzip
 import hashlib
+from pathlib import Path
 
 import pytest
 
@@ -31,6 +32,20 @@ def test_every_known_text_finds_itself(spark):
     assert found.where("own = license_id").count() == len(TEXTS)
 
 
+@pytest.mark.parametrize("name, license_id", [
+    ("Apache-2.0", "Apache-2.0"), ("GPL-2", "GPL-2.0"), ("GPL-3", "GPL-3.0"), ("LGPL-2.1", "LGPL-2.1"),
+    ("LGPL-3", "LGPL-3.0"), ("MPL-2.0", "MPL-2.0"), ("CC0-1.0", "CC0-1.0")])
+def test_full_texts_of_long_licences_match(spark, name, license_id):
+    path = Path("/usr/share/common-licenses", name)
+    if not path.exists():
+        pytest.skip("this system has no copy of the licence")
+    text = path.read_text()
+    docs = spark.createDataFrame([(1, text), (2, " ".join(text.split())), (3, text + "\nmore")],
+                                 "doc_id long, text string")
+    found = licenses.scan_licenses(docs, licenses.known_licenses(spark)).where("unit = 'text'").collect()
+    assert {(r.doc_id, r.license_id) for r in found} == {(1, license_id), (2, license_id)}
+
+
 def test_only_the_copyright_statement_is_passed_over(spark):
     rows = ["Copyright 2020 Jane Doe. Licensed under the MIT License.",
             "Copyright (c) 2020 Acme, Inc. and others " + " ".join(TEXTS["MIT"].split()),
