@@ -32,3 +32,11 @@ def test_stages_take_effect_and_keep_columns(spark, scratch):
     assert not [i for i in kept[2] if 1000 <= i < 2000]
     packed = corpus_pipeline.run(spark, scratch)
     assert {r.doc_id for r in packed.select("doc_id").collect()} == kept[2]
+
+
+def test_rows_that_share_an_id_stay_once_and_rows_without_one_all_stay(spark, scratch):
+    rng = random.Random(3)
+    rows = [(i, " ".join(w + str(rng.randint(0, 30)) for w in prose(rng, 60))) for i in range(20)]
+    docs = spark.createDataFrame([*rows, *rows[:5], (None, rows[7][1]), (None, rows[7][1])], "doc_id long, text string")
+    kept = [r.doc_id for r in corpus_pipeline.drop_near_copies(spark, docs, scratch).collect()]
+    assert sorted(i for i in kept if i is not None) == list(range(20)) and kept.count(None) == 2
