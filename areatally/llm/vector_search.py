@@ -1,7 +1,7 @@
 """Exact top-k search by inner product over integer vectors.
 
 Queries and candidates meet in blocks of bounded size. Each block pair builds a
-cover tree over both sides and traverses them together. For points within
+cover tree over each side, and each leaf of the queries' tree walks the candidates' tree. For points within
 ``r`` and ``s`` of centres ``p`` and ``q`` no inner product exceeds ``p.q + |p| s + |q| r +
 r s``. A pair of nodes is left out once that is below the worst k-th score of its
 queries.
