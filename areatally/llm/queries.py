@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from areatally.llm import (byte_bpe, licenses, packing, quality, simhash, toxicity, vector_dedup,
+from areatally.llm import (byte_bpe, language, licenses, packing, quality, simhash, toxicity, vector_dedup,
                            vector_search, warc)
 from areatally.llm.labelled import is_held_out
 
@@ -89,3 +89,12 @@ def scan_document_licenses(spark: SparkSession, folder: str) -> DataFrame:
 def archive_pages(spark: SparkSession, folder: str) -> DataFrame:
     """All pages, written to WARC archives and read back."""
     return warc.archive_round_trip(_table(spark, folder, "pages"))
+
+
+def identify_document_languages(spark: SparkSession, folder: str) -> DataFrame:
+    """The language of every document, by a model that has not seen the held-out third of them."""
+    docs = _table(spark, folder, "documents").select("doc_id", "text", "lang")
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 3 == 1
+    model = language.fit_languages(docs.where(~held_out))
+    return language.identify_languages(docs, model).select(
+        F.col("doc_id").cast("long"), held_out.alias("held_out"), "lang_pred", "score")
