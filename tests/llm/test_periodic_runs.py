@@ -16,8 +16,8 @@ def plain_runs(words: list[str]) -> list[dict]:
             while end < n - period and words[end] == words[end + period]:
                 end += 1
             last = end + period
-            has_smaller = any(words[start:last - d] == words[start + d:last] for d in range(1, period))
-            if last - start >= max(MIN_WORDS, MIN_REPEATS * period) and not has_smaller:
+            if last - start >= max(MIN_WORDS, MIN_REPEATS * period) and not any(
+                    words[start:last - d] == words[start + d:last] for d in range(1, period)):
                 out.append({"start": start, "length": last - start, "period": period})
             start = max(end, start + 1)
     return sorted(out, key=lambda r: (r["start"], r["period"]))
