@@ -99,9 +99,28 @@ DIGESTS = {
         "ef36af97727268b60fb709836c24580bed9887f649dba6f0fd9ef4b18232fd25",
         "119e2da0e9ec849d113a40405b338c1bbbd2ef9194c22bf2740fa4e195411c40",
     ],
+    "Artistic-1.0-Perl": [
+        "08f1dc258c8f9e175155356aa1dd0dead8cfdec586bc1bb4c8b1452699a91702",
+    ],
     "CC0-1.0": [
         "cccf7894e1b9f4ba9f97728bf0c5baf9e07bc2ac93da7a51556451b1fb2b868e",
     ],
+    "GFDL-1.2": [
+        "caa240b11251e8d40f3c25dc9aa846c786f8d46b5e59229e8e7204ac9a6358e1",
+        "86da1088c8bc7551316e0b9767a9c0071ed28f28432caacd6743196e7062ed2d",
+        "6fedbfaadeb6d775fb9eca663fa45079b3ad0b9cca900bfe6a667f9675a995a8",
+        "f0e56d16ae14e0e9b2cf7b4ba32e0449844bbc2ca4ac8f40ea5c63951fea2795",
+        "87b4cdfa6a519e5c7bbe8e5c5ebb9b207847e2ab7e421d228e59ce5427a2cca3",
+        "7bb70ae500f84e3b5649b38867726acb9187bb79bd6ec7e2b682c0e0f417ee99",
+    ],
+    "GFDL-1.3": [
+        "53f9d61a18bffcc1efaccf367bd38b24685d6b289d3a96af00a876ce7f9ca8e0",
+        "faf6210b2c24abacaf6cd47a5cf2996e069ecc4f3f941d5ae3bcb65391982ed7",
+        "bbaf3d1e8c42b56153fb6f19428dc6abbc43b41dcd3925a909ed30478ed979fe",
+        "c15cd9138aba6fdfdd964af7a6392b00359d9088232fedb44216a9f0e4a9291a",
+        "3ccef852676661d4ac7f9a77f23d8633c607bd0d7d2a7a772f87a061ef453682",
+        "d092918664318bd41ef78adc5dd1b345224aa2f6528faffbbcd0704032f225d1",
+    ],
     "GPL-1.0": [
         "062d5636b81ece8abeea617ff358cb510f4b6483536b57d9049727dcc5a61e46",
         "573811d645c8176309df733b30dda3bcf8b1a08402b960dec401c0a97098a444",

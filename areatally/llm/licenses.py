@@ -23,7 +23,7 @@ EQUIVALENT = [("licence", "license"), ("sub license", "sublicense"), ("non infri
 # A copyright statement at the start of a line: sign, years and holder, up to the end of the sentence or line, or to
 # where a licence begins. Licences also have lines that start with "copyright" or with an item "(c)": those stay.
 SIGN = (r"(?:(?i:copyright)[ \t:,]*(?:(?i:\(c\)|by )|[©\d\[{<]|(?!(?i:holder|owner|notice|law|licen))\p{Lu})|©|"
-        r"(?i:\(c\))(?=[^\n.]*\b(?:19|20)\d\d\b|(?i:[ \t]*copyright)|[ \t]+(?:\p{Lu}[\p{L}.'-]*[ \t,]*){1,6}$))")
+        r"(?i:\(c\))(?=[^\n.]*\b(?:19|20)\d\d\b|(?i:[ \t]*copyright)|[ \t]+(?:\p{Lu}[\p{L}.'-]*+[ \t,]*+){1,6}+$))")
 BEGINNING = (r"(?i:all rights reserved|(?:licensed|released|distributed|available) under|permission is hereby|"
              r"permission to use|redistribution and use|everyone is permitted|"
              r"this (?:work|software|file|program|library) is)\b")
