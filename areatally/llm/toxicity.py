@@ -29,10 +29,11 @@ from pyspark.sql import functions as F
 
 from areatally.llm.labelled import labelled_sample
 from areatally.llm.scoring import with_scores
-from areatally.operators.joins import broadcast_if_small
 from areatally.operators.ranking import materialize
 
 TEXTS_A_CLASS = 1500
+COUNTED_TEXTS_A_CLASS = 100_000
+TELLING_WORDS = 2000
 LONGEST_TRAINING_TEXT = 20_000
 LANDMARKS = 384
 CLEAN_WORDS = 6000
@@ -258,11 +259,10 @@ class ToxicityModel:
 
 
 def word_counts(docs: DataFrame, labels: DataFrame) -> DataFrame:
-    """For each ``word`` of all labelled texts: how many ``toxic`` and ``clean`` ones hold it, and
-    after how many different words it comes in toxic ones (``contexts``). ``BLANK`` counts the texts."""
-    known = labels.where(F.col("toxic").isNotNull() & F.col("doc_id").isNotNull()).select(
-        "doc_id", F.col("toxic").cast("int").alias("label"))
-    rows = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text")).join(broadcast_if_small(known), "doc_id")
+    """For each ``word`` of about ``COUNTED_TEXTS_A_CLASS`` labelled texts a class: how many ``toxic`` and ``clean``
+    ones hold it, and after how many different words it comes in toxic ones (``contexts``). ``BLANK`` counts
+    the texts. The plan is the same however many labels there are: texts are never shuffled."""
+    rows = labelled_sample(docs, labels, "toxic", COUNTED_TEXTS_A_CLASS)
 
     def counted(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
@@ -283,8 +283,8 @@ def word_counts(docs: DataFrame, labels: DataFrame) -> DataFrame:
 
 
 def telling_words(counts: DataFrame) -> dict[str, int]:
-    """Words that come ``TELLING_RATIO`` times as often in toxic texts and after at least
-    ``CONTEXTS`` different words there, with the number of those texts.
+    """The ``TELLING_WORDS`` most frequent words that come ``TELLING_RATIO`` times as often in toxic texts and after
+    at least ``CONTEXTS`` different words there, with the number of those texts.
 
     Copies of one text always repeat the same neighbours, so each different word before counts as
     one sighting. There must be more of them than chance gives any word of the vocabulary.
@@ -299,7 +299,8 @@ def telling_words(counts: DataFrame) -> dict[str, int]:
     found = counts.where((F.col("word") != BLANK) & (F.col("contexts") >= CONTEXTS) & (toxic >= CONTEXTS)
                          & (toxic > TELLING_RATIO * texts.toxic / texts.clean * (clean + 0.1))
                          & (F.least("contexts", "toxic") * sighting > np.log(counts.count())))
-    return {r.word: r.toxic for r in found.select("word", "toxic").collect()}
+    most = found.select("word", "toxic").orderBy(F.desc("toxic"), "word").limit(TELLING_WORDS)
+    return {r.word: r.toxic for r in most.collect()}
 
 
 def settle(keys: np.ndarray, weights: np.ndarray, bias: float, toxic: list[str],
@@ -395,7 +396,7 @@ def learn(toxic: list[str], clean: list[str], telling: dict[str, int]) -> Toxici
 
 
 def fit_toxicity(docs: DataFrame, labels: DataFrame) -> ToxicityModel:
-    """Learn from the word counts of all labelled texts (``labels.toxic``), and from about
+    """Learn from the word counts of a large sample of labelled texts (``labels.toxic``), and from about
     ``TEXTS_A_CLASS`` texts a class, each of at most ``LONGEST_TRAINING_TEXT`` characters."""
     rows = labelled_sample(docs, labels, "toxic", TEXTS_A_CLASS, LONGEST_TRAINING_TEXT).select(
         "text", "label").collect()
