@@ -177,14 +177,16 @@ def encode_texts(docs: DataFrame, codec: Codec, id_col: str = "doc_id",
     short = (rows.where(size <= CHUNK_CHARS)
              .mapInArrow(whole, f"_id {kind}, ids binary"))
     chunk = F.explode(F.sequence(F.lit(0), F.floor((size - 1) / CHUNK_CHARS).cast("int")))
+    # Ids travel as text, since pandas rounds large numbers when some are null.
     windows = (rows.where(size > CHUNK_CHARS)
-               .select("_id", F.xxhash64("_text").alias("_hash"), size.alias("_size"), "_text",
+               .select(F.col("_id").cast("string"), F.xxhash64("_text").alias("_hash"), size.alias("_size"), "_text",
                        chunk.alias("_chunk"))
                .withColumn("_window", F.substring("_text", F.col("_chunk") * CHUNK_CHARS + 1,
                                                   F.lit(CHUNK_CHARS + OVERLAP_CHARS)))
                .drop("_text").repartition("_id", "_hash", "_chunk"))
-    long = (windows.mapInPandas(parts, f"_id {kind}, _hash bigint, _chunk int, {CHUNK_FIELDS}")
-            .groupBy("_id", "_hash").applyInPandas(joined, f"_id {kind}, ids binary"))
+    long = (windows.mapInPandas(parts, f"_id string, _hash bigint, _chunk int, {CHUNK_FIELDS}")
+            .groupBy("_id", "_hash").applyInPandas(joined, "_id string, ids binary")
+            .select(F.col("_id").cast(kind), "ids"))
     return short.unionByName(long).withColumnRenamed("_id", id_col)
 
 

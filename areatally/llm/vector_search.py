@@ -74,13 +74,13 @@ def top_k_inner_product(queries: DataFrame, candidates: DataFrame, k: int = 10)
     Both sides hold ``vec_id`` and ``vector`` (array of long, of one length in each
     row). Returns ``query_id``, ``rank`` (from 1), ``vec_id`` and ``score``. Ties
     go to the smaller ``vec_id``; a query never finds its own ``vec_id``; with
-    fewer candidates than ``k`` all are returned. Null and empty vectors take no part,
+    fewer candidates than ``k`` all are returned. Null and empty vectors and rows without ``vec_id`` take no part,
     rows that repeat a ``vec_id`` count once, and vectors of different lengths
     don't meet. Scores must fit 64 bits.
     """
     sides = []
     for df in (queries, candidates):
-        sides.append(materialize(df.where(F.col("vector").isNotNull() & (F.size("vector") > 0))
+        sides.append(materialize(df.where(F.col("vec_id").isNotNull() & (F.size("vector") > 0))
                                  .select("vec_id", "vector", F.size("vector").alias("_dim")),
                                  "search-vectors"))
     asked, offered = sides

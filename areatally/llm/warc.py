@@ -106,7 +106,7 @@ def write_archives(pages: DataFrame, folder: str, url_col: str = "url",
                    payload_col: str = "html") -> DataFrame:
     """Write a record for each row of ``pages`` to ``*.warc.gz`` files in ``folder``.
 
-    Null payloads are empty, null URLs ``about:blank``. Of pages with equal payloads of
+    Null payloads are empty, null URLs ``about:blank``; rows without ``page_id`` are left out. Of pages with equal payloads of
     at least ``REVISIT_FROM_BYTES`` the one with the largest ``page_id`` is stored, the
     others refer to it; a repeated row of that page is stored again. ``folder`` must be
     reachable from every executor by pyarrow's file systems. Returns the files that
@@ -114,7 +114,8 @@ def write_archives(pages: DataFrame, folder: str, url_col: str = "url",
     twice may leave others.
     """
     payload = F.coalesce(F.encode(payload_col, "UTF-8"), F.lit(b""))
-    rows = pages.select("page_id", F.col(url_col).alias("url"), payload.alias("payload"))
+    rows = pages.where(F.col("page_id").isNotNull()).select(
+        "page_id", F.col(url_col).alias("url"), payload.alias("payload"))
     rows = rows.withColumn("digest", F.sha1("payload"))
     large = F.octet_length("payload") >= REVISIT_FROM_BYTES
     copied = (rows.where(large).groupBy("digest")

@@ -65,3 +65,9 @@ def test_repeated_rows_and_empty_tables(spark, codec, small_chunks):
     assert sorted(r.doc_id for r in rows) == [1, 1, 6, 6]
     assert {bytes(r.ids) for r in rows if r.doc_id == 6} == {codec.encode(TEXTS[6])}
     assert byte_bpe.encoding_digests(docs.limit(0), codec).count() == 0
+
+
+def test_large_ids_stay_exact_beside_null_ones(spark, codec, small_chunks):
+    big = 2**60 + 1
+    docs = spark.createDataFrame([(big, TEXTS[6], ""), (None, TEXTS[7], ""), (big + 1, "a", "")], SCHEMA).coalesce(1)
+    assert {r.doc_id for r in byte_bpe.encode_texts(docs, codec).collect()} == {big, None, big + 1}

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import gzip
 import hashlib
+import time
 from pathlib import Path
 
 import pytest
@@ -34,7 +35,8 @@ def test_every_known_text_finds_itself(spark):
 
 @pytest.mark.parametrize("name, license_id", [
     ("Apache-2.0", "Apache-2.0"), ("GPL-2", "GPL-2.0"), ("GPL-3", "GPL-3.0"), ("LGPL-2.1", "LGPL-2.1"),
-    ("LGPL-3", "LGPL-3.0"), ("MPL-2.0", "MPL-2.0"), ("CC0-1.0", "CC0-1.0")])
+    ("LGPL-3", "LGPL-3.0"), ("MPL-2.0", "MPL-2.0"), ("CC0-1.0", "CC0-1.0"),
+    ("Artistic", "Artistic-1.0-Perl"), ("GFDL-1.2", "GFDL-1.2"), ("GFDL-1.3", "GFDL-1.3")])
 def test_full_texts_of_long_licences_match(spark, name, license_id):
     path = Path("/usr/share/common-licenses", name)
     if not path.exists():
@@ -46,6 +48,16 @@ def test_full_texts_of_long_licences_match(spark, name, license_id):
     assert {(r.doc_id, r.license_id) for r in found} == {(1, license_id), (2, license_id)}
 
 
+def test_lines_that_nearly_are_copyright_statements_take_no_time(spark):
+    known = licenses.known_licenses(spark)
+    lines = ["(c) " + "A" * 10_000 + "1", "(c) " + "A " * 10_000 + "1", "(c) " * 3000, "copyright " * 3000]
+    docs = spark.createDataFrame(list(enumerate(lines)), "doc_id long, text string")
+    licenses.scan_licenses(docs.limit(0), known).count()
+    start = time.monotonic()
+    assert licenses.scan_licenses(docs, known).count() == 0
+    assert time.monotonic() - start < 20
+
+
 def test_only_the_copyright_statement_is_passed_over(spark):
     rows = ["Copyright 2020 Jane Doe. Licensed under the MIT License.",
             "Copyright (c) 2020 Acme, Inc. and others " + " ".join(TEXTS["MIT"].split()),
@@ -63,7 +75,8 @@ def test_archives_hold_each_payload_once(spark, scratch):
     big, small = "<p>é</p>" * 300, "x" * 999
     rows = [(1, "http://a/ b\n", big), (7, None, big), (3, "u", big), (4, "u", small), (5, "u", small), (6, "u", None),
             (8, "u", ""), (-2, "u", big + "\r\n\r\n")]
-    pages = spark.createDataFrame([(*r, "x") for r in rows], "page_id long, url string, html string, digest string")
+    pages = spark.createDataFrame([(*r, "x") for r in [*rows, (None, "u", big)]],
+                                  "page_id long, url string, html string, digest string")
     files = warc.write_archives(pages, scratch + "/archives")
     got = {r.page_id: r for r in warc.read_archives(spark, scratch + "/archives", files).collect()}
     assert {i: r.refers_to for i, r in got.items()} == {1: 7, 3: 7, 7: None, 4: None, 5: None, 6: None, 8: None, -2: None}

@@ -62,6 +62,7 @@ def test_best_candidates_equal_a_full_sort(table, monkeypatch, block):
     monkeypatch.setattr(vector_search, "CANDIDATES_A_BLOCK", block)
     monkeypatch.setattr(vector_search, "QUERIES_A_BLOCK", block // 10)
     vectors = vector_search.quantised(table)
+    vectors = vectors.union(vectors.limit(9).selectExpr("CAST(NULL AS long)", "vector"))
     found = vector_search.top_k_inner_product(vectors.where("vec_id % 20 = 0"), vectors, 7).collect()
     whole = {i: np.floor(1024 * v.astype(float)).astype(int) for i, v in made_vectors().items()}
     whole[9007] = np.full(8, 1024)
