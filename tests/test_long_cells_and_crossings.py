@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from areatally.functions.cells import count_value
-from areatally.kernels.union_strips import crossing_cuts
+from areatally.kernels.union_tiles import crossing_cuts
 from areatally.operators.spatial import hotspot_period_trend
 from areatally.operators.statewide import seasonality_matrix
 from areatally.operators.union_area import dissolved_centroid

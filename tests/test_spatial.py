@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import random
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -242,3 +243,58 @@ def test_area_persistence_of_moved_rectangles(spark):
     got = {r.layer: tuple(r)[3:] for r in area_persistence(spark.createDataFrame(rows, SHAPES_SCHEMA)).collect()}
     assert got == {"Theft_2025_Q1": pytest.approx((23, 32, 17, 17 / 32)), "Fraud_2025_Q1": (3, pytest.approx(32), 0, 0),
                    "Theft_2025_Q2": (0, pytest.approx(23), 0, 0), "Theft_2025_Q3": (0, 0, 0, None)}
+
+
+def _slanted(n, seed, size=1.0):
+    """Random polygons of five slanted edges around random places, some with crossing edges."""
+    rnd = random.Random(seed)
+    rows = []
+    for rec in range(n):
+        x, y = rnd.random() * 4, rnd.random() * 3
+        points = [[x + rnd.uniform(-size, size), y + rnd.uniform(-size, size)] for _ in range(5)]
+        rows.append(("Arson_2025_Q1", rec, 5, [0], [*points, points[0]], {}))
+    return rows
+
+
+def _scanned_area(rows, lines=20_000):
+    """Area and centroid of the union by the midpoint rule over vertical lines."""
+    rings = np.array([r[4] for r in rows])
+    lo, hi = rings[:, :, 0].min(), rings[:, :, 0].max()
+    step = (hi - lo) / lines
+    area = mx = my = 0.0
+    for x in lo + (np.arange(lines) + 0.5) * step:
+        (x0, y0), (x1, y1) = rings[:, :-1].T.swapaxes(1, 2), rings[:, 1:].T.swapaxes(1, 2)
+        on = (np.minimum(x0, x1) <= x) & (x < np.maximum(x0, x1))
+        y = np.sort(np.where(on, y0 + (y1 - y0) / np.where(on, x1 - x0, 1) * (x - x0), np.inf), axis=1)
+        reached = -np.inf
+        for a, b in sorted((a, b) for k in (0, 2) for a, b in y[:, k:k + 2] if np.isfinite(b)):
+            a = max(a, reached)
+            if b > a:
+                area, mx, my, reached = area + b - a, mx + x * (b - a), my + (b * b - a * a) / 2, b
+    return area * step, mx / area, my / area
+
+
+@pytest.mark.parametrize("tile_limit", [12, 2000])
+def test_union_of_slanted_polygons_is_the_same_in_tiles_of_any_size(spark, monkeypatch, tile_limit):
+    import areatally.operators.union_area as union_area
+    monkeypatch.setattr(union_area, "PIECES_PER_GROUP", tile_limit)
+    monkeypatch.setattr(union_area, "PIECES_PER_TILE", min(tile_limit, 64))
+    rows = _slanted(60, 5)
+    got = dissolved_centroid(spark.createDataFrame(rows, SHAPES_SCHEMA)).collect()[0]
+    assert (got.area, got.centroid_lon, got.centroid_lat) == pytest.approx(_scanned_area(rows), rel=2e-6)
+
+
+def test_groups_stay_bounded_as_records_pile_up(spark, monkeypatch):
+    """Many records over one place: the tiles inside them need one record each."""
+    import areatally.operators.union_area as union_area
+    monkeypatch.setattr(union_area, "PIECES_PER_GROUP", 100)
+    monkeypatch.setattr(union_area, "PIECES_PER_TILE", 8)
+    most = []
+    for n in (300, 1200):
+        rows = [("Arson_2025_Q1", i, 5, [0], _rect(i / n, i / n, 5.0, 5.0), {}) for i in range(n)]
+        shapes = spark.createDataFrame(rows, SHAPES_SCHEMA)
+        tiles = union_area.edge_tiles(union_area.ring_edges(split_rings(shapes)), F.lit(0)).count()
+        most.append(tiles.agg(F.max("count")).first()[0])
+    assert max(most) <= 100
+    # A staircase of equal squares: one square, and an L of two thin strips for each further one.
+    assert dissolved_centroid(shapes).first().area == pytest.approx(25 + (n - 1) * (10 / n - 1 / n**2), rel=1e-9)
