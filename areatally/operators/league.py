@@ -66,6 +66,24 @@ def area_index(yearly: DataFrame, year=None, has_prior=None) -> DataFrame:
     return ranked.select(*INDEX_COLUMNS)
 
 
+def area_indexes(yearly: DataFrame, key: str) -> DataFrame:
+    """:func:`area_index` of the latest year for each ``key`` at once, each over its own rows of ``yearly``."""
+    latest = (yearly.groupBy(key).agg(F.max("year").alias("_latest"), F.collect_set("year").alias("_years"))
+              .select(key, "_latest", F.array_contains("_years", F.col("_latest") - 1).alias("_has_prior")))
+    of_year = F.col("year") == F.col("_latest")
+    base = (
+        yearly.join(latest, key).groupBy(key, "area", "_latest", "_has_prior")
+        .agg(F.sum(F.when(of_year, F.col("incidents")).otherwise(0)).alias("incidents"),
+             F.sum(F.when(F.col("year") == F.col("_latest") - 1, F.col("incidents")).otherwise(0)).alias("_prior"),
+             _top_pick(of_year).alias("_top"))
+        .select(key, "area", F.col("_latest").cast("int").alias("year"), F.col("incidents").cast("bigint"),
+                F.when(F.col("_has_prior"), F.col("_prior")).cast("bigint").alias("prior_incidents"),
+                F.col("_top.category").alias("top_category"),
+                (-F.col("_top.neg")).cast("bigint").alias("top_category_incidents")))
+    ranked = position_by(_with_change(base), [F.col("incidents").desc(), F.col("area")], partition_by=[key])
+    return ranked.select(key, *INDEX_COLUMNS)
+
+
 def index_leader(yearly: DataFrame, year) -> DataFrame:
     """Rank 1 of :func:`area_index` for ``year``: one row of area and total,
     the largest total with ties to the smallest area. One aggregation and a

@@ -34,6 +34,21 @@ def yearly_by_category(counts: DataFrame) -> DataFrame:
     )
 
 
+def file_rollups(counts: DataFrame) -> DataFrame:
+    """Monthly and yearly counts per file, area and category, and yearly area totals, from one pass over ``counts``.
+
+    ``level`` tells them apart: ``monthly``, ``yearly`` and ``area_total``. Columns that a level
+    doesn't have are null.
+    """
+    sets = {"monthly": ["file_id", "area", "category", "year", "month"], "yearly": ["file_id", "area", "category", "year"],
+            "area_total": ["file_id", "area", "year"]}
+    level = F.when(F.grouping("month") == 0, "monthly").when(F.grouping("category") == 0, "yearly").otherwise("area_total")
+    return (counts.select("file_id", "area", "category", F.year("month").cast("int").alias("year"), "month", "incidents")
+            .groupingSets([[F.col(c) for c in columns] for columns in sets.values()],
+                          *(F.col(c) for c in sets["monthly"]))
+            .agg(level.alias("level"), F.sum("incidents").alias("incidents")))
+
+
 def monthly_by_category(counts: DataFrame) -> DataFrame:
     """Incidents per (category, month) summed over all areas."""
     return counts.groupBy("category", "month").agg(F.sum("incidents").alias("incidents"))
