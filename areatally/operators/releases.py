@@ -19,6 +19,12 @@ def _release_order():
     return F.struct(F.col("released_at"), F.col("file_id"))
 
 
+def newest_rows(file_counts: DataFrame) -> DataFrame:
+    """Of each key the row of the newest release that has it, with that release's time and file."""
+    best = F.max_by(F.struct("incidents", "file_id", "released_at"), _release_order())
+    return file_counts.groupBy(*_KEY).agg(best.alias("_b")).select(*_KEY, "_b.*")
+
+
 def merge_releases(file_counts: DataFrame) -> DataFrame:
     """Fold every release into the counts, oldest first, as one aggregation.
 
@@ -28,10 +34,7 @@ def merge_releases(file_counts: DataFrame) -> DataFrame:
     Spark pre-aggregates in every task; applying a release twice changes
     nothing.
     """
-    best = F.max_by(F.struct("incidents", "file_id"), _release_order())
-    return (file_counts.groupBy(*_KEY).agg(best.alias("_b"))
-            .select(*_KEY, F.col("_b.incidents").alias("incidents"),
-                    F.col("_b.file_id").alias("file_id")))
+    return newest_rows(file_counts).select(*_KEY, "incidents", "file_id")
 
 
 def apply_release(stored: DataFrame, release: DataFrame) -> DataFrame:

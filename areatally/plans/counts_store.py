@@ -1,34 +1,71 @@
 """A stored long-counts table that releases are merged into.
 
-The table lives in one folder and grows by parts (``part=000001``, ...), each committed by
-Spark's ``_SUCCESS`` marker. Merging releases only writes their own rows. Readers take each
-key's row from the newest release that has it, so the order of merges doesn't matter, a
-release that is merged again changes nothing, and nobody sees a half-written part.
+The table lives in one folder and grows by parts. Merging releases only writes their own rows. Readers
+take each key's row from the newest release that has it, so the order of merges doesn't matter and a
+release that is merged again changes nothing.
+
+Parts are compacted by levels: once ``FANOUT`` parts of a level have gathered, they become one of the
+next level, which keeps the newest row of each key. So a row is rewritten once a level, and after n merges
+readers touch about ``FANOUT`` times log n parts. A state file, written last, names the parts that count. Readers
+thus see a merge with its compactions as a whole or not at all, and keep their parts while
+newer states appear. Of two writers at once the later one fails.
 """
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from areatally.operators.releases import merge_releases
+from areatally.operators.releases import merge_releases, newest_rows
 from areatally.plans import storage
 from areatally.sources.counts import AREA_SOURCES, file_counts
 from areatally.sources.tables import write_table
 
+FANOUT = 4
 SCHEMA = ("source string, released_at timestamp, area string, category string, month date, "
           "incidents bigint, file_id bigint")
+COLUMNS = [f.split()[0] for f in SCHEMA.split(", ")]
+STATE_SCHEMA = "parts array<struct<number:long,level:long>>, files array<long>"
 
 
-def _parts(spark: SparkSession, root: str) -> list[str]:
-    return [d for d in storage.list_dirs(spark, root) if d.startswith("part=")]
+@dataclass(frozen=True)
+class State:
+    """The parts that make up the table, as (number, level), and the files merged into it."""
 
+    number: int = 0
+    parts: tuple[tuple[int, int], ...] = ()
+    files: frozenset[int] = frozenset()
 
-def stored_releases(spark: SparkSession, root: str) -> DataFrame:
-    """The rows of every merged release."""
-    done = [f"{root}/{d}" for d in _parts(spark, root) if storage.is_committed(spark, f"{root}/{d}")]
-    if not done:
+
+def current_state(spark: SparkSession, root: str) -> State:
+    """The newest complete state; an empty one for a new store."""
+    for name in reversed(storage.list_dirs(spark, f"{root}/states")):
+        if storage.is_committed(spark, f"{root}/states/{name}"):
+            row = spark.read.schema(STATE_SCHEMA).json(f"{root}/states/{name}").first()
+            return State(int(name), tuple((p.number, p.level) for p in row.parts), frozenset(row.files))
+    return State()
+
+
+def due_for_compaction(parts: tuple[tuple[int, int], ...]) -> tuple[tuple[int, int], ...]:
+    """The parts of the lowest level that holds ``FANOUT`` or more; none if no level does."""
+    for level in sorted({level for _, level in parts}):
+        own = tuple(p for p in parts if p[1] == level)
+        if len(own) >= FANOUT:
+            return own
+    return ()
+
+
+def _read(spark: SparkSession, root: str, parts: tuple[tuple[int, int], ...]) -> DataFrame:
+    if not parts:
         return spark.createDataFrame([], SCHEMA)
-    return spark.read.schema(SCHEMA).option("basePath", root).parquet(*done)
+    return spark.read.schema(SCHEMA).parquet(*(f"{root}/part={number:06d}" for number, _ in parts))
+
+
+def stored_releases(spark: SparkSession, root: str) -> DataFrame:
+    """The stored rows: of every key at least the one of the newest release that has it."""
+    return _read(spark, root, current_state(spark, root).parts)
 
 
 def current(spark: SparkSession, root: str) -> DataFrame:
@@ -36,17 +73,30 @@ def current(spark: SparkSession, root: str) -> DataFrame:
     return merge_releases(stored_releases(spark, root))
 
 
-def merge_release(spark: SparkSession, root: str, counts: DataFrame) -> None:
-    """Merge the per-file counts of one or more releases into the store."""
-    last = max([int(d[len("part="):]) for d in _parts(spark, root)], default=0)
-    columns = [f.split()[0] for f in SCHEMA.split(", ")]
-    write_table(counts.select(*columns), f"{root}/part={last + 1:06d}", ("file_id",), mode="errorifexists")
+def merge_release(spark: SparkSession, root: str, counts: DataFrame, files: set[int] = frozenset()) -> None:
+    """Merge the per-file counts of one or more releases into the store. ``files`` are the ids
+    of files without any count, which are merged by being noted."""
+    before = current_state(spark, root)
+    used = [int(d[len("part="):]) for d in storage.list_dirs(spark, root) if d.startswith("part=")]
+    number = max(used, default=0) + 1
+    write_table(counts.select(*COLUMNS), f"{root}/part={number:06d}", mode="errorifexists")
+    parts = (*before.parts, (number, 0))
+    merged = {r.file_id for r in _read(spark, root, ((number, 0),)).select("file_id").distinct().collect()}
+    while old := due_for_compaction(parts):
+        number += 1
+        write_table(newest_rows(_read(spark, root, old)).select(*COLUMNS), f"{root}/part={number:06d}",
+                    mode="errorifexists")
+        parts = (*(p for p in parts if p not in old), (number, old[0][1] + 1))
+    state = spark.createDataFrame([([*parts], sorted(before.files | merged | set(files)))], STATE_SCHEMA)
+    state.coalesce(1).write.mode("errorifexists").json(f"{root}/states/{before.number + 1:06d}")
 
 
 def merge_new_releases(spark: SparkSession, root: str, source_files: DataFrame, count_rows: DataFrame) -> DataFrame:
     """Merge the area releases that the store lacks, and return the merged counts. Only their lines are read."""
-    new = (source_files.where(source_files.source.isin(*AREA_SOURCES))
-           .join(stored_releases(spark, root).select("file_id").distinct(), "file_id", "left_anti"))
-    if not new.isEmpty():
-        merge_release(spark, root, file_counts(new, count_rows))
+    known = current_state(spark, root).files
+    ids = source_files.where(F.col("source").isin(*AREA_SOURCES)).select("file_id").collect()  # a row per release
+    new = sorted({r.file_id for r in ids} - known)
+    if new:
+        counts = file_counts(source_files.where(F.col("file_id").isin(new)), count_rows)
+        merge_release(spark, root, counts, set(new))
     return current(spark, root)

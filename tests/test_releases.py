@@ -95,4 +95,33 @@ def test_a_second_run_merges_only_new_releases_into_the_same_store(spark, histor
     expected = releases.merge_releases(file_counts(files, lines))
     assert sorted(map(tuple, both.collect())) == sorted(map(tuple, expected.collect()))
     counts_store.merge_new_releases(spark, root, files, lines)
-    assert len(storage.list_dirs(spark, root)) == 2
+    assert len([d for d in storage.list_dirs(spark, root) if d.startswith("part=")]) == 2
+
+
+def test_many_merges_leave_few_parts_and_readers_keep_theirs(spark, history, scratch, monkeypatch):
+    monkeypatch.setattr(counts_store, "FANOUT", 2)
+    files, lines = history
+    fc, root = file_counts(files, lines).cache(), f"{scratch}/store"
+    expected = sorted(map(tuple, releases.merge_releases(fc).collect()))
+    counts_store.merge_release(spark, root, fc.where("file_id = 1"))
+    reader = counts_store.current(spark, root)
+    before = sorted(map(tuple, reader.collect()))
+    for fid in (2, 3, 1, 2):
+        counts_store.merge_release(spark, root, fc.where(F.col("file_id") == fid))
+    assert len(counts_store.current_state(spark, root).parts) == 2
+    assert sorted(map(tuple, counts_store.current(spark, root).collect())) == expected
+    assert sorted(map(tuple, reader.collect())) == before
+    # A merge that stopped before its state was written doesn't show.
+    fc.where("file_id = 1").withColumn("incidents", F.lit(99)).write.parquet(f"{root}/part=000099")
+    assert sorted(map(tuple, counts_store.current(spark, root).collect())) == expected
+    fc.unpersist()
+
+
+def test_parts_grow_with_the_logarithm_of_merges():
+    parts, most = (), 0
+    for number in range(1000):
+        parts = (*parts, (number, 0))
+        while old := counts_store.due_for_compaction(parts):
+            parts = (*(p for p in parts if p not in old), (number, old[0][1] + 1))
+        most = max(most, len(parts))
+    assert most <= 3 * 5  # up to three parts on each of five levels
