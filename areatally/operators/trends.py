@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from areatally.operators.ranking import position_by, small_rank
 from areatally.operators.rollups import lit_or_col
+from areatally.sources import counts as counts_src
 from areatally.sources.trends import TREND_YEARS
 
 # Offence type the LGA views open with when it is published.
@@ -94,3 +95,26 @@ def lga_options(trends: DataFrame) -> DataFrame:
     """Distinct LGAs in code-point order with their 1-based position."""
     lgas = trends.where(F.col("lga").isNotNull()).select("lga").distinct()
     return position_by(lgas, [F.col("lga")], name="position")
+
+
+def reconcile_trends(long_trends: DataFrame, source_files: DataFrame, count_rows: DataFrame) -> DataFrame:
+    """Each published annual count of :func:`trends_long` against the latest monthly LGA counts.
+
+    ``counted`` sums the lines of that LGA whose category or subcategory is the offence type; a line for which
+    both are counts once. It is null without such a line and for years of which the counts lack a month.
+    """
+    layouts = counts_src.file_layouts(source_files, ["lga"]).where("release_no = 1")
+    detail = F.array_position("headers", F.lit("Subcategory")).cast("int")
+    layouts = layouts.join(source_files.select("file_id", F.nullif(detail, F.lit(0)).alias("detail")), "file_id")
+    lines = counts_src.keep_data_lines(counts_src.count_lines(count_rows, layouts))
+    names = F.array_distinct(F.array("category", F.try_element_at("cells", F.col("detail"))))
+    named = lines.withColumn("name", F.explode(names))
+    # Only what was published is counted.
+    wanted = long_trends.select(F.col("lga").alias("area"), F.col("offence_type").alias("name")).distinct()
+    counted = (counts_src.explode_months(named.join(wanted, ["area", "name"], "left_semi"), ["area", "name"])
+               .groupBy(F.col("area").alias("lga"), F.col("name").alias("offence_type"), F.year("month").alias("year"))
+               .agg(F.sum("incidents").alias("counted"), F.count_distinct("month").alias("_months"))
+               .where("_months = 12").drop("_months"))
+    return (long_trends.join(counted, ["lga", "offence_type", "year"], "left")
+            .select("row_no", "year", "lga", "offence_type", F.col("incidents").alias("published"), "counted",
+                    (F.col("incidents") - F.col("counted")).alias("gap")))

@@ -45,6 +45,8 @@ PARTITIONS = {
     "suburb_yearly": ["year"], "lga_yearly": ["year"],
     "features": ["layer"],
 }
+# Tables that views read for one area at a time.
+CLUSTERS = dict.fromkeys(("suburb_counts", "lga_counts", "suburb_yearly", "lga_yearly"), ("area",))
 METADATA_COLUMNS = [
     "suburb_latest_year", "suburb_month_min", "suburb_month_max", "suburb_area_count",
     "suburb_category_count", "lga_latest_year", "lga_month_min", "lga_month_max",
@@ -138,8 +140,8 @@ def write_output(build: Build, name: str) -> int:
     if name == "hotspots":
         geojson.write_geojson(build.read("features"), _layers(build), path)
         return build.read("hotspots").count()
-    return write_table(_compute(build, name), path, PARTITIONS.get(name, ()),
-                       mode="errorifexists")
+    return write_table(_compute(build, name), path, PARTITIONS.get(name, ()), mode="errorifexists",
+                       cluster_by=CLUSTERS.get(name, ()))
 
 
 def output_rows(build: Build, name: str) -> int:

@@ -18,6 +18,7 @@ from areatally.operators import (
     catalog,
     drilldown,
     league,
+    map_tiles,
     releases,
     rollups,
     spatial,
@@ -576,3 +577,19 @@ def area_series_all_areas_job(spark: SparkSession, folder: str) -> DataFrame:
 
 def unusual_area_months_job(spark: SparkSession, folder: str) -> DataFrame:
     return area_months.unusual_area_months(area_counts(spark, folder))
+
+
+def label_area_trends_job(spark: SparkSession, folder: str) -> DataFrame:
+    return area_months.label_area_trends(area_counts(spark, folder))
+
+
+def reconcile_lga_trends_job(spark: SparkSession, folder: str) -> DataFrame:
+    raw = RawTables(spark, folder)
+    return trends.reconcile_trends(trends_long_job(spark, folder), raw.source_files, raw.count_rows)
+
+
+def hotspot_map_tiles_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Store all features by map tile and count each stored tile's."""
+    path = scratch_path(spark, "map-tiles")
+    map_tiles.store_tiles(map_tiles.map_tiles(shapes_src.hotspot_features(RawTables(spark, folder).hotspot_shapes)), path)
+    return map_tiles.tile_counts(spark.read.parquet(path))

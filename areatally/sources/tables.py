@@ -82,19 +82,27 @@ class RawTables:
 
 
 def write_table(df: DataFrame, path: str, partition_by: list[str] | tuple[str, ...] = (),
-                mode: str = "overwrite") -> int:
+                mode: str = "overwrite", cluster_by: tuple[str, ...] = ()) -> int:
     """Write ``df`` as Parquet and return the number of rows written.
 
+    With ``cluster_by`` the rows are sorted by these columns over all files, and Bloom filters
+    are kept for the first. So a query for one of its values reads few row groups.
+
     The count is collected with ``DataFrame.observe`` during the write itself,
     so the data is computed once.
     """
     from pyspark.sql import Observation
 
-    if partition_by:  # few files per partition value; large values are still split over tasks
+    if cluster_by:
+        keys = [*partition_by, *cluster_by]
+        df = df.repartitionByRange(*keys).sortWithinPartitions(*keys)
+    elif partition_by:  # few files per partition value; large values are still split over tasks
         df = df.hint("rebalance", *partition_by)
     obs = Observation("rows_written")
     observed = df.observe(obs, F.count(F.lit(1)).alias("rows"))
     writer = observed.write.mode(mode)
+    if cluster_by:
+        writer = writer.option(f"parquet.bloom.filter.enabled#{cluster_by[0]}", "true")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
