@@ -14,16 +14,22 @@ from areatally.llm import packing, quality, queries, simhash, toxicity
 from areatally.operators.ranking import materialize
 
 
+def _scored(docs: DataFrame, score, model) -> tuple[DataFrame, str]:
+    """``docs`` with a score in a column whose name none of theirs has."""
+    name = "_score" + "_" * max(map(len, docs.columns), default=0)
+    return score(docs, model, name), name
+
+
 def drop_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Keep the documents that the toxicity classifier lets pass."""
-    scored = toxicity.score_toxicity(docs, queries.fitted_toxicity(spark, folder), "_toxicity")
-    return scored.where(F.col("_toxicity") < queries.TOXIC_FROM).select(*docs.columns)
+    scored, score = _scored(docs, toxicity.score_toxicity, queries.fitted_toxicity(spark, folder))
+    return scored.where(F.col(score) < queries.TOXIC_FROM).select(*docs.columns)
 
 
 def drop_poor(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Keep the documents of good quality."""
-    scored = quality.score_quality(docs, queries.fitted_quality(spark, folder), "_quality")
-    return scored.where(F.col("_quality") >= queries.GOOD_FROM).select(*docs.columns)
+    scored, score = _scored(docs, quality.score_quality, queries.fitted_quality(spark, folder))
+    return scored.where(F.col(score) >= queries.GOOD_FROM).select(*docs.columns)
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
