@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from areatally.operators.ranking import position_by, small_rank
 from areatally.operators.rollups import lit_or_col
 from areatally.sources import counts as counts_src
-from areatally.sources.trends import TREND_YEARS
 
 # Offence type the LGA views open with when it is published.
 PREFERRED_OFFENCE_TYPE = "Domestic violence related assault"
@@ -63,8 +62,8 @@ def rate_vs_volume(trends: DataFrame, offence_type=None) -> DataFrame:
 
 
 def trends_long(trends: DataFrame) -> DataFrame:
-    """One row per trend row and year 2016-2025; null counts kept."""
-    cols = [f"incidents_{y}" for y in TREND_YEARS]
+    """One row per trend row and year of the table; null counts kept."""
+    cols = [c for c in trends.columns if c.startswith("incidents_")]
     long = trends.unpivot(["row_no", "lga", "offence_type"], cols, "_name", "incidents")
     return long.select("row_no", "lga", "offence_type",
                        F.regexp_extract("_name", r"([0-9]{4})", 1).cast("int").alias("year"),

@@ -78,3 +78,16 @@ def test_validation(spark, sheet):
     got = {r.row_no: (r.reason, r.bad_cells) for r in validate_trend_cells(*sheet).collect()}
     assert got == {6: ("bad_cells", 3), 7: ("header_repeat", 12), 8: ("blank", 0),
                    9: ("no_offence_type", 0)}
+
+
+def test_a_sheet_with_a_later_year_is_read_with_that_year(spark, sheet):
+    files, cells = sheet
+    later = HEADER[:3] + ["Jan - Dec 2026", *HEADER[12:]]
+    newer = spark.createDataFrame([(9, "n", "trends", None, ts(9), 0, None)], files.schema)
+    lines = spark.createDataFrame([(9, 0, later), (9, 1, ["North", "Robbery", "7", "11", "5.5", "1", "Up", "Up"])], cells.schema)
+    found = ingest_lga_trends(files.union(newer), cells.union(lines), range(2016, 2027))
+    row = found.first()
+    assert (row.incidents_2016, row.incidents_2025, row.incidents_2026, row.rate) == (7, None, 11, 5.5)
+    assert {(r.year, r.incidents) for r in trends.trends_long(found).where("incidents IS NOT NULL").collect()} == {
+        (2016, 7), (2026, 11)}
+    assert "incidents_2026" not in ingest_lga_trends(files, cells).columns
