@@ -1,20 +1,23 @@
 """Streaming ingest of count lines: keep the long counts current as lines land.
 
-Count lines arrive as a stream in any order and batch split; the file
-catalogue (``source_files``) is a static table joined to every micro-batch.
-The query is exactly-once end to end:
+Count lines arrive as a stream in any order and batch split, also before the
+file catalogue (``source_files``) names their file. The query is exactly-once
+end to end:
 
 * a repeated line (same file_id and row_no) is dropped by streaming
   deduplication, whose state (the line keys only) lives in the checkpoint,
   so copies arriving in different batches, or replayed after a restart,
   count once;
-* each micro-batch sums its own new lines per (file, area, category, month)
-  and writes those partial sums to a folder named by its batch id, committed
-  by Spark's ``_SUCCESS`` marker; a batch replayed after a failure writes a
-  second attempt with identical rows, and readers use one attempt per batch;
-* readers add the partial sums of all batches and keep the newest release of
-  each source, which replaces the older release's rows. Sums are kept per
-  file, so releases never mix.
+* each micro-batch writes three tables to a folder named by its batch id: the
+  partial sums of its new lines per (file, area, category, month), the lines
+  whose file isn't known yet, and last the number of lines per file, whose
+  ``_SUCCESS`` marker commits the batch. A batch replayed after a failure
+  writes a second attempt with identical rows, and readers use one attempt;
+* readers add up all batches, and read the lines set aside with the layout of
+  their file once the catalogue has it;
+* a release replaces the one before it when all its lines have landed. Its
+  number of lines is the catalogue's optional column ``n_lines``; without one,
+  the first lines are taken for the whole. Until then the older release shows.
 
 Large deduplication state should use the RocksDB state store provider
 (``spark.sql.streaming.stateStore.providerClass``).
@@ -24,7 +27,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -36,40 +39,50 @@ _KEY = ["source", "file_id", "area", "category", "month"]
 COUNT_ROWS_SCHEMA = "file_id bigint, row_no bigint, cells array<string>"
 
 
-def streaming_lines(lines: DataFrame, source_files: DataFrame) -> DataFrame:
-    """New, unique data lines of each source's newest release in a stream, exploded to
-    one row per month."""
-    layouts = (counts_src.file_layouts(source_files, counts_src.AREA_SOURCES)
-               .where(F.col("release_no") == 1)
-               .select("file_id", "source", "area_header", "area_pos", "category_pos",
-                       "month_pos", "months"))
-    # Lines of other files and of replaced releases go first, so they never enter the state.
-    unique = (lines.select("file_id", "row_no", "cells").join(broadcast_if_small(layouts), "file_id")
-              .dropDuplicates(["file_id", "row_no"]))
-    joined = (unique
-              .withColumn("area", F.when(F.col("area_pos").isNotNull(),
-                                         F.try_element_at("cells", F.col("area_pos") + 1)))
-              .withColumn("category", F.when(F.col("category_pos").isNotNull(),
-                                             F.try_element_at("cells", F.col("category_pos") + 1))))
-    kept = counts_src.keep_data_lines(joined, with_area=True)
-    return counts_src.explode_months(kept, ["source", "file_id", "area", "category"])
-
-
-def _writer(sink: str):
+def _area_layouts(source_files: DataFrame) -> DataFrame:
+    return counts_src.file_layouts(source_files, counts_src.AREA_SOURCES)
+
+
+def _sums(lines: DataFrame, layouts: DataFrame) -> DataFrame:
+    """Incidents per file, area, category and month of unique lines; lines of other files are left out."""
+    kept = counts_src.keep_data_lines(counts_src.count_lines(lines, layouts, dedupe=False))
+    return (counts_src.explode_months(kept, ["source", "file_id", "area", "category"])
+            .groupBy(*_KEY).agg(F.sum("incidents").alias("incidents")))
+
+
+def _writer(source_files: DataFrame, sink: str):
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        sums = batch.groupBy(*_KEY).agg(F.sum("incidents").alias("incidents"))
         path = f"{sink.rstrip('/')}/batch_id={batch_id}/attempt={uuid.uuid4().hex[:12]}"
-        sums.write.mode("errorifexists").parquet(path)
+        batch.persist()
+        try:
+            _sums(batch, _area_layouts(source_files)).write.parquet(f"{path}/sums")
+            (batch.join(broadcast_if_small(source_files.select("file_id")), "file_id", "left_anti")
+             .write.parquet(f"{path}/waiting"))
+            batch.groupBy("file_id").agg(F.count(F.lit(1)).alias("lines")).write.parquet(f"{path}/landed")
+        finally:
+            batch.unpersist()
     return write_batch
 
 
 def start_count_stream(lines: DataFrame, source_files: DataFrame, sink: str,
                        checkpoint: str, available_now: bool = True) -> StreamingQuery:
-    """Start the streaming ingest; ``sink`` receives one folder per batch."""
-    rows = streaming_lines(lines, source_files)
-    writer = (rows.writeStream.outputMode("append")
+    """Start the streaming ingest; ``sink`` receives one folder per batch.
+
+    Lines of files without areas, and of releases that were replaced before the start, never
+    enter the state.
+    """
+    spark = source_files.sparkSession
+    shown = _shown_releases(spark, committed_batches(spark, sink), source_files)
+    wanted = (_area_layouts(source_files).join(shown.select("source", F.col("release_no").alias("_shown")),
+                                               "source", "left")
+              .where("_shown IS NULL OR release_no <= _shown"))
+    passed = source_files.join(wanted, "file_id", "left_anti").select("file_id")
+    new = (lines.where("file_id IS NOT NULL").select("file_id", "row_no", "cells")
+           .join(broadcast_if_small(passed), "file_id", "left_anti")
+           .dropDuplicates(["file_id", "row_no"]))
+    writer = (new.writeStream.outputMode("append")
               .option("checkpointLocation", checkpoint)
-              .foreachBatch(_writer(sink)))
+              .foreachBatch(_writer(source_files, sink)))
     writer = writer.trigger(availableNow=True) if available_now \
         else writer.trigger(processingTime="1 minute")
     return writer.start()
@@ -82,24 +95,43 @@ def committed_batches(spark: SparkSession, sink: str) -> list[str]:
         if not b.startswith("batch_id="):
             continue
         done = [a for a in storage.list_dirs(spark, f"{sink}/{b}")
-                if storage.is_committed(spark, f"{sink}/{b}/{a}")]
+                if storage.is_committed(spark, f"{sink}/{b}/{a}/landed")]
         if done:
             paths.append(f"{sink}/{b}/{done[0]}")
     return paths
 
 
+def _stored(spark: SparkSession, batches: list[str], table: str, schema: str) -> DataFrame:
+    if not batches:
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(*(f"{b}/{table}" for b in batches))
+
+
+def _shown_releases(spark: SparkSession, batches: list[str], source_files: DataFrame) -> DataFrame:
+    """The layout of each source's newest release that has landed in full: a row per source."""
+    landed = (_stored(spark, batches, "landed", "file_id bigint, lines bigint")
+              .groupBy("file_id").agg(F.sum("lines").alias("_lines")))
+    layouts = _area_layouts(source_files)
+    if "n_lines" in source_files.columns:
+        layouts = layouts.join(source_files.select("file_id", "n_lines"), "file_id")
+    else:
+        layouts = layouts.withColumn("n_lines", F.lit(None).cast("long"))
+    newest_first = Window.partitionBy("source").orderBy("release_no")
+    return (layouts.join(landed, "file_id").where("_lines >= coalesce(n_lines, 1)")
+            .withColumn("_nth", F.row_number().over(newest_first)).where("_nth = 1")
+            .drop("_nth", "_lines", "n_lines"))
+
+
 def current_counts(spark: SparkSession, sink: str, source_files: DataFrame) -> DataFrame:
-    """The long counts as of the last committed batch: the partial sums of
-    all batches added up, newest release of each source only."""
-    paths = committed_batches(spark, sink)
-    if not paths:
-        return spark.createDataFrame(
-            [], "source string, area string, category string, month date, incidents bigint")
-    rows = spark.read.parquet(*paths)
-    newest = (counts_src.file_layouts(source_files, counts_src.AREA_SOURCES)
-              .where(F.col("release_no") == 1).select("file_id"))
-    # One row per area source: the newest file of each.
-    return (rows.join(F.broadcast(newest), "file_id")
+    """The long counts as of the last committed batch: of each source the newest release
+    that has landed in full, summed over all batches."""
+    batches = committed_batches(spark, sink)
+    shown = _shown_releases(spark, batches, source_files)
+    sums = _stored(spark, batches, "sums", "source string, file_id bigint, area string, category string, "
+                                           "month date, incidents bigint")
+    late = _sums(_stored(spark, batches, "waiting", COUNT_ROWS_SCHEMA), shown)
+    # One row per area source: its shown file.
+    return (sums.join(F.broadcast(shown.select("file_id")), "file_id", "left_semi").unionByName(late)
             .groupBy("source", "area", "category", "month")
             .agg(F.sum("incidents").alias("incidents")))
 
