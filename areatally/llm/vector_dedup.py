@@ -3,7 +3,8 @@
 Unit vectors have a cosine of at least ``c`` exactly when they lie within
 ``sqrt(2 - 2 c)`` of each other. Equal vectors of a label are first folded into
 one, so a vector that a third of all rows share is compared once. The rest
-meets in groups of bounded size. In each, two cover trees are traversed
+is dealt to cells around sampled centres, and a vector also visits those cells that may
+hold a partner. A cell's rows meet in groups of bounded size. In each, two cover trees are traversed
 together: a pair of nodes further apart than their radii and that distance allow is
 dropped as a whole. Only counts and spanning forests leave a task, never all pairs.
 """
@@ -17,11 +18,12 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from areatally.llm import cover_tree
-from areatally.llm.links import connected_components, meeting_groups, merge_labels
+from areatally.llm import cover_tree, vector_cells
+from areatally.llm.links import connected_components, merge_labels
 from areatally.operators.ranking import materialize
 
 VECTORS_A_BLOCK = 4096
+CENTRES_A_BLOCK = 8  # enough for few clusters to go without a centre
 
 
 def near_leaves(a: cover_tree.Node, b: cover_tree.Node, most: float):
@@ -67,6 +69,64 @@ def link_block(vectors: np.ndarray, copies: np.ndarray, split: int, cosine: floa
     return links, label
 
 
+def cells_to_visit(unit: np.ndarray, centres: np.ndarray, most: float) -> tuple[np.ndarray, np.ndarray]:
+    """The nearest centre of each unit vector, and a matrix of the later cells that it has to visit.
+
+    A vector y in the cell of centre b is no nearer to centre a: ``y.(a - b) <= 0``. So a vector x in the cell of a
+    that lies within ``most`` of y has ``x.(a - b) <= most |a - b|``. Of two cells the earlier one's rows
+    visit, so each pair meets once.
+    """
+    near = unit @ centres.T
+    home = near.argmax(axis=1)
+    ahead = near[np.arange(len(unit)), home][:, None] - near
+    apart = np.sqrt(np.maximum(2 - 2 * centres[home] @ centres.T, 0))
+    return home, (ahead <= most * apart + 1e-7) & (np.arange(len(centres)) > home[:, None])
+
+
+def meeting_cells(classes: DataFrame, cosine: float) -> DataFrame:
+    """The rows of ``classes`` (``label``, ``_dim``, ``_v``, ``_first``, ``_copies``) in groups in which all
+    pairs of a label that may be linked meet once.
+
+    A group is a pair of blocks (``_lo``, ``_hi``) of a ``_cell``; ``_block`` is the row's own. The first blocks hold the
+    cell's own rows, the others its visitors, who don't meet each other.
+    """
+    keys = ["label", "_dim"]
+    centres = {key: c / np.linalg.norm(c, axis=1, keepdims=True) for key, c in
+               vector_cells.sample_centres(classes, keys, "_v", "_first", VECTORS_A_BLOCK, CENTRES_A_BLOCK).items()}
+    most = math.sqrt(2 - 2 * cosine)
+
+    def deal(batches):
+        for g in batches:
+            cell, visits = np.zeros(len(g), np.int32), [[] for _ in range(len(g))]
+            for key, rows in g.groupby(keys).indices.items():
+                for at in vector_cells.slices(rows) if key in centres else ():
+                    v = np.stack(g._v.iloc[at])
+                    cell[at], visited = cells_to_visit(v / np.linalg.norm(v, axis=1, keepdims=True), centres[key], most)
+                    for i, row in zip(at, visited):
+                        visits[i] = np.flatnonzero(row).astype(np.int32)
+            yield g.assign(_home=cell, _visits=visits)
+
+    if centres:
+        kinds = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in classes.schema)
+        placed = materialize(classes.mapInPandas(deal, f"{kinds}, _home int, _visits array<int>"), "vector-cells")
+    else:
+        placed = classes.withColumns({"_home": F.lit(0), "_visits": F.array().cast("array<int>")})
+    present = placed.withColumn("_cell", F.explode(F.concat(F.array("_home"), "_visits")))
+    own = F.col("_cell") == F.col("_home")
+    sizes = (present.groupBy(*keys, "_cell").agg(F.count_if(own).alias("_own"), F.count_if(~own).alias("_visitors"))
+             .where("_own > 0 AND _own + _visitors > 1")
+             .select(*keys, "_cell", *(F.ceil(F.col(n) / VECTORS_A_BLOCK).cast("int").alias(n)
+                                       for n in ("_own", "_visitors"))))
+    mixed = F.xxhash64("_first")
+    last = F.when(own, F.col("_own") + F.col("_visitors")).otherwise(F.col("_own")) - 1
+    return (present.join(sizes, [*keys, "_cell"])
+            .withColumn("_block", F.when(own, F.pmod(mixed, F.col("_own")))
+                        .otherwise(F.col("_own") + F.pmod(mixed, F.col("_visitors"))).cast("int"))
+            .withColumn("_other", F.explode(F.sequence(F.lit(0), last)))
+            .withColumns({"_lo": F.least("_block", "_other"), "_hi": F.greatest("_block", "_other")})
+            .drop("_home", "_visits", "_own", "_visitors", "_other"))
+
+
 def near_duplicate_vectors(vectors: DataFrame, cosine: float = 0.98) -> DataFrame:
     """Link the vectors of each label whose cosine is at least ``cosine``.
 
@@ -85,8 +145,7 @@ def near_duplicate_vectors(vectors: DataFrame, cosine: float = 0.98) -> DataFram
     classes = materialize(
         rows.where(fit).groupBy("label", "_v").agg(F.min("vec_id").alias("_first"),
                                           F.count(F.lit(1)).alias("_copies")), "vector-classes")
-    keyed = classes.withColumn("_dim", F.size("_v"))
-    groups = meeting_groups(keyed, ["label", "_dim"], F.col("_first"), VECTORS_A_BLOCK)
+    groups = meeting_cells(classes.withColumn("_dim", F.size("_v")), cosine)
 
     def compare(g: pd.DataFrame) -> pd.DataFrame:
         lo, hi = g._lo.iloc[0], g._hi.iloc[0]
@@ -99,7 +158,7 @@ def near_duplicate_vectors(vectors: DataFrame, cosine: float = 0.98) -> DataFram
         return pd.DataFrame({"_first": first, "links": links, "root": first[label]})[links > 0]
 
     found = materialize(
-        groups.groupBy("label", "_dim", "_lo", "_hi")
+        groups.groupBy("label", "_dim", "_cell", "_lo", "_hi")
         .applyInPandas(compare, "_first long, links long, root long"), "vector-links")
     reach = connected_components(found.select(F.col("_first").alias("u"), F.col("root").alias("v")))
     totals = found.groupBy("_first").agg(F.sum("links").alias("_links"))

@@ -57,6 +57,20 @@ def test_links_equal_those_of_all_pairs(table, monkeypatch, block):
         assert (got[i].n_links, got[i].component_id, got[i].kept) == (0, i, True)
 
 
+def test_vectors_of_far_clusters_never_meet(spark, monkeypatch):
+    monkeypatch.setattr(vector_dedup, "VECTORS_A_BLOCK", 100)
+    rng = np.random.default_rng(8)
+    hubs = np.eye(16)[rng.integers(0, 16, 1600)]
+    vectors = hubs + rng.normal(scale=0.02, size=hubs.shape)
+    classes = spark.createDataFrame([(1, 16, v.tolist(), i, 1) for i, v in enumerate(vectors)],
+                                    "label int, _dim int, _v array<double>, _first long, _copies long")
+    rows = vector_dedup.meeting_cells(classes, 0.98).toPandas()
+    met = sum(len(g) ** 2 for _, g in rows.groupby(["_cell", "_lo", "_hi"]))
+    assert met < 1600**2 / 4
+    for _, g in rows.groupby(["_cell", "_lo", "_hi"]):
+        assert len(set(hubs[g._first].argmax(axis=1))) == 1
+
+
 @pytest.mark.parametrize("block", [60, 8192])
 def test_best_candidates_equal_a_full_sort(table, monkeypatch, block):
     monkeypatch.setattr(vector_search, "CANDIDATES_A_BLOCK", block)
