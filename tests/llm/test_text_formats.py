@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import gzip
 import hashlib
+import random
 import time
 from pathlib import Path
 
@@ -110,3 +111,37 @@ def test_preferences_share_the_longest_prompt(spark):
         (3, "prompt", 0): False}
     assert got[1, "chosen", 3][0] == "<|im_start|>assistant\nso<|im_end|>\n"
     assert preferences.format_preferences(*(s.limit(0) for s in sides)).count() == 0
+
+
+def plain_preferences(chosen: list, rejected: list) -> set:
+    """Rows of one pair of conversations, each a list of (role, text), as (part, turn, rendered, learned text)."""
+    split = 0
+    while split < min(len(chosen), len(rejected)) and chosen[split] == rejected[split]:
+        split += 1
+    parts = [("prompt", 0, chosen[:split])]
+    if len(chosen) > split or len(rejected) > split:
+        parts += [("chosen", split, chosen[split:]), ("rejected", split, rejected[split:])]
+    rows = set()
+    for part, start, turns in parts:
+        for i, (role, text) in enumerate(turns, start):
+            learned = f"{text}<|im_end|>\n" if part != "prompt" and role == "assistant" else ""
+            rows.add((part, i, f"<|im_start|>{role}\n{text}<|im_end|>\n", learned))
+        if not turns and part != "prompt":
+            rows.add((part, start, "", ""))
+    return rows
+
+
+def test_preferences_equal_a_plain_version(spark):
+    """Random chats, made up, some of them equal, cut short or without a partner."""
+    rng = random.Random(4)
+    pairs = {}
+    for conv in range(150):
+        chat = [(rng.choice(["user", "assistant"]), rng.choice(["yes", "é no", ""])) for _ in range(rng.randint(0, 6))]
+        other = chat[:rng.randint(0, len(chat))] + [("assistant", "other")] * rng.randint(0, 2)
+        pairs[conv] = (chat, rng.choice([other, other, chat, []]))
+    schema = "conv_id long, turn int, role string, text string"
+    sides = [spark.createDataFrame([(c, i, *t) for c, pair in pairs.items() for i, t in enumerate(pair[side])], schema)
+             for side in (0, 1)]
+    got = {(r.conv_id, r.part, r.turn, r.rendered, r.rendered[r.masked:])
+           for r in preferences.format_preferences(*sides).collect()}
+    assert got == {(c, *row) for c, pair in pairs.items() for row in plain_preferences(*pair)}
