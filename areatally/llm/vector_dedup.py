@@ -23,7 +23,7 @@ from areatally.llm.links import connected_components, merge_labels
 from areatally.operators.ranking import materialize
 
 VECTORS_A_BLOCK = 4096
-CENTRES_A_BLOCK = 8  # enough for few clusters to go without a centre
+CENTRES_A_BLOCK = 4  # more would prune better and copy rows to more cells
 
 
 def near_leaves(a: cover_tree.Node, b: cover_tree.Node, most: float):

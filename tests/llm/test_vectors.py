@@ -58,7 +58,7 @@ def test_links_equal_those_of_all_pairs(table, monkeypatch, block):
 
 
 def test_vectors_of_far_clusters_never_meet(spark, monkeypatch):
-    monkeypatch.setattr(vector_dedup, "VECTORS_A_BLOCK", 100)
+    monkeypatch.setattr(vector_dedup, "VECTORS_A_BLOCK", 50)
     rng = np.random.default_rng(8)
     hubs = np.eye(16)[rng.integers(0, 16, 1600)]
     vectors = hubs + rng.normal(scale=0.02, size=hubs.shape)
