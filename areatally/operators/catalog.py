@@ -18,14 +18,14 @@ WORKBOOK_LINK_PATTERN = r'/content/dam/[^" ]+\.xlsx'
 DEFAULT_BASE_URL = "https://opendata.crimestats.example"
 
 
-def file_digests(landed: DataFrame) -> DataFrame:
-    """path, category (folder above the file), file, bytes, sha256."""
+def file_digests(landed: DataFrame, *others: str) -> DataFrame:
+    """path, category (folder above the file), file, bytes, sha256 and the ``others`` of its columns."""
     return landed.select(
         "path",
         F.element_at(F.split("path", "/"), -2).alias("category"),
         F.substring_index("path", "/", -1).alias("file"),
         F.length("content").cast("bigint").alias("bytes"),
-        F.sha2("content", 256).alias("sha256"))
+        F.sha2("content", 256).alias("sha256"), *others)
 
 
 def _latest_url(manifest: DataFrame) -> DataFrame:
@@ -43,12 +43,15 @@ def audit_landed_files(landed: DataFrame, manifest: DataFrame) -> DataFrame:
                     F.current_timestamp().alias("audited_at")))
 
 
-def write_manifest(audit: DataFrame, path: str) -> None:
-    """Write an audit as the six-column tab-separated manifest with a header."""
+def write_manifest(audit: DataFrame, path: str, keep_existing: bool = False) -> None:
+    """Write an audit as the six-column tab-separated manifest with a header.
+
+    If ``path`` exists, that is an error, or with ``keep_existing`` what is there stays.
+    """
     (audit.select("category", "file", "url", "bytes", "sha256",
                   F.date_format(F.to_utc_timestamp("audited_at", F.current_timezone()),
                                 "yyyy-MM-dd'T'HH:mm:ss'Z'").alias("downloaded_at"))
-     .coalesce(1).write.mode("errorifexists")
+     .coalesce(1).write.mode("ignore" if keep_existing else "errorifexists")
      .option("sep", "\t").option("header", True).csv(path))
 
 

@@ -69,6 +69,14 @@ class Build:
     raw_folder: str
     root: str
     run_id: str
+    sources: tuple[str, ...] = AREA_SOURCES  # whose monthly counts it holds
+
+    @property
+    def outputs(self) -> list[str]:
+        """The outputs of this build, in the order in which it writes them."""
+        left_out = tuple(f"{s}_{table}" for s in AREA_SOURCES if s not in self.sources
+                         for table in ("counts", "yearly", "index"))
+        return [name for name in OUTPUTS if name not in left_out]
 
     @property
     def folder(self) -> str:
@@ -152,10 +160,10 @@ def output_rows(build: Build, name: str) -> int:
 
 def _metadata(build: Build) -> DataFrame:
     """One row of summaries over the committed outputs, built as scalar
-    subqueries over small aggregates."""
+    subqueries over small aggregates. Those of a source that was left out are null."""
     spark = build.spark
     cols = []
-    for source in AREA_SOURCES:
+    for source in build.sources:
         s = rollups.dataset_summary(build.read(f"{source}_counts").drop("year"))
         row = s.select(F.struct(*s.columns)).scalar()
         for c in ["latest_year", "month_min", "month_max", "area_count", "category_count"]:
@@ -170,7 +178,9 @@ def _metadata(build: Build) -> DataFrame:
         F.struct("layer_count", "feature_count")).scalar()
     cols += [lt.getField("layer_count").alias("layer_count"),
              lt.getField("feature_count").alias("feature_count")]
-    outputs = F.create_map(*[x for name in OUTPUTS
+    cols += [F.lit(None).alias(c) for c in METADATA_COLUMNS
+             for s in AREA_SOURCES if s not in build.sources and c.startswith(f"{s}_")]
+    outputs = F.create_map(*[x for name in build.outputs
                              for x in (F.lit(name), F.lit(build.committed_path(name)))])
     return spark.range(1).select(*cols, F.current_timestamp().alias("built_at"),
                                  F.lit(build.run_id).alias("run_id"), outputs.alias("outputs"))
@@ -178,7 +188,7 @@ def _metadata(build: Build) -> DataFrame:
 
 def write_metadata(build: Build) -> DataFrame:
     """Write the metadata row last; it publishes the build."""
-    missing = [n for n in OUTPUTS if build.committed_path(n) is None]
+    missing = [n for n in build.outputs if build.committed_path(n) is None]
     if missing:
         raise RuntimeError(f"cannot publish build {build.run_id}: missing {missing}")
     path = build.fresh_path("metadata")
@@ -209,10 +219,14 @@ def read_metadata(spark: SparkSession, path: str) -> DataFrame:
 # ------------------------------------------------------------------- entry
 
 def build_dashboard_outputs(spark: SparkSession, raw_folder: str, root: str,
-                            run_id: str | None = None) -> DataFrame:
-    """Run the whole build into a new build folder and return its metadata."""
-    build = Build(spark, raw_folder, root, run_id or new_run_id())
-    for name in OUTPUTS:
+                            run_id: str | None = None, sources: tuple[str, ...] = AREA_SOURCES) -> DataFrame:
+    """Run the whole build into a new build folder and return its metadata.
+
+    ``sources`` names the area sources whose monthly counts are built; without ``lga`` a build
+    needs no monthly LGA file.
+    """
+    build = Build(spark, raw_folder, root, run_id or new_run_id(), sources)
+    for name in build.outputs:
         write_output(build, name)
     return write_metadata(build)
 
@@ -227,7 +241,8 @@ def published_build(spark: SparkSession, raw_folder: str, root: str) -> Build |
     return None
 
 
-def resume_interrupted_build(spark: SparkSession, raw_folder: str, root: str) -> DataFrame:
+def resume_interrupted_build(spark: SparkSession, raw_folder: str, root: str,
+                             sources: tuple[str, ...] = AREA_SOURCES) -> DataFrame:
     """Finish the newest unpublished build, rebuilding only what is missing.
 
     Outputs with a committed folder are kept; a missing or half-written one is
@@ -238,13 +253,13 @@ def resume_interrupted_build(spark: SparkSession, raw_folder: str, root: str) ->
     builds = [d for d in storage.list_dirs(spark, root) if d.startswith("build=")]
     build = None
     if builds:
-        last = Build(spark, raw_folder, root, builds[-1][len("build="):])
+        last = Build(spark, raw_folder, root, builds[-1][len("build="):], sources)
         if last.committed_path("metadata") is None:
             build = last
     if build is None:
-        build = Build(spark, raw_folder, root, new_run_id())
+        build = Build(spark, raw_folder, root, new_run_id(), sources)
     rows = []
-    for name in OUTPUTS:
+    for name in build.outputs:
         if build.committed_path(name) is None:
             count = write_output(build, name)
         else:

@@ -156,7 +156,10 @@ def yoy_area_league_job(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def rank_movers_job(spark: SparkSession, folder: str) -> DataFrame:
-    return league.rank_movers(league.yoy_area_league(source_yearly(spark, folder)))
+    """Rank changes between the latest two years; only those are ranked."""
+    latest = suburb_latest_year(spark, folder)
+    two_years = source_yearly(spark, folder).where(F.col("year") >= latest - 1)
+    return league.rank_movers(league.yoy_area_league(two_years), latest)
 
 
 def area_category_movers_job(spark: SparkSession, folder: str) -> DataFrame:

@@ -48,6 +48,8 @@ def test_manifest_round_trip(spark, scratch):
     assert [(r.category, r.file, r.url, r.bytes, r.sha256) for r in back] == \
         [("core", "a.zip", "https://h/a.zip", 3, hashlib.sha256(b"abc").hexdigest())]
     assert back[0].downloaded_at is not None
+    catalog.write_manifest(audit.limit(0), f"{scratch}/manifest", keep_existing=True)
+    assert catalog.read_manifest(spark, f"{scratch}/manifest").collect() == back
 
 
 def test_reconcile_and_report(spark):

@@ -9,6 +9,7 @@ from areatally.plans import storage
 from areatally.plans.queries import area_counts, features
 from areatally.sources import geojson
 from areatally.sources.tables import RawTables
+from areatally.plans.published import published_paths
 from areatally.streaming.releases import run_count_stream
 from tests.compare import assert_same_rows
 
@@ -72,6 +73,18 @@ def test_build_and_resume(spark, data_root, scratch):
     assert B.published_build(spark, folder, f"{scratch}/clean").run_id != clean_build.run_id
 
 
+def test_a_build_can_leave_out_the_monthly_lga_counts(spark, data_root, scratch):
+    folder = f"{data_root}/sf0.001"
+    meta = B.build_dashboard_outputs(spark, folder, scratch, sources=("suburb",)).collect()[0]
+    assert meta.suburb_area_count > 0 and meta.trend_lga_count > 0
+    assert (meta.lga_latest_year, meta.lga_area_count) == (None, None)
+    build = B.published_build(spark, folder, scratch)
+    assert build.committed_path("lga_trends") and not build.committed_path("lga_counts")
+    paths = {r.output: r.row_count for r in published_paths(spark, scratch).collect()}
+    assert len(paths) == len(B.OUTPUTS) - 3
+    assert paths["suburb_counts"] == build.read("suburb_counts").count()
+
+
 def test_geojson_round_trip(spark, data_root, scratch):
     folder = f"{data_root}/sf0.01"
     feats = features(spark, folder)
