@@ -13,6 +13,8 @@ end to end:
   whose file isn't known yet, and last the number of lines per file, whose
   ``_SUCCESS`` marker commits the batch. A batch replayed after a failure
   writes a second attempt with identical rows, and readers use one attempt;
+* every ``MERGED_BATCHES`` batches are merged into one folder, and as many of those
+  again, so readers open few folders however many batches there were;
 * readers add up all batches, and read the lines set aside with the layout of
   their file once the catalogue has it;
 * a release replaces the one before it when all its lines have landed. Its
@@ -36,6 +38,7 @@ from areatally.plans import storage
 from areatally.sources import counts as counts_src
 
 _KEY = ["source", "file_id", "area", "category", "month"]
+MERGED_BATCHES = 16
 COUNT_ROWS_SCHEMA = "file_id bigint, row_no bigint, cells array<string>"
 
 
@@ -50,17 +53,33 @@ def _sums(lines: DataFrame, layouts: DataFrame) -> DataFrame:
             .groupBy(*_KEY).agg(F.sum("incidents").alias("incidents")))
 
 
+def _write_part(sink: str, first: int, last: int, source_files: DataFrame, lines: DataFrame,
+                landed: DataFrame, sums: DataFrame | None = None) -> None:
+    """Store batches ``first`` to ``last``: ``sums`` and those of ``lines``, as far as their files are known."""
+    path = f"{sink.rstrip('/')}/batches={first}-{last}/attempt={uuid.uuid4().hex[:12]}"
+    new = _sums(lines, _area_layouts(source_files))
+    if sums is not None:
+        new = sums.unionByName(new).groupBy(*_KEY).agg(F.sum("incidents").alias("incidents"))
+    new.write.parquet(f"{path}/sums")
+    (lines.join(broadcast_if_small(source_files.select("file_id")), "file_id", "left_anti")
+     .write.parquet(f"{path}/waiting"))
+    landed.groupBy("file_id").agg(F.sum("lines").alias("lines")).write.parquet(f"{path}/landed")
+
+
 def _writer(source_files: DataFrame, sink: str):
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        path = f"{sink.rstrip('/')}/batch_id={batch_id}/attempt={uuid.uuid4().hex[:12]}"
         batch.persist()
         try:
-            _sums(batch, _area_layouts(source_files)).write.parquet(f"{path}/sums")
-            (batch.join(broadcast_if_small(source_files.select("file_id")), "file_id", "left_anti")
-             .write.parquet(f"{path}/waiting"))
-            batch.groupBy("file_id").agg(F.count(F.lit(1)).alias("lines")).write.parquet(f"{path}/landed")
+            _write_part(sink, batch_id, batch_id, source_files, batch,
+                        batch.select("file_id", F.lit(1).cast("bigint").alias("lines")))
         finally:
             batch.unpersist()
+        width = MERGED_BATCHES
+        while (batch_id + 1) % width == 0:
+            first = batch_id + 1 - width
+            stored = Stored(source_files.sparkSession, committed_batches(source_files.sparkSession, sink, first))
+            _write_part(sink, first, batch_id, source_files, stored.waiting, stored.landed, stored.sums)
+            width *= MERGED_BATCHES
     return write_batch
 
 
@@ -72,7 +91,7 @@ def start_count_stream(lines: DataFrame, source_files: DataFrame, sink: str,
     enter the state.
     """
     spark = source_files.sparkSession
-    shown = _shown_releases(spark, committed_batches(spark, sink), source_files)
+    shown = _shown_releases(Stored(spark, committed_batches(spark, sink)), source_files)
     wanted = (_area_layouts(source_files).join(shown.select("source", F.col("release_no").alias("_shown")),
                                                "source", "left")
               .where("_shown IS NULL OR release_no <= _shown"))
@@ -88,29 +107,41 @@ def start_count_stream(lines: DataFrame, source_files: DataFrame, sink: str,
     return writer.start()
 
 
-def committed_batches(spark: SparkSession, sink: str) -> list[str]:
-    """One committed attempt folder per batch (folder metadata only)."""
+def committed_batches(spark: SparkSession, sink: str, start: int = 0) -> list[str]:
+    """Folders that together hold each committed batch from ``start`` on once (folder metadata
+    only). Of those that begin with the same batch the one with most batches is taken."""
+    spans = [tuple(map(int, d.removeprefix("batches=").split("-")))
+             for d in storage.list_dirs(spark, sink) if d.startswith("batches=")]
     paths = []
-    for b in storage.list_dirs(spark, sink):
-        if not b.startswith("batch_id="):
+    for first, last in sorted(spans, key=lambda span: (span[0], -span[1])):
+        if first < start:
             continue
-        done = [a for a in storage.list_dirs(spark, f"{sink}/{b}")
-                if storage.is_committed(spark, f"{sink}/{b}/{a}/landed")]
+        folder = f"{sink.rstrip('/')}/batches={first}-{last}"
+        done = [a for a in storage.list_dirs(spark, folder) if storage.is_committed(spark, f"{folder}/{a}/landed")]
         if done:
-            paths.append(f"{sink}/{b}/{done[0]}")
+            paths.append(f"{folder}/{done[0]}")
+            start = last + 1
     return paths
 
 
-def _stored(spark: SparkSession, batches: list[str], table: str, schema: str) -> DataFrame:
-    if not batches:
-        return spark.createDataFrame([], schema)
-    return spark.read.schema(schema).parquet(*(f"{b}/{table}" for b in batches))
+class Stored:
+    """The tables in the folders of some batches."""
+
+    def __init__(self, spark: SparkSession, folders: list[str]):
+        def table(name: str, schema: str) -> DataFrame:
+            if not folders:
+                return spark.createDataFrame([], schema)
+            return spark.read.schema(schema).parquet(*(f"{f}/{name}" for f in folders))
+
+        self.sums = table("sums", "source string, file_id bigint, area string, category string, month date, "
+                                  "incidents bigint")
+        self.waiting = table("waiting", COUNT_ROWS_SCHEMA)
+        self.landed = table("landed", "file_id bigint, lines bigint")
 
 
-def _shown_releases(spark: SparkSession, batches: list[str], source_files: DataFrame) -> DataFrame:
+def _shown_releases(stored: Stored, source_files: DataFrame) -> DataFrame:
     """The layout of each source's newest release that has landed in full: a row per source."""
-    landed = (_stored(spark, batches, "landed", "file_id bigint, lines bigint")
-              .groupBy("file_id").agg(F.sum("lines").alias("_lines")))
+    landed = stored.landed.groupBy("file_id").agg(F.sum("lines").alias("_lines"))
     layouts = _area_layouts(source_files)
     if "n_lines" in source_files.columns:
         layouts = layouts.join(source_files.select("file_id", "n_lines"), "file_id")
@@ -125,13 +156,11 @@ def _shown_releases(spark: SparkSession, batches: list[str], source_files: DataF
 def current_counts(spark: SparkSession, sink: str, source_files: DataFrame) -> DataFrame:
     """The long counts as of the last committed batch: of each source the newest release
     that has landed in full, summed over all batches."""
-    batches = committed_batches(spark, sink)
-    shown = _shown_releases(spark, batches, source_files)
-    sums = _stored(spark, batches, "sums", "source string, file_id bigint, area string, category string, "
-                                           "month date, incidents bigint")
-    late = _sums(_stored(spark, batches, "waiting", COUNT_ROWS_SCHEMA), shown)
+    stored = Stored(spark, committed_batches(spark, sink))
+    shown = _shown_releases(stored, source_files)
+    late = _sums(stored.waiting, shown)
     # One row per area source: its shown file.
-    return (sums.join(F.broadcast(shown.select("file_id")), "file_id", "left_semi").unionByName(late)
+    return (stored.sums.join(F.broadcast(shown.select("file_id")), "file_id", "left_semi").unionByName(late)
             .groupBy("source", "area", "category", "month")
             .agg(F.sum("incidents").alias("incidents")))
 

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import pytest
 
+from areatally.streaming import releases
 from areatally.streaming.releases import COUNT_ROWS_SCHEMA, run_count_stream
 from tests.builders import SOURCE_FILES_SCHEMA, WIDE_HEADERS, ts
 
@@ -47,3 +48,14 @@ def test_the_older_release_shows_until_the_newer_one_is_whole(ingest):
 
 def test_no_lines_give_no_counts(ingest):
     assert ingest([], [OLD]) == {}
+
+
+def test_batches_are_merged_by_levels(ingest, spark, scratch, monkeypatch):
+    monkeypatch.setattr(releases, "MERGED_BATCHES", 2)
+    for n in range(1, 6):
+        # The first batches land before their file is known.
+        assert ingest([line(1, n, "Alder", "3"), line(1, 1, "Alder", "3")], [OLD] if n > 2 else [NEW]) == (
+            {("Alder", "Theft"): 3 * n} if n > 2 else {})
+    folders = [f.split("/")[-2] for f in releases.committed_batches(spark, f"{scratch}/sink")]
+    assert folders == ["batches=0-3", "batches=4-4"]
+    assert releases.Stored(spark, releases.committed_batches(spark, f"{scratch}/sink")).waiting.isEmpty()
