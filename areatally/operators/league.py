@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from areatally.functions.text import format_count, format_signed_pct
@@ -41,11 +41,23 @@ def area_index(yearly: DataFrame, year=None, has_prior=None) -> DataFrame:
     given as scalar Columns computed from metadata, which spares two passes
     over the facts.
     """
+    ranked = position_by(_year_rows(yearly, *_year_and_prior(yearly, year, has_prior)),
+                         [F.col("incidents").desc(), F.col("area")])
+    return ranked.select(*INDEX_COLUMNS)
+
+
+def _year_and_prior(yearly: DataFrame, year, has_prior) -> tuple[Column, Column]:
+    """The year of an index, and whether the data has the year before it."""
     y = (yearly.select(F.max("year")).scalar() if year is None else lit_or_col(year))
     if has_prior is None:
         has_prior = yearly.select(F.max(F.when(F.col("year") == y - 1, F.lit(True)))).scalar()
     else:
         has_prior = lit_or_col(has_prior)
+    return y, has_prior
+
+
+def _year_rows(yearly: DataFrame, y: Column, has_prior: Column) -> DataFrame:
+    """The rows of :func:`area_index` without their rank."""
     # One aggregation over every yearly row of each area: areas without a row
     # in ``year`` still appear (with 0), and no self-join is needed.
     base = (
@@ -62,8 +74,7 @@ def area_index(yearly: DataFrame, year=None, has_prior=None) -> DataFrame:
                 F.col("_top.category").alias("top_category"),
                 (-F.col("_top.neg")).cast("bigint").alias("top_category_incidents"))
     )
-    ranked = position_by(_with_change(base), [F.col("incidents").desc(), F.col("area")])
-    return ranked.select(*INDEX_COLUMNS)
+    return _with_change(base)
 
 
 def area_indexes(yearly: DataFrame, key: str) -> DataFrame:
@@ -145,9 +156,20 @@ def top_areas(index: DataFrame, k: int = 15) -> DataFrame:
     return index.where(F.col("rank") <= k).select("area", "incidents", "rank")
 
 
-def area_profile(index: DataFrame, area: str) -> DataFrame:
-    """One area's index row; its rank was computed over all areas first."""
-    return index.where(F.col("area") == lit_or_col(area))
+def area_profile(yearly: DataFrame, area, year=None, has_prior=None) -> DataFrame:
+    """One area's row of :func:`area_index`; none if the area is absent.
+
+    Its rank is the number of areas ahead of it plus one, so no area is sorted and
+    no ranking is stored. Only the totals of the others are computed.
+    """
+    y, has_prior = _year_and_prior(yearly, year, has_prior)
+    name = lit_or_col(area)
+    own = _year_rows(yearly.where(F.col("area") == name), y, has_prior)
+    total = own.select("incidents").scalar()
+    totals = yearly.groupBy("area").agg(
+        F.sum(F.when(F.col("year") == y, F.col("incidents")).otherwise(0)).alias("_total"))
+    ahead = totals.select(F.count_if((F.col("_total") > total) | ((F.col("_total") == total) & (F.col("area") < name))))
+    return own.withColumn("rank", (ahead.scalar() + 1).cast("bigint")).select(*INDEX_COLUMNS)
 
 
 def area_options(index: DataFrame, k: int = 250) -> DataFrame:

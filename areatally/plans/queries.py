@@ -99,11 +99,6 @@ def source_index(spark: SparkSession, folder: str, source: str = DEFAULT_SOURCE,
                              source_has_year(spark, folder, source, y - 1))
 
 
-def default_area(index: DataFrame):
-    """The top-ranked area of an index, as a scalar subquery."""
-    return index.where(F.col("rank") == 1).select("area").scalar()
-
-
 def ingest_area_counts_job(spark: SparkSession, folder: str) -> DataFrame:
     """Long counts of both area sources, stored partitioned by year."""
     counts = area_counts(spark, folder)
@@ -143,8 +138,10 @@ def top_areas_job(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def area_profile_job(spark: SparkSession, folder: str) -> DataFrame:
-    index = source_index(spark, folder)
-    return index.where(F.col("area") == default_area(index))
+    """The headline of the area with most incidents in the latest year."""
+    y = source_latest_year(spark, folder, DEFAULT_SOURCE)
+    return league.area_profile(source_yearly(spark, folder), _area_param(spark, folder), y,
+                               source_has_year(spark, folder, DEFAULT_SOURCE, y - 1))
 
 
 def area_options_job(spark: SparkSession, folder: str) -> DataFrame:

@@ -7,6 +7,7 @@ import random
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from areatally.operators import league
 from areatally.operators.ranking import position_by
 
 
@@ -23,3 +24,15 @@ def test_position_by_matches_window(spark):
     want = {(r.area, r.year): r.r for r in df.select("area", "year", F.row_number().over(
         Window.partitionBy("year").orderBy(*order)).alias("r")).collect()}
     assert got == want
+
+
+def test_a_profile_is_the_areas_row_of_the_index(spark):
+    """Made-up areas, three of which tie."""
+    rows = [(a, c, y, n) for a, n in [("Alder", 5), ("Birch", 7), ("Cedar", 5), ("Dune", 0), ("Elm", 5)]
+            for c, y in [("Arson", 2024), ("Theft", 2023)]] + [("Fen", "Theft", 2023, 4)]
+    yearly = spark.createDataFrame(rows, "area string, category string, year int, incidents bigint")
+    index = {r.area: r for r in league.area_index(yearly).collect()}
+    assert len(index) == 6
+    for area in index:
+        assert league.area_profile(yearly, area).collect() == [index[area]]
+    assert league.area_profile(yearly, "alder").count() == 0
