@@ -19,9 +19,10 @@ from pyspark.sql import functions as F
 from areatally.llm import cover_tree, vector_cells
 from areatally.operators.ranking import materialize
 
-QUERIES_A_BLOCK = 4096
-CANDIDATES_A_BLOCK = 8192
-CENTRES_A_BLOCK = 2  # more would prune better and copy queries to more cells
+# Rows go to each block that they have to meet, so large blocks mean few copies.
+QUERIES_A_BLOCK = 32768
+CANDIDATES_A_BLOCK = 32768
+CENTRES_A_BLOCK = 1  # more would prune better and copy queries to more cells
 LEAST, NOBODY = np.iinfo(np.int64).min, np.iinfo(np.int64).max
 
 
@@ -35,8 +36,8 @@ def highest_products(node: cover_tree.Node, others: list[cover_tree.Node], top:
 
 def best_in_block(queries: np.ndarray, query_ids: np.ndarray, floors: np.ndarray, points: np.ndarray,
                   ids: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Rows (query id, candidate id, score) of each query's ``k`` best candidates. Those that score
-    below the query's floor may be missing."""
+    """Rows (query id, candidate id, score) of each query's ``k`` best candidates, without those that
+    score below the query's floor."""
     # Products and sums of whole numbers are exact in double precision up to 2^53.
     top = float(np.abs(queries).max(initial=0)) * float(np.abs(points).max(initial=0))
     exact = top * points.shape[1] < 2**53
@@ -56,19 +57,25 @@ def best_in_block(queries: np.ndarray, query_ids: np.ndarray, floors: np.ndarray
             bounds = highest_products(asking, node.children, top)
             stack += [(float(bounds[i]), asking, node.children[i]) for i in np.argsort(bounds)]
         else:
-            own = asking.rows
-            if exact:
-                new = (query_float[own] @ as_float[node.rows].T).astype(np.int64)
-            else:
-                new = queries[own] @ points[node.rows].T
-            who = np.broadcast_to(ids[node.rows], new.shape)
-            mine = who == query_ids[own, None]
-            both = np.hstack([scores[own], np.where(mine, LEAST, new)])
-            names = np.hstack([found[own], np.where(mine, NOBODY, who)])
-            order = np.lexsort((names, ~both))[:, :k]  # ~x falls as x rises
-            scores[own], found[own] = (np.take_along_axis(x, order, 1) for x in (both, names))
-            worst[own] = np.maximum(floors[own], scores[own, -1])
-    real = found != NOBODY
+            near = node.rows
+            if len(near) > cover_tree.LEAF_ROWS:  # equal points: the smallest ids win, one may be the query's own
+                near = near[np.argsort(ids[near])[:k + 1]]
+            for start in range(0, len(asking.rows), cover_tree.LEAF_ROWS):
+                own = asking.rows[start:start + cover_tree.LEAF_ROWS]
+                if exact:
+                    new = (query_float[own] @ as_float[near].T).astype(np.int64)
+                else:
+                    new = queries[own] @ points[near].T
+                better = new.max(axis=1) >= worst[own]
+                own, new = own[better], new[better]
+                who = np.broadcast_to(ids[near], new.shape)
+                mine = who == query_ids[own, None]
+                both = np.hstack([scores[own], np.where(mine, LEAST, new)])
+                names = np.hstack([found[own], np.where(mine, NOBODY, who)])
+                order = np.lexsort((names, ~both))[:, :k]  # ~x falls as x rises
+                scores[own], found[own] = (np.take_along_axis(x, order, 1) for x in (both, names))
+                worst[own] = np.maximum(floors[own], scores[own, -1])
+    real = (found != NOBODY) & (scores >= floors[:, None])
     return np.repeat(query_ids, k).reshape(real.shape)[real], found[real], scores[real]
 
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+import tracemalloc
 
 import numpy as np
 import pytest
@@ -86,6 +87,18 @@ def test_best_candidates_equal_a_full_sort(table, monkeypatch, block):
     assert {tuple(r) for r in found} == expected
 
 
+def test_copies_need_little_memory_and_low_scores_are_left_out():
+    queries, points = np.full((1000, 4), 3), np.full((20000, 4), 2)
+    tracemalloc.start()
+    found = vector_search.best_in_block(queries, np.arange(1000), np.full(1000, 24), points, np.arange(20000), 3)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < 50e6  # all scores at once take 160 MB
+    assert found[1].reshape(1000, 3)[[0, 2, 999]].tolist() == [[1, 2, 3], [0, 1, 3], [0, 1, 2]]
+    nothing = vector_search.best_in_block(queries, np.arange(1000), np.full(1000, 25), points, np.arange(20000), 3)
+    assert not len(nothing[0])
+
+
 def test_few_and_no_candidates(spark, table):
     two = vector_search.quantised(table.where("vec_id < 2"))
     assert two.transform(lambda d: vector_search.top_k_inner_product(d, d)).count() == 2
