@@ -42,16 +42,17 @@ def unusual_area_months(counts: DataFrame) -> DataFrame:
                     (F.col("_sum").cast("double") / YEARS_BEFORE).alias("expected")))
 
 
-def label_area_trends(counts: DataFrame) -> DataFrame:
+def label_area_trends(counts: DataFrame, months: DataFrame | None = None) -> DataFrame:
     """Label the trend of every area and category over the ``WINDOW`` months up to its source's latest one.
 
     ``prior_incidents`` and ``incidents`` are the sums of the two halves. ``score`` is Kendall's: the pairs of
     months with a rise less those with a fall. The trend is ``Up`` or ``Down`` where that is unlikely by chance
     (two-sided, 5 %), with the variance that allows for equal values, else ``Stable``. All is compared in whole
-    numbers. A source that lacks one of the months gives no rows.
+    numbers. A source that lacks one of the months gives no rows. ``months`` has each ``month`` of each ``source``, if
+    that is known without reading the counts.
     """
-    latest = counts.groupBy("source").agg(F.max("month").alias("_latest"))
-    recent = counts.join(latest, "source").where(F.col("month") > F.add_months("_latest", -WINDOW))
+    latest = (counts if months is None else months).groupBy("source").agg(F.max("month").alias("_latest"))
+    recent = counts.join(F.broadcast(latest), "source").where(F.col("month") > F.add_months("_latest", -WINDOW))
     series = recent.groupBy("source", "area", "category").agg(
         F.array_sort(F.collect_list(F.struct("month", "incidents"))).alias("_months")).where(F.size("_months") == WINDOW)
 
