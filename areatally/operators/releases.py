@@ -7,10 +7,11 @@ counts (``file_counts``), so each release is read with its own header layout.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from areatally.operators.joins import broadcast_if_small
+from areatally.sources.counts import MONTHS
 
 _KEY = ["source", "area", "category", "month"]
 
@@ -52,18 +53,29 @@ def release_revisions(file_counts: DataFrame, layouts: DataFrame) -> DataFrame:
 
     Only keys present in both releases with different incidents are listed.
     """
-    prev = broadcast_if_small(layouts.where(F.col("prev_file_id").isNotNull())
-                              .select("file_id", "prev_file_id"))
-    new = (file_counts.join(prev, "file_id")
-           .select("source", F.col("prev_file_id").alias("old_file_id"),
-                   F.col("file_id").alias("new_file_id"), "area", "category", "month",
-                   F.col("incidents").alias("new_incidents")))
-    old = file_counts.select(F.col("file_id").alias("old_file_id"), "area", "category",
-                             "month", F.col("incidents").alias("old_incidents"))
-    return (new.join(old, ["old_file_id", "area", "category", "month"])
+    years = (file_counts.groupBy("source", "file_id", "area", "category", F.year("month").alias("year"))
+             .agg(*(F.max(F.when(F.month("month") == m, F.col("incidents"))).alias(f"m{m}") for m in MONTHS)))
+    return year_revisions(years, layouts)
+
+
+def year_revisions(years: DataFrame, layouts: DataFrame) -> DataFrame:
+    """:func:`release_revisions` of counts with a row per year and the columns ``m1`` to ``m12``.
+
+    The releases of an area, category and year stand side by side, so counts are compared without a join.
+    """
+    order = F.broadcast(layouts.select("file_id", "prev_file_id", "release_seq"))  # a row per file
+    before = Window.partitionBy("source", "area", "category", "year").orderBy("release_seq")
+    months = F.array(*(f"m{m}" for m in MONTHS))
+    pairs = (years.join(order, "file_id")
+             .select("source", "file_id", "prev_file_id", "release_seq", "area", "category", "year", months.alias("_new"))
+             .withColumns({"_old_file": F.lag("file_id").over(before), "_old": F.lag("_new").over(before)})
+             .where((F.col("_old_file") == F.col("prev_file_id")) & (F.col("_new") != F.col("_old"))))
+    return (pairs.select("source", F.col("prev_file_id").alias("old_file_id"), F.col("file_id").alias("new_file_id"),
+                         "area", "category", "year", "_old", F.posexplode("_new").alias("_i", "new_incidents"))
+            .withColumn("old_incidents", F.element_at("_old", F.col("_i") + 1))
             .where(F.col("old_incidents") != F.col("new_incidents"))
-            .select("source", "old_file_id", "new_file_id", "area", "category", "month",
-                    "old_incidents", "new_incidents"))
+            .select("source", "old_file_id", "new_file_id", "area", "category",
+                    F.make_date("year", F.col("_i") + 1, F.lit(1)).alias("month"), "old_incidents", "new_incidents"))
 
 
 def month_suppliers(layouts: DataFrame) -> DataFrame:
