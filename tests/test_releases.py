@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import re
 
 import pytest
 from pyspark.sql import functions as F
@@ -10,7 +11,7 @@ from pyspark.sql import functions as F
 from areatally.operators import releases
 from areatally.operators.validation import validate_count_rows
 from areatally.plans import counts_store, storage
-from areatally.sources.counts import file_counts, file_layouts
+from areatally.sources.counts import file_counts, file_layouts, file_year_counts
 from tests.builders import ts
 
 H1 = ["Suburb", "Offence category", "Jan 2024", "Feb 2024"]
@@ -125,3 +126,26 @@ def test_parts_grow_with_the_logarithm_of_merges():
             parts = (*(p for p in parts if p not in old), (number, old[0][1] + 1))
         most = max(most, len(parts))
     assert most <= 3 * 5  # up to three parts on each of five levels
+
+
+def test_releases_are_compared_without_a_further_shuffle(spark, history):
+    sf, cr = history
+    revised = releases.year_revisions(file_year_counts(sf, cr), file_layouts(sf))
+    dealt = re.findall(r"Exchange hashpartitioning\((\w+)#", revised._jdf.queryExecution().executedPlan().toString())
+    assert [key for key in dealt if key in ("area", "old_file_id", "new_file_id")] == ["area"]
+    plain = releases.release_revisions(file_counts(sf, cr), file_layouts(sf))
+    assert sorted(map(tuple, revised.collect())) == sorted(map(tuple, plain.collect()))
+    assert revised.count() == 3
+
+
+def test_scattered_and_repeated_month_columns(spark):
+    """Made-up cells: separators, blanks, nulls, a short line and numbers with spaces."""
+    files = spark.createDataFrame(
+        [(1, "suburb", "Suburb", dt.datetime(2024, 1, 1), ["Jan 2024", "Suburb", "Offence category", "Mar 2024", "Jan 2024"])],
+        "file_id long, source string, area_header string, released_at timestamp, headers array<string>")
+    lines = spark.createDataFrame(
+        [(1, 0, ["5", "Ash", "Theft", "1\x1f2", " 7 "]), (1, 0, ["5", "Ash", "Theft", "1\x1f2", " 7 "]),
+         (1, 1, ["1", "Ash", "Theft", "4"]), (1, 2, [None, "Elm", "Theft", "", "3"])],
+        "file_id long, row_no long, cells array<string>")
+    assert {(r.area, r.month.month): r.incidents for r in file_counts(files, lines).collect()} == {
+        ("Ash", 1): 13, ("Ash", 3): 4, ("Elm", 1): 3, ("Elm", 3): 0}
