@@ -9,8 +9,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from areatally.operators import league, rollups
+from areatally.sources import counts
 from areatally.sources.counts import ingest_area_counts, ingest_statewide_monthly
-from tests.builders import WIDE_HEADERS, WIDE_LINES, ts
+from tests.builders import COUNT_ROWS_SCHEMA, SOURCE_FILES_SCHEMA, WIDE_HEADERS, WIDE_LINES, ts
 
 
 @pytest.fixture(scope="module")
@@ -151,3 +152,14 @@ def test_category_concentration(spark):
             assert (g[2], g[3]) == (pytest.approx(top), pytest.approx(hhi))
     assert got[("Birch", 2024)][2:] == (1.0, 1.0)
     assert got[("Alder", 2025)][3] == pytest.approx(0.5)
+
+
+def test_tasks_grow_with_the_count_lines(spark, monkeypatch):
+    """A task's share of the monthly counts stays the same however many lines there are. All rows are made up."""
+    monkeypatch.setattr(counts, "LINES_A_TASK", 2)
+    files = spark.createDataFrame([(1, "a", "suburb", "Suburb", ts(1), 0, WIDE_HEADERS)], SOURCE_FILES_SCHEMA)
+    lines = spark.createDataFrame([(1, n, [f"Area {n}", "Theft", "", "1"]) for n in range(40)], COUNT_ROWS_SCHEMA)
+    years = counts.file_year_counts(files, lines)
+    assert "hashpartitioning(area" in (plan := years._jdf.queryExecution().executedPlan().toString())
+    assert ", 20), REPARTITION_BY_NUM" in plan
+    assert years.where("m11 = 1").count() == 40
