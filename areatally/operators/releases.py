@@ -7,11 +7,11 @@ counts (``file_counts``), so each release is read with its own header layout.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from areatally.operators.joins import broadcast_if_small
-from areatally.sources.counts import MONTHS
+from areatally.sources.counts import MONTHS, years_of_months
 
 _KEY = ["source", "area", "category", "month"]
 
@@ -26,6 +26,16 @@ def newest_rows(file_counts: DataFrame) -> DataFrame:
     return file_counts.groupBy(*_KEY).agg(best.alias("_b")).select(*_KEY, "_b.*")
 
 
+def newest_months(years: DataFrame) -> DataFrame:
+    """:func:`newest_rows` of counts with a row per year: ``months`` has twelve structs like its rows, null for
+    months that no release has."""
+    def newest(m: int) -> Column:
+        has = F.col(f"m{m}").isNotNull()
+        return F.max_by(F.struct(F.col(f"m{m}").alias("incidents"), "file_id", "released_at"), F.when(has, _release_order()))
+
+    return years.groupBy("source", "area", "category", "year").agg(F.array(*map(newest, MONTHS)).alias("months"))
+
+
 def merge_releases(file_counts: DataFrame) -> DataFrame:
     """Fold every release into the counts, oldest first, as one aggregation.
 
@@ -53,9 +63,7 @@ def release_revisions(file_counts: DataFrame, layouts: DataFrame) -> DataFrame:
 
     Only keys present in both releases with different incidents are listed.
     """
-    years = (file_counts.groupBy("source", "file_id", "area", "category", F.year("month").alias("year"))
-             .agg(*(F.max(F.when(F.month("month") == m, F.col("incidents"))).alias(f"m{m}") for m in MONTHS)))
-    return year_revisions(years, layouts)
+    return year_revisions(years_of_months(file_counts, ["source", "file_id", "area", "category"]), layouts)
 
 
 def year_revisions(years: DataFrame, layouts: DataFrame) -> DataFrame:

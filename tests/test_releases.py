@@ -149,3 +149,16 @@ def test_scattered_and_repeated_month_columns(spark):
         "file_id long, row_no long, cells array<string>")
     assert {(r.area, r.month.month): r.incidents for r in file_counts(files, lines).collect()} == {
         ("Ash", 1): 13, ("Ash", 3): 4, ("Elm", 1): 3, ("Elm", 3): 0}
+
+
+def test_a_store_keeps_a_years_months_in_a_row_and_reads_older_parts(spark, history, scratch):
+    files, lines = history
+    fc, root = file_counts(files, lines), f"{scratch}/store"
+    counts_store.merge_new_releases(spark, root, files.where("file_id > 1"), lines)
+    assert counts_store.stored_releases(spark, root).count() == 3  # not one row per month
+    # The first release as an older store has it: a row per month.
+    fc.where("file_id = 1").write.parquet(f"{root}/part=000002")
+    state = spark.createDataFrame([([(1, 0), (2, 0)], [1, 2, 3])], counts_store.STATE_SCHEMA)
+    state.coalesce(1).write.json(f"{root}/states/000002")
+    expected = releases.merge_releases(fc)
+    assert sorted(map(tuple, counts_store.current(spark, root).collect())) == sorted(map(tuple, expected.collect()))
