@@ -9,7 +9,7 @@ end to end:
   so copies arriving in different batches, or replayed after a restart,
   count once;
 * each micro-batch writes three tables to a folder named by its batch id: the
-  partial sums of its new lines per (file, area, category, month), the lines
+  partial sums of its new lines per (file, area, category, year), the lines
   whose file isn't known yet, and last the number of lines per file, whose
   ``_SUCCESS`` marker commits the batch. A batch replayed after a failure
   writes a second attempt with identical rows, and readers use one attempt;
@@ -36,8 +36,9 @@ from pyspark.sql.streaming import StreamingQuery
 from areatally.operators.joins import broadcast_if_small
 from areatally.plans import storage
 from areatally.sources import counts as counts_src
+from areatally.sources.tables import tasks_for
 
-_KEY = ["source", "file_id", "area", "category", "month"]
+_KEY = ["source", "file_id", "area", "category", "year"]
 MERGED_BATCHES = 16
 COUNT_ROWS_SCHEMA = "file_id bigint, row_no bigint, cells array<string>"
 
@@ -47,10 +48,16 @@ def _area_layouts(source_files: DataFrame) -> DataFrame:
 
 
 def _sums(lines: DataFrame, layouts: DataFrame) -> DataFrame:
-    """Incidents per file, area, category and month of unique lines; lines of other files are left out."""
+    """Monthly counts per file, area, category and year of unique lines; lines of other files are left out."""
     kept = counts_src.keep_data_lines(counts_src.count_lines(lines, layouts, dedupe=False))
-    return (counts_src.explode_months(kept, ["source", "file_id", "area", "category"])
-            .groupBy(*_KEY).agg(F.sum("incidents").alias("incidents")))
+    # A row per file and year, and one per file.
+    columns, sources = F.broadcast(counts_src.year_columns(layouts)), F.broadcast(layouts.select("file_id", "source"))
+    return (counts_src.year_sums(counts_src.with_months_text(kept), columns, tasks_for(lines, counts_src.LINES_A_TASK))
+            .join(sources, "file_id"))
+
+
+def _added_up(sums: DataFrame, keys: list[str]) -> DataFrame:
+    return sums.groupBy(*keys).agg(*(F.sum(f"m{m}").alias(f"m{m}") for m in counts_src.MONTHS))
 
 
 def _write_part(sink: str, first: int, last: int, source_files: DataFrame, lines: DataFrame,
@@ -59,7 +66,8 @@ def _write_part(sink: str, first: int, last: int, source_files: DataFrame, lines
     path = f"{sink.rstrip('/')}/batches={first}-{last}/attempt={uuid.uuid4().hex[:12]}"
     new = _sums(lines, _area_layouts(source_files))
     if sums is not None:
-        new = sums.unionByName(new).groupBy(*_KEY).agg(F.sum("incidents").alias("incidents"))
+        tasks = tasks_for(sums, counts_src.YEARS_A_TASK)
+        new = _added_up(sums.unionByName(new).repartition(tasks, "area", "category"), _KEY)
     new.write.parquet(f"{path}/sums")
     (lines.join(broadcast_if_small(source_files.select("file_id")), "file_id", "left_anti")
      .write.parquet(f"{path}/waiting"))
@@ -133,8 +141,8 @@ class Stored:
                 return spark.createDataFrame([], schema)
             return spark.read.schema(schema).parquet(*(f"{f}/{name}" for f in folders))
 
-        self.sums = table("sums", "source string, file_id bigint, area string, category string, month date, "
-                                  "incidents bigint")
+        self.sums = counts_src.stored_years(spark, "source string, file_id bigint, area string, category string",
+                                            [f"{f}/sums" for f in folders])
         self.waiting = table("waiting", COUNT_ROWS_SCHEMA)
         self.landed = table("landed", "file_id bigint, lines bigint")
 
@@ -160,9 +168,9 @@ def current_counts(spark: SparkSession, sink: str, source_files: DataFrame) -> D
     shown = _shown_releases(stored, source_files)
     late = _sums(stored.waiting, shown)
     # One row per area source: its shown file.
-    return (stored.sums.join(F.broadcast(shown.select("file_id")), "file_id", "left_semi").unionByName(late)
-            .groupBy("source", "area", "category", "month")
-            .agg(F.sum("incidents").alias("incidents")))
+    sums = stored.sums.join(F.broadcast(shown.select("file_id")), "file_id", "left_semi").unionByName(late)
+    dealt = sums.repartition(tasks_for(stored.sums, counts_src.YEARS_A_TASK), "area", "category")
+    return counts_src.months_of_years(_added_up(dealt, ["source", "area", "category", "year"]))
 
 
 def run_count_stream(spark: SparkSession, lines_dir: str, source_files: DataFrame,

@@ -59,3 +59,9 @@ def test_batches_are_merged_by_levels(ingest, spark, scratch, monkeypatch):
     folders = [f.split("/")[-2] for f in releases.committed_batches(spark, f"{scratch}/sink")]
     assert folders == ["batches=0-3", "batches=4-4"]
     assert releases.Stored(spark, releases.committed_batches(spark, f"{scratch}/sink")).waiting.isEmpty()
+
+
+def test_batches_keep_a_years_months_in_a_row(ingest, spark, scratch):
+    assert ingest([line(1, 1, "Alder", "3")], [(*OLD[:6], [*WIDE_HEADERS[:3], "Jan 2024", "Feb 2024", "Mar 2024"])])
+    stored = releases.Stored(spark, releases.committed_batches(spark, f"{scratch}/sink")).sums
+    assert [(r.year, r.m1, r.m2, r.m3, r.m4) for r in stored.collect()] == [(2024, 3, 0, 0, None)]
