@@ -16,8 +16,10 @@ from pyspark.sql import functions as F
 from areatally.kernels import ship
 from areatally.kernels.landed_tables import tables_of
 from areatally.operators.catalog import file_digests
+from areatally.operators.joins import broadcast_if_small
 from areatally.sources import counts as counts_src
 from areatally.sources.shapes import features_of_records
+from areatally.sources.tables import tasks_for
 
 TABLE_FILES = ["csv", "zip", "xlsx", "xlsm", "geojson", "shp"]
 ROWS_SCHEMA = (
@@ -91,9 +93,9 @@ def count_tables(rows: DataFrame) -> DataFrame:
     in_area = F.col("area_header").isNull() | ((F.col("area") != "") & (F.col("area") != F.col("area_header")))
     kept = (found.where((F.col("category") != "") & (F.col("category") != counts_src.CATEGORY_HEADER) & in_area)
             .withColumn("area", F.when(F.col("area_header").isNull(), "").otherwise(F.col("area"))))
-    return (counts_src.explode_months(kept, ["file_id", "area", "category"])
-            .groupBy(F.col("file_id").alias("path"), "area", "category", "month")
-            .agg(F.sum("incidents").alias("incidents")))
+    years = counts_src.year_sums(counts_src.with_months_text(kept), broadcast_if_small(counts_src.year_columns(layouts)),
+                                 tasks_for(lines, counts_src.LINES_A_TASK))
+    return counts_src.months_of_years(years.withColumnRenamed("file_id", "path"))
 
 
 def hotspot_layers(rows: DataFrame) -> DataFrame:
