@@ -13,7 +13,7 @@ from areatally.plans import queries as Q
 from areatally.session import scratch_path
 from areatally.sources import counts as counts_src
 from areatally.sources import geojson
-from areatally.sources.tables import RawTables, table_path, write_table
+from areatally.sources.tables import RawTables, table_path, tasks_for, write_table
 
 # Names under which readers know the outputs that a build stores under other names.
 READER_NAMES = {"lga_trends": "trends", "state_monthly": "statewide", "hotspots": "geojson"}
@@ -52,9 +52,11 @@ def build_output_catalog_job(spark: SparkSession, folder: str) -> DataFrame:
     tables = {}
     for source in B.AREA_SOURCES:
         counts = Q.publish(Q.source_counts(spark, folder, source), f"{source}_counts")
-        yearly = Q.publish(rollups.yearly_by_category(counts), f"{source}_yearly")
+        # An area and category's months together, in tasks of bounded size.
+        dealt = counts.repartition(tasks_for(raw.count_rows, counts_src.LINES_A_TASK), "area", "category")
+        yearly = Q.publish(rollups.yearly_by_category(dealt), f"{source}_yearly")
         months = [r.month for r in counts_src.layout_months(raw.source_files, [source]).distinct().sort("month").collect()]
-        tables |= {f"{source}_category_wide": rollups.export_area_category_wide(counts, months),
+        tables |= {f"{source}_category_wide": rollups.export_area_category_wide(dealt, months),
                    f"{source}_monthly_by_category": rollups.monthly_by_category(counts),
                    f"{source}_yearly_by_category": yearly, f"{source}_index": league.area_index(yearly)}
     tables |= {"lga_trends": Q.ingest_lga_trends_job(spark, folder),
