@@ -30,7 +30,7 @@ from areatally.sources import counts as counts_src
 from areatally.sources import geojson
 from areatally.sources import shapes as shapes_src
 from areatally.sources import trends as trends_src
-from areatally.sources.tables import RawTables, write_table
+from areatally.sources.tables import RawTables, tasks_for, write_table
 
 AREA_SOURCES = ("suburb", "lga")
 # Outputs in the order a build writes them; metadata is always last.
@@ -144,12 +144,13 @@ def _layers(build: Build) -> DataFrame:
 
 def write_output(build: Build, name: str) -> int:
     """Write one output into a fresh folder and return its row count."""
-    path = build.fresh_path(name)
+    path, raw = build.fresh_path(name), RawTables(build.spark, build.raw_folder)
     if name == "hotspots":
         geojson.write_geojson(build.read("features"), _layers(build), path)
         return build.read("hotspots").count()
     return write_table(_compute(build, name), path, PARTITIONS.get(name, ()), mode="errorifexists",
-                       cluster_by=CLUSTERS.get(name, ()))
+                       cluster_by=CLUSTERS.get(name, ()),
+                       tasks=tasks_for(raw.count_rows, counts_src.LINES_A_TASK) if name in CLUSTERS else 0)
 
 
 def output_rows(build: Build, name: str) -> int:
