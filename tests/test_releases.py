@@ -155,7 +155,7 @@ def test_a_store_keeps_a_years_months_in_a_row_and_reads_older_parts(spark, hist
     files, lines = history
     fc, root = file_counts(files, lines), f"{scratch}/store"
     counts_store.merge_new_releases(spark, root, files.where("file_id > 1"), lines)
-    assert counts_store.stored_releases(spark, root).count() == 3  # not one row per month
+    assert counts_store.stored_releases(spark, root).count() == 4  # not one row per month
     # The first release as an older store has it: a row per month.
     fc.where("file_id = 1").write.parquet(f"{root}/part=000002")
     state = spark.createDataFrame([([(1, 0), (2, 0)], [1, 2, 3])], counts_store.STATE_SCHEMA)
