@@ -68,3 +68,14 @@ def test_list_layer_files(spark, scratch):
         open(f"{scratch}/layers/{name}", "wb").write(b"made up")
     cat = spatial.layer_catalog(spatial.list_layer_files(spark, f"{scratch}/layers"))
     assert sorted(r.layer for r in cat.collect()) == ["DVAssault_2025_Q1", "Robbery_2024_Q4"]
+
+
+def test_wide_export_sums_a_year_at_a_time(spark):
+    day = dt.date
+    counts = spark.createDataFrame(
+        [("Alder", "Theft", day(2023, 12, 1), 2), ("Alder", "Theft", day(2023, 12, 1), 3), ("Alder", "Theft", day(2024, 1, 1), None),
+         ("Birch", "Theft", None, 4)], "area string, category string, month date, incidents bigint")
+    wide = rollups.export_area_category_wide(counts, [day(2023, 12, 1), day(2024, 1, 1), day(2025, 1, 1)])
+    assert wide.columns == ["area", "category", "2023-12", "2024-01", "2025-01"]
+    assert sorted(map(tuple, wide.collect())) == [("Alder", "Theft", 5, 0, 0), ("Birch", "Theft", 0, 0, 0)]
+    assert "pivotfirst" not in wide._jdf.queryExecution().executedPlan().toString()
