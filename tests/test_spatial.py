@@ -8,7 +8,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from areatally.operators import spatial
+from areatally.operators import spatial, union_area
 from areatally.operators.components import overlap_components
 from areatally.operators.union_area import area_persistence, dissolved_centroid
 from areatally.sources.shapes import hotspot_features, split_rings
@@ -298,3 +298,15 @@ def test_groups_stay_bounded_as_records_pile_up(spark, monkeypatch):
     assert max(most) <= 100
     # A staircase of equal squares: one square, and an L of two thin strips for each further one.
     assert dissolved_centroid(shapes).first().area == pytest.approx(25 + (n - 1) * (10 / n - 1 / n**2), rel=1e-9)
+
+
+def test_many_pieces_go_to_tasks_of_bounded_size(spark, monkeypatch):
+    """Even if the session's shuffle width is larger."""
+    monkeypatch.setattr(union_area, "PIECES_A_TASK", 10)
+    width = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", "200")
+    try:
+        pieces = spark.range(400)
+        assert union_area._dealt(pieces, pieces, "id").rdd.getNumPartitions() == 40
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", width)
