@@ -30,7 +30,7 @@ from areatally.sources import counts as counts_src
 from areatally.sources import geojson
 from areatally.sources import shapes as shapes_src
 from areatally.sources import trends as trends_src
-from areatally.sources.tables import RawTables, tasks_for, write_table
+from areatally.sources.tables import RawTables, tasks_if_many, write_table
 
 AREA_SOURCES = ("suburb", "lga")
 # Outputs in the order a build writes them; metadata is always last.
@@ -150,7 +150,7 @@ def write_output(build: Build, name: str) -> int:
         return build.read("hotspots").count()
     return write_table(_compute(build, name), path, PARTITIONS.get(name, ()), mode="errorifexists",
                        cluster_by=CLUSTERS.get(name, ()),
-                       tasks=tasks_for(raw.count_rows, counts_src.LINES_A_TASK) if name in CLUSTERS else 0)
+                       tasks=tasks_if_many(raw.count_rows, counts_src.LINES_A_TASK) if name in CLUSTERS else ())
 
 
 def output_rows(build: Build, name: str) -> int:

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from areatally.operators import map_tiles
 from areatally.operators.drilldown import slice_counts
 from areatally.sources.shapes import hotspot_features
-from areatally.sources.tables import write_table
+from areatally.sources.tables import tasks_if_many, write_table
 from tests.builders import SHAPES_SCHEMA
 
 
@@ -34,6 +34,15 @@ def test_one_area_lies_in_few_row_groups(spark, scratch):
     assert stored.count() == counts.where("area = 'area 500'").count() > 0
 
 
+def test_many_rows_are_sorted_in_tasks_of_bounded_size(spark, scratch):
+    """However small the rows are when compressed."""
+    rows = spark.range(4000).select((F.col("id") % 2).alias("year"), "id")
+    stored = spark.range(4000)
+    assert tasks_if_many(stored, 4000) == []
+    write_table(rows, f"{scratch}/t", ("year",), cluster_by=("id",), tasks=tasks_if_many(stored, 100))
+    assert len(list(Path(f"{scratch}/t").rglob("*.parquet"))) >= 40
+
+
 def test_a_map_window_holds_exactly_its_features(spark, scratch):
     def square(x: float, y: float, size: float) -> list:
         return [[x, y], [x, y + size], [x + size, y + size], [x + size, y], [x, y]]
