@@ -114,9 +114,10 @@ def _compute(build: Build, name: str):
     raw = RawTables(build.spark, build.raw_folder)
     if name.endswith("_counts"):
         source = name.split("_")[0]
-        counts = counts_src.counts_for(
-            counts_src.ingest_area_counts(raw.source_files, raw.count_rows, [source]), source)
-        return counts.withColumn("year", F.year("month"))
+        years = counts_src.counts_for(
+            counts_src.file_year_counts(raw.source_files, raw.count_rows, [source], latest_only=True), source)
+        ranged = counts_src.ranged_by_area(years.drop("file_id", "released_at"), raw.count_rows)
+        return counts_src.months_of_years(ranged).withColumn("year", F.year("month"))
     if name.endswith("_yearly"):
         source = name.split("_")[0]
         return rollups.yearly_by_category(build.read(f"{source}_counts").drop("year"))
@@ -150,7 +151,8 @@ def write_output(build: Build, name: str) -> int:
         return build.read("hotspots").count()
     return write_table(_compute(build, name), path, PARTITIONS.get(name, ()), mode="errorifexists",
                        cluster_by=CLUSTERS.get(name, ()),
-                       tasks=tasks_if_many(raw.count_rows, counts_src.LINES_A_TASK) if name in CLUSTERS else ())
+                       tasks=tasks_if_many(raw.count_rows, counts_src.LINES_A_TASK) if name in CLUSTERS else (),
+                       is_dealt=name.endswith("_counts"))
 
 
 def output_rows(build: Build, name: str) -> int:

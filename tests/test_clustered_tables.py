@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -9,9 +10,11 @@ from pyspark.sql import functions as F
 
 from areatally.operators import map_tiles
 from areatally.operators.drilldown import slice_counts
+from areatally.plans import build as B
+from areatally.sources import counts
 from areatally.sources.shapes import hotspot_features
 from areatally.sources.tables import tasks_if_many, write_table
-from tests.builders import SHAPES_SCHEMA
+from tests.builders import COUNT_ROWS_SCHEMA, SHAPES_SCHEMA, SOURCE_FILES_SCHEMA, WIDE_HEADERS, ts, write_raw
 
 
 def test_one_area_lies_in_few_row_groups(spark, scratch):
@@ -43,6 +46,24 @@ def test_many_rows_are_sorted_in_tasks_of_bounded_size(spark, scratch):
     assert len(list(Path(f"{scratch}/t").rglob("*.parquet"))) >= 40
 
 
+def test_stored_counts_are_shuffled_a_year_a_row(spark, scratch, monkeypatch):
+    """Months are unfolded after the shuffle, and each file still has its range of areas. All rows are made up."""
+    monkeypatch.setattr(counts, "LINES_A_TASK", 10)
+    files = [(1, "a.csv", "suburb", "Suburb", ts(1), 0, WIDE_HEADERS)]
+    lines = [(1, n, [f"Area {n:02}", "Theft", "", "1", "2", "3", "4"]) for n in range(40)]
+    folder = write_raw(spark, f"{scratch}/raw", source_files=(files, SOURCE_FILES_SCHEMA),
+                       count_rows=(lines, COUNT_ROWS_SCHEMA))
+    build = B.Build(spark, folder, f"{scratch}/built", "1")
+    plan = B._compute(build, "suburb_counts")._jdf.queryExecution().executedPlan().toString()
+    assert re.search(r"Generate posexplode.*Exchange rangepartitioning\(year", plan, re.DOTALL)
+    assert B.write_output(build, "suburb_counts") == 160
+    stored = build.read("suburb_counts").groupBy("area").agg(F.sum("incidents").alias("n"), F.count_distinct("month"))
+    assert sorted(map(tuple, stored.collect())) == [(f"Area {n:02}", 10, 4) for n in range(40)]
+    of_year = [pq.ParquetFile(f).read(["area"])["area"].to_pylist() for f in Path(build.folder).rglob("year=2025/*.parquet")]
+    assert len(of_year) > 1 and sum(len(set(areas)) for areas in of_year) == 40
+    assert all(areas == sorted(areas) for areas in of_year)
+
+
 def test_a_map_window_holds_exactly_its_features(spark, scratch):
     def square(x: float, y: float, size: float) -> list:
         return [[x, y], [x, y + size], [x + size, y + size], [x + size, y], [x, y]]
